@@ -21,15 +21,27 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Same column names, types and rows, in any order; doubles may differ in the last digits."""
-    actual, expected = _in_order(actual), _in_order(expected)
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan, with the choices made at run time if `rows` has been computed."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, estimated: str | None = None
+) -> None:
+    """Same column names, types and rows, in any order.
+
+    Doubles may differ in the last digits, and the `estimated` count by the error of a sketch.
+    """
+    actual, expected = _in_order(actual, estimated), _in_order(expected, estimated)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name in actual.schema.names:
         ours, theirs = actual[name], expected[name]
-        if pa.types.is_floating(ours.type):
+        if name == estimated:
+            _assert_close_counts(ours, theirs)
+        elif pa.types.is_floating(ours.type):
             assert ours.is_null().equals(theirs.is_null()), name
             np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-7, err_msg=name)
         elif not ours.equals(theirs):
@@ -37,7 +49,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             raise AssertionError(next((a, b) for a, b in pairs if a[name] != b[name]))
 
 
-def assert_close_counts(estimates: pa.ChunkedArray, exact: pa.ChunkedArray) -> None:
+def _assert_close_counts(estimates: pa.ChunkedArray, exact: pa.ChunkedArray) -> None:
     """Estimated distinct counts are within 15% nearly always, and within 30% always."""
     error, truth = np.abs(np.subtract(estimates, exact)), exact.to_numpy()
     assert (error <= np.maximum(5, 0.30 * truth)).all()
@@ -45,7 +57,7 @@ def assert_close_counts(estimates: pa.ChunkedArray, exact: pa.ChunkedArray) -> N
     assert ((estimates.to_numpy() == 0) == (truth == 0)).all()
 
 
-def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
+def _in_order(rows: DataFrame | pa.Table, estimated: str | None) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     columns = {name: table[name] for name in sorted(table.schema.names)}
     for name, column in columns.items():
@@ -53,6 +65,6 @@ def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
             columns[name] = column.cast(pa.timestamp("us", "UTC"))
     exact = {n: c for n, c in columns.items() if not pa.types.is_floating(c.type)}
     coarse = {n: c.cast(pa.float32(), safe=False) for n, c in columns.items() if n not in exact}
-    keys = pa.table(exact | coarse)
+    keys = pa.table({n: c for n, c in (exact | coarse).items() if n != estimated})
     order = pc.sort_indices(keys, [(name, "ascending") for name in keys.schema.names])
     return pa.table(columns).take(order)

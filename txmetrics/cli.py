@@ -1,0 +1,249 @@
+"""Monitor money transfers on Apache Spark."""
+
+import inspect
+import logging
+import re
+import time
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
+from datetime import UTC, date, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from txmetrics import schemas
+from txmetrics.catalog import find_jobs
+from txmetrics.functions.scores import Thresholds
+from txmetrics.horizons import HORIZONS
+from txmetrics.plans.alerts.scoring import flag_messages
+from txmetrics.plans.dashboard.panels import LOOKBACK
+from txmetrics.plans.dashboard.refresh import DashboardInputs, refresh_panels
+from txmetrics.plans.ingest.publishing import Publisher, publish_funded
+from txmetrics.plans.metrics.windows import rebuild_windows
+from txmetrics.plans.upkeep.compaction import compact
+from txmetrics.plans.upkeep.files import PROCESSOR_OUTPUTS, audit_outputs
+from txmetrics.session import build_session
+from txmetrics.sources.tables import save
+from txmetrics.sources.topics import FolderTopic, KafkaTopic, Topic
+from txmetrics.streaming.live_feed import REFRESH_INTERVAL
+from txmetrics.streaming.processor import run_processor
+from txmetrics.streaming.sinks import StreamSettings, read_output
+
+_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that `argv`, or else the process's arguments, name."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("txmetrics").setLevel(logging.INFO)
+    args.command(args)
+
+
+def process(args: Namespace) -> None:
+    """Stream a topic into window metrics, the lifetime snapshot and the activity log."""
+    trigger = None if args.once else args.trigger
+    settings = StreamSettings(args.output_base, args.checkpoint_base, trigger, args.watermark)
+    horizons = [horizon for horizon in HORIZONS if horizon.name in args.horizons]
+    topic = _topic(args, args.max_batch)
+    run_processor(topic.read_stream(_session(args)), settings, horizons)
+
+
+def publish(args: Namespace) -> None:
+    """Check transfer requests against the accounts, and publish the funded ones."""
+    topic, spark = _topic(args), _session(args)
+    publish_funded(
+        spark.read.schema(schemas.TRANSFER_REQUESTS).parquet(args.requests),
+        spark.read.schema(schemas.ACCOUNTS).parquet(args.accounts),
+        topic,
+        Publisher(args.msg_entity, args.app_type, args.tx_type),
+    )
+
+
+def flag(args: Namespace) -> None:
+    """Find the archived messages that are unusually large for their sender or receiver."""
+    _deliver(flag_messages(_messages(args), Thresholds(args.medium, args.high)), args)
+
+
+def dashboard(args: Namespace) -> None:
+    """Print every panel of the dashboard, once or again and again."""
+    inputs, spark = _dashboard_inputs(args), _session(args)
+    thresholds = Thresholds(args.medium, args.high)
+    while True:
+        now = None if args.at_end_of_log else args.now or datetime.now(UTC)
+        refreshed = refresh_panels(spark, inputs, now, args.lookback, thresholds)
+        if not refreshed:
+            print("The activity log is still empty.")
+        for name, panel in refreshed.items():
+            print(name)
+            order = [column for column in ("window_name", "line_no") if column in panel.columns]
+            (panel.orderBy(*order) if order else panel).show(args.rows, truncate=40)
+        if args.every is None:
+            return
+        time.sleep(args.every.total_seconds())
+
+
+def audit(args: Namespace) -> None:
+    """Report whether the output folders hold files, and how many readable files and rows."""
+    _deliver(audit_outputs(_session(args), args.output_base, args.names), args)
+
+
+def backfill(args: Namespace) -> None:
+    """Rebuild all window metrics from archived messages, in place of any earlier ones."""
+    rebuild_windows(_messages(args), args.output_base)
+
+
+def compact_log(args: Namespace) -> None:
+    """Rewrite the activity log, or one date of it, as a table split by ingestion date."""
+    compact(read_output(_session(args), args.log, schemas.ACTIVITY_LOG), args.table, args.date)
+
+
+def run(args: Namespace) -> None:
+    """Run any job, with its standard settings, on the tables of a data folder."""
+    jobs = find_jobs()
+    if args.job not in jobs:
+        raise SystemExit(f"unknown job {args.job}; `txmetrics jobs` lists them")
+    _deliver(jobs[args.job](_session(args), args.data_dir), args)
+
+
+def list_jobs(_: Namespace) -> None:
+    """List the jobs that `run` takes."""
+    for name, job in find_jobs().items():
+        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+
+
+def duration(text: str) -> timedelta:
+    """Read a span such as `10s`, `5m` or `10 minutes`."""
+    match = re.fullmatch(r"(\d+(?:\.\d+)?) *(s|m|h|d|seconds?|minutes?|hours?|days?)", text)
+    if not match:
+        raise ArgumentTypeError(f"{text!r} is not a duration like 10s, 5m, 3h or 7d")
+    return timedelta(**{_UNITS[match[2][0]]: float(match[1])})
+
+
+def instant(text: str) -> datetime:
+    """Read an ISO-8601 time; one without a zone is UTC."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def setting(text: str) -> tuple[str, str]:
+    """Read a Spark setting given as `key=value`."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="txmetrics", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Callable[[Namespace], None]) -> ArgumentParser:
+        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        sub.add_argument("--conf", type=setting, action="append", default=[], metavar="KEY=VALUE")
+        sub.set_defaults(command=command)
+        return sub
+
+    sub = add("process", process)
+    horizons = [horizon.name for horizon in HORIZONS]
+    _add_topic(sub)
+    sub.add_argument("--output-base", required=True)
+    sub.add_argument("--checkpoint-base", required=True)
+    sub.add_argument("--watermark", type=duration, default=StreamSettings.watermark_delay)
+    sub.add_argument("--trigger", type=duration, default=StreamSettings.trigger)
+    sub.add_argument("--once", action="store_true", help="take what has arrived, then stop")
+    sub.add_argument("--max-batch", type=int, help="most Kafka records, or files, in one batch")
+    sub.add_argument("--horizons", nargs="*", choices=horizons, default=horizons)
+
+    sub = add("publish", publish)
+    _add_topic(sub)
+    sub.add_argument("--requests", required=True, help="Parquet table of transfer requests")
+    sub.add_argument("--accounts", required=True, help="Parquet table of accounts")
+    for name, default in asdict(Publisher()).items():
+        sub.add_argument(f"--{name.replace('_', '-')}", default=default)
+
+    sub = add("flag", flag)
+    sub.add_argument("--messages", required=True, help="Parquet table of topic records")
+    _add_thresholds(sub)
+    _add_delivery(sub)
+
+    sub = add("dashboard", dashboard)
+    sub.add_argument("--output-base", help="the processor's; stands for the next three")
+    for field in fields(DashboardInputs):
+        sub.add_argument(f"--{field.name}", metavar="FOLDER")
+    clock = sub.add_mutually_exclusive_group()
+    clock.add_argument("--now", type=instant, help="instead of the wall clock")
+    clock.add_argument("--at-end-of-log", action="store_true", help="take its newest row as now")
+    sub.add_argument("--lookback", type=duration, default=LOOKBACK)
+    sub.add_argument("--every", type=duration, nargs="?", const=REFRESH_INTERVAL)
+    sub.add_argument("--rows", type=int, default=120, help="most lines to print per panel")
+    _add_thresholds(sub)
+
+    sub = add("audit", audit)
+    sub.add_argument("--output-base", required=True)
+    sub.add_argument("--names", nargs="+", default=PROCESSOR_OUTPUTS, help="folders below it")
+    _add_delivery(sub)
+
+    sub = add("backfill", backfill)
+    sub.add_argument("--messages", required=True, help="Parquet table of topic records")
+    sub.add_argument("--output-base", required=True)
+
+    sub = add("compact", compact_log)
+    sub.add_argument("--log", required=True)
+    sub.add_argument("--table", required=True)
+    sub.add_argument("--date", type=date.fromisoformat)
+
+    sub = add("run", run)
+    sub.add_argument("job")
+    sub.add_argument("--data-dir", required=True)
+    _add_delivery(sub)
+
+    add("jobs", list_jobs)
+    return parser
+
+
+def _add_topic(parser: ArgumentParser) -> None:
+    where = parser.add_mutually_exclusive_group(required=True)
+    where.add_argument("--topic-folder", help="a Parquet folder that stands for the topic")
+    where.add_argument("--kafka-topic")
+    parser.add_argument("--kafka-servers", metavar="HOST:PORT,...")
+
+
+def _add_thresholds(parser: ArgumentParser) -> None:
+    for name, default in asdict(Thresholds()).items():
+        parser.add_argument(f"--{name}", type=float, default=default, metavar="SCORE")
+
+
+def _add_delivery(parser: ArgumentParser) -> None:
+    parser.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder")
+    parser.add_argument("--rows", type=int, default=50, help="without --save, rows to print")
+
+
+def _session(args: Namespace) -> SparkSession:
+    return build_session(f"txmetrics-{args.command.__name__}", dict(args.conf))
+
+
+def _topic(args: Namespace, max_batch: int | None = None) -> Topic:
+    if args.topic_folder:
+        return FolderTopic(args.topic_folder, max_batch)
+    if not args.kafka_servers:
+        raise SystemExit("--kafka-topic needs --kafka-servers")
+    return KafkaTopic(args.kafka_servers, args.kafka_topic, max_batch)
+
+
+def _messages(args: Namespace) -> DataFrame:
+    return _session(args).read.schema(schemas.TOPIC_RECORD).parquet(args.messages)
+
+
+def _dashboard_inputs(args: Namespace) -> DashboardInputs:
+    names = [field.name for field in fields(DashboardInputs)]
+    folders = asdict(DashboardInputs.below(args.output_base)) if args.output_base else {}
+    folders |= {name: getattr(args, name) for name in names if getattr(args, name)}
+    if len(folders) < len(names):
+        raise SystemExit("give --output-base, or all of --log, --lifetime and --windows")
+    return DashboardInputs(**folders)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        save(result, args.save)
+    else:
+        result.show(args.rows, truncate=40)

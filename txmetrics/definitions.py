@@ -10,6 +10,11 @@ from string import Template
 _PACKAGE = Path(__file__).parent
 
 
+def defined_jobs() -> set[str]:
+    """The names that `sql_definition` knows."""
+    return {path.stem for path in _PACKAGE.rglob("*.sql")}
+
+
 def sql_definition(job: str) -> str:
     """The self-contained SQL for `job`, over views named like the input tables."""
     path = next(_PACKAGE.rglob(f"{job}.sql"), None)

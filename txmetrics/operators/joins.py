@@ -24,9 +24,9 @@ def lookup(
     rows of a hot key over many tasks.
     """
     aliases = {key: f"_table_{key}" for key in keys}
-    on = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    on = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     if condition is not None:
-        on.append(condition)
+        on &= condition
     return rows.join(table.withColumnsRenamed(aliases), on, how).drop(*aliases.values())
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from txmetrics.functions.scores import DEFAULT_THRESHOLDS, Thresholds, is_flagged, score, severity
 from txmetrics.operators.joins import lookup, lookup_as_of
-from txmetrics.plans.ingest.parsing import transaction_legs
+from txmetrics.plans.ingest.parsing import message_legs
 from txmetrics.plans.metrics.lifetime import keep_newest
+from txmetrics.plans.metrics.windows import flatten_stored_windows
 from txmetrics.schemas import ALERTS, LEG_COLUMNS, USER_KEY
-from txmetrics.sources.outputs import flatten_stored_windows
 from txmetrics.sources.tables import load
 
 SCORE_COLUMNS = ("lifetime_avg_amount", "score", "severity")
@@ -78,6 +78,12 @@ def score_against_windows(
     return grade(baselined, thresholds)
 
 
+def flag_messages(records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """From raw topic records to alerts: the legs that stand out from their user's own mean."""
+    scored = score_against_own_mean(message_legs(records), thresholds)
+    return scored.where(is_flagged()).select(ALERTS.names)
+
+
 def scored_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole log of a data folder, scored against the folder's newest snapshots."""
     log = load(spark, data_dir, "activity_log")
@@ -87,9 +93,8 @@ def scored_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_unusual_transfers(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """From raw messages to alerts: the legs of at least twice their user's lifetime average."""
-    scored = score_against_own_mean(transaction_legs(spark, data_dir), thresholds)
-    return scored.where(is_flagged()).select(ALERTS.names)
+    """The archived topic's legs of at least twice their user's lifetime average."""
+    return flag_messages(load(spark, data_dir, "transfer_messages"), thresholds)
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

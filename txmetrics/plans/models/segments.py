@@ -36,14 +36,17 @@ def segment_users(legs: DataFrame, segments: int = 5, seed: int = 1) -> DataFram
         .agg(*[figure.alias(name) for name, figure in figures.items()])
     )
     users = materialize(users, "users")
+    one_segment = users.withColumn("segment", F.lit(0))
     if users.isEmpty():
-        return users.withColumn("segment", F.lit(0))
+        return one_segment
 
     # Single precision, or scaling would blow up the last digits of a figure that is constant.
     logarithms = F.array(*[F.log1p(name).cast("float") for name in figures])
     points = users.withColumn("point", array_to_vector(logarithms))
-    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    scaled = scaler.fit(points).transform(points)
+    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
+    if scaler.std.numNonzeros() == 0:
+        return one_segment
+    scaled = scaler.transform(points)
     model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(scaled)
     return model.transform(scaled).select(*users.columns, "segment")
 

@@ -18,6 +18,9 @@ from txmetrics.sources.tables import load
 
 PROCESSOR_OUTPUTS = (LOG_OUTPUT, LIFETIME_OUTPUT, *map(window_output, HORIZONS))
 
+# A Parquet file without rows holds little more than its schema.
+_MAX_BYTES_WITHOUT_ROWS = 16 * 1024
+
 
 def rank_files(listing: DataFrame) -> DataFrame:
     """Each folder's usable data files, ranked newest first, and whether a reader should open them.
@@ -62,7 +65,8 @@ def audit_outputs(
     """One row per output folder: whether it holds files yet, and what its data files hold.
 
     `status` is 'OK' once there is any file, else 'WAIT'. A data file is bad if it is too small to
-    be Parquet or cannot be read. Nothing is changed, and nothing in a folder can fail the audit.
+    be Parquet or its footer cannot be read; rows are counted from the footers, without a scan.
+    Nothing is changed, and nothing in a folder can fail the audit.
     """
     reports = [_audit_folder(spark, f"{output_base}/{name}", name) for name in names]
     return reduce(DataFrame.unionByName, reports)
@@ -71,9 +75,11 @@ def audit_outputs(
 def _audit_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
     files = list_data_files(spark, folder)
     rows = read_with_origin(spark, folder, StructType()).groupBy("file_uri").count()
+    counted = rows.unionByName(_framed_as_parquet(files), allowMissingColumns=True)
+    per_file = counted.groupBy("file_uri").agg(F.sum("count").alias("count"))
     readable = F.count("*")
     newest_rows = F.max_by("count", F.struct("modified_at", "path"))
-    return files.join(rows, "file_uri").agg(
+    return files.join(per_file, "file_uri").agg(
         F.lit(name).alias("output_name"),
         F.lit("OK" if StoragePath(spark, folder).holds_files() else "WAIT").alias("status"),
         F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
@@ -83,6 +89,16 @@ def _audit_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
     )
 
 
+def _framed_as_parquet(files: DataFrame) -> DataFrame:
+    """The small files that start and end like Parquet. This tells one without rows from junk."""
+    content = F.col("content")
+    return (
+        files.where(F.col("size_bytes").between(MIN_FILE_BYTES, _MAX_BYTES_WITHOUT_ROWS))
+        .where(F.startswith(content, F.lit(b"PAR1")) & F.endswith(content, F.lit(b"PAR1")))
+        .select("file_uri")
+    )
+
+
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """From a storage listing, which files of each output a reader should open, newest first."""
     return rank_files(load(spark, data_dir, "output_files"))

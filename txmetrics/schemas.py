@@ -16,6 +16,7 @@ TEXT = StringType()
 NUMBER = DoubleType()
 WHOLE = LongType()
 TIME = TimestampType()
+BYTES = BinaryType()
 
 SENT = "sent"
 RECEIVED = "received"
@@ -32,7 +33,7 @@ def layout(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
-TOPIC_RECORD = layout(msg_partition=WHOLE, msg_offset=WHOLE, kafka_ts=TIME, msg_value=BinaryType())
+TOPIC_RECORD = layout(msg_partition=WHOLE, msg_offset=WHOLE, kafka_ts=TIME, msg_value=BYTES)
 
 # The ten JSON fields of a transfer message, in wire order.
 MESSAGE = layout(

@@ -1,6 +1,6 @@
 """Tolerant readers for output folders that a stream may still be writing.
 
-The data files of a folder are those that its stream has committed, if it has a commit log.
+The data files of a folder are those that its writer has committed, if it keeps a record of them.
 Otherwise they are its top-level `part-*.parquet` files or, only if there are none, the
 `*.parquet` files at any depth outside hidden folders such as `_temporary`. Files that are
 corrupt, unfinished or gone give no rows, and so does a missing folder.
@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txmetrics.schemas import TEXT, TIME, WHOLE, layout
+from txmetrics.schemas import BYTES, TEXT, TIME, WHOLE, layout
 from txmetrics.sources.paths import StoragePath, escape_glob
 from txmetrics.sources.tables import empty
+from txmetrics.sources.versioned import is_versioned, newest_version
 
 # No Parquet file with rows is smaller than this.
 MIN_FILE_BYTES = 64
 
-_LISTING = layout(path=TEXT, size_bytes=WHOLE, modified_at=TIME, file_uri=TEXT)
+_LISTING = layout(path=TEXT, size_bytes=WHOLE, modified_at=TIME, content=BYTES, file_uri=TEXT)
 
 
 def read_folder(
@@ -72,16 +73,15 @@ def read_mixed_layouts(
 
 
 def list_data_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`path`, `size_bytes`, `modified_at` and `file_uri` of each data file that is not empty.
+    """`path`, `size_bytes`, `modified_at`, `content` and `file_uri` of each non-empty data file.
 
-    No file is opened. The result's `inputFiles()` names the empty files as well.
+    Files are opened only if `content` is used. The result's `inputFiles()` has the empty ones too.
     """
     files = _load_data_files(spark, _tolerant_reader(spark, "binaryFile"), folder)
     if files is None:
         return empty(spark, _LISTING)
-    return files.select("path", "length", "modificationTime", "_metadata.file_path").toDF(
-        *_LISTING.names
-    )
+    listing = files.select("path", "length", "modificationTime", "content", "_metadata.file_path")
+    return listing.toDF(*_LISTING.names)
 
 
 def _newest_paths(spark: SparkSession, folder: str, limit: int) -> list[str]:
@@ -116,6 +116,9 @@ def _load_data_files(spark: SparkSession, reader: DataFrameReader, folder: str)
         return None
     if root.is_file() or (root / "_spark_metadata").exists():
         return reader.load(literal)
+    if is_versioned(root):
+        parts = [f"{literal}/{part}" for part in newest_version(root).parts]
+        return reader.load(parts) if parts else None
     if root.last_match("part-*.parquet"):
         return reader.load(f"{literal}/part-*.parquet")
     return reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet").load(literal)

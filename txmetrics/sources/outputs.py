@@ -8,8 +8,8 @@ from txmetrics.horizons import Horizon
 from txmetrics.schemas import LIFETIME_SNAPSHOT, STORED_WINDOWS, TIME, WINDOW_METRICS, layout
 from txmetrics.sources.folders import read_folder
 from txmetrics.sources.paths import StoragePath
-from txmetrics.sources.tables import empty, load
-from txmetrics.sources.versioned import VERSIONS_FOLDER, VersionedTable
+from txmetrics.sources.tables import empty
+from txmetrics.sources.versioned import VersionedTable, is_versioned
 
 # Folder names below the output base.
 LOG_OUTPUT = "recent_transactions"
@@ -32,7 +32,7 @@ def read_lifetime(spark: SparkSession, folder: str) -> DataFrame:
     root = StoragePath(spark, folder)
     if not root.exists():
         return empty(spark, LIFETIME_SNAPSHOT)
-    if (root / VERSIONS_FOLDER).exists():
+    if is_versioned(root):
         return VersionedTable(spark, folder, LIFETIME_SNAPSHOT).read()
     return read_folder(spark, folder, LIFETIME_SNAPSHOT)
 
@@ -60,8 +60,3 @@ def flatten_bounds(windows: DataFrame) -> DataFrame:
     for column in windows.columns:
         order += bounds if column in _NESTED_BOUNDS.names else [column]
     return windows.withColumns(bounds).select(*dict.fromkeys(order))
-
-
-def flatten_stored_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived window metrics with plain start and end columns."""
-    return flatten_bounds(load(spark, data_dir, "stored_windows"))

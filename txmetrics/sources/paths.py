@@ -34,6 +34,10 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._storage.isFile(self._path)
 
+    def is_mounted(self) -> bool:
+        """Whether this is on the operating system's file tree, not on HDFS or an object store."""
+        return self._storage.getUri().getScheme() == "file"
+
     def holds_files(self) -> bool:
         """Whether any file lies here, at any depth; markers and hidden files count."""
         return self.exists() and self._storage.listFiles(self._path, True).hasNext()

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from txmetrics.schemas import TOPIC_RECORD
 from txmetrics.sources.folders import read_folder
 from txmetrics.sources.paths import StoragePath, escape_glob
-from txmetrics.sources.tables import save
+from txmetrics.sources.tables import save, table_path
 
 
 class Topic(Protocol):
@@ -96,6 +96,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def whole_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's archived topic as a stream of one batch, in which nothing is late."""
+    return FolderTopic(table_path(data_dir, "transfer_messages")).read_stream(spark)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None
 ) -> DataFrame:

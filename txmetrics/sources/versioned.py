@@ -24,7 +24,7 @@ from txmetrics.operators.ranking import first_per_key
 from txmetrics.sources.paths import StoragePath
 from txmetrics.sources.tables import empty, save
 
-VERSIONS_FOLDER = "_versions"
+_VERSIONS = "_versions"
 
 # How long superseded files stay, so that a read in progress can finish.
 READER_GRACE = timedelta(minutes=10)
@@ -40,6 +40,19 @@ class Version:
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
+def is_versioned(folder: StoragePath) -> bool:
+    """Whether a versioned table has begun to write in `folder`."""
+    return (folder / _VERSIONS).exists()
+
+
+def newest_version(folder: StoragePath) -> Version:
+    """The newest complete version in `folder`; number 0, without rows, before the first."""
+    name = (folder / _VERSIONS).last_match("*.json")
+    if name is None:
+        return Version()
+    return Version(**json.loads((folder / f"{_VERSIONS}/{name}").read_bytes()))
+
+
 class VersionedTable:
     """A table that is replaced or appended to atomically.
 
@@ -51,17 +64,14 @@ class VersionedTable:
         self, spark: SparkSession, folder: str, schema: StructType, grace: timedelta = READER_GRACE
     ) -> None:
         self._spark = spark
-        self._folder = folder
-        self._versions = StoragePath(spark, f"{folder}/{VERSIONS_FOLDER}")
+        self._folder = StoragePath(spark, folder)
         self._schema = schema
         self._grace = grace
         self._written: list[str] = []
         self._superseded_at: dict[str, float] = {}
 
     def current(self) -> Version:
-        """The newest complete version; number 0, without rows, before the first."""
-        name = self._versions.last_match("*.json")
-        return Version(**json.loads((self._versions / name).read_bytes())) if name else Version()
+        return newest_version(self._folder)
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether a stream already applied this batch, as happens on a retry after a failure."""
@@ -94,21 +104,21 @@ class VersionedTable:
     def _commit(
         self, rows: DataFrame, kept: Sequence[str], batch_id: int | None, notes: Mapping[str, Any]
     ) -> None:
-        self._versions.make_folder()
+        (self._folder / _VERSIONS).make_folder()
         number = self.current().number + 1
         part = f"v{number}-{uuid4().hex[:12]}"
         save(rows.select(self._schema.names), f"{self._folder}/{part}")
         version = Version(number, [*kept, part], batch_id, notes)
-        pointer = f"{number:012d}.json"
-        (self._versions / pointer).write_bytes(json.dumps(asdict(version)).encode())
+        pointer = f"{_VERSIONS}/{number:012d}.json"
+        (self._folder / pointer).write_bytes(json.dumps(asdict(version)).encode())
         self._remove_superseded(set(kept))
-        self._written += [f"{VERSIONS_FOLDER}/{pointer}", part]
+        self._written += [pointer, part]
 
     def _remove_superseded(self, in_use: set[str]) -> None:
         now = time.monotonic()
         for name in [name for name in self._written if name not in in_use]:
             if now - self._superseded_at.setdefault(name, now) >= self._grace.total_seconds():
-                StoragePath(self._spark, f"{self._folder}/{name}").remove()
+                (self._folder / name).remove()
                 self._written.remove(name)
                 del self._superseded_at[name]
 

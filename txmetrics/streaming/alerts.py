@@ -12,8 +12,9 @@ from txmetrics.plans.alerts.scoring import score_against_snapshots
 from txmetrics.plans.ingest.parsing import message_legs
 from txmetrics.schemas import ALERTS, NUMBER, TEXT, TIME, USER_KEY, WHOLE, layout
 from txmetrics.sources.tables import load
+from txmetrics.sources.topics import whole_topic
 from txmetrics.sources.versioned import KeyedTable
-from txmetrics.streaming.replay import replay_in_time_order, replay_settings, whole_topic
+from txmetrics.streaming.replay import replay_in_time_order, replay_settings
 from txmetrics.streaming.sinks import (
     StreamSettings,
     cached,

@@ -16,8 +16,9 @@ from txmetrics.operators.joins import lookup
 from txmetrics.operators.sessions import label_sessions
 from txmetrics.plans.ingest.parsing import valid_transfers
 from txmetrics.schemas import NUMBER, TEXT, TIME, WHOLE, layout
+from txmetrics.sources.topics import whole_topic
 from txmetrics.sources.versioned import VersionedTable
-from txmetrics.streaming.replay import replay_settings, whole_topic
+from txmetrics.streaming.replay import replay_settings
 from txmetrics.streaming.sinks import (
     StreamSettings,
     cached,

@@ -15,12 +15,25 @@ from txmetrics.session import PARQUET_SETTINGS, default_settings, shuffle_partit
 from txmetrics.sources.paths import StoragePath
 from txmetrics.sources.tables import empty, save
 
-# RocksDB keeps state off the heap, and with a changelog a commit uploads only what changed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# Unless the session chooses a state store: RocksDB, which keeps state off the heap. A commit
+# uploads only what changed, a write needs no lookup to count rows, and a join shares one store.
+_STATE_SETTINGS = {
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+# For checkpoints on a mounted file system. Hadoop already checksums files there, and Spark's
+# default way of renaming them would start several shell commands for each.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -112,11 +125,16 @@ def _start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval(settings.trigger))
+    checkpoint = settings.checkpoint(name)
     # A query copies the session's settings as it starts.
-    with default_settings(spark, _query_settings(spark)):
-        return writer.option("checkpointLocation", settings.checkpoint(name)).start()
+    with default_settings(spark, _query_settings(spark, checkpoint)):
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
-def _query_settings(spark: SparkSession) -> Mapping[str, str]:
-    partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
-    return {**PARQUET_SETTINGS, **STATE_SETTINGS, **partitions}
+def _query_settings(spark: SparkSession, checkpoint: str) -> Mapping[str, str]:
+    chosen = PARQUET_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    if spark.conf.get(_STATE_PROVIDER, None) is None:
+        chosen |= _STATE_SETTINGS
+    if StoragePath(spark, checkpoint).is_mounted():
+        chosen |= _MOUNTED_CHECKPOINT_SETTINGS
+    return chosen

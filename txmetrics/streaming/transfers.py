@@ -12,8 +12,9 @@ from txmetrics.plans.ledger.funds import with_parties
 from txmetrics.plans.ledger.settlement import apply_movements, sum_movements
 from txmetrics.schemas import MESSAGE_KEY, NUMBER, TEXT, TIME, WHOLE, layout
 from txmetrics.sources.tables import load
+from txmetrics.sources.topics import whole_topic
 from txmetrics.sources.versioned import KeyedTable
-from txmetrics.streaming.replay import replay_settings, replay_topic, whole_topic
+from txmetrics.streaming.replay import replay_settings, replay_topic
 from txmetrics.streaming.sinks import (
     StreamSettings,
     drain,
