@@ -9,13 +9,17 @@ from txmetrics.functions.scores import Thresholds, is_flagged
 from txmetrics.plans.alerts.scoring import grade, score_against_own_mean
 from txmetrics.plans.dashboard.panels import (
     chart_over_time,
+    list_last_users,
     list_newest_legs,
+    list_scored_legs,
     slice_log,
     slice_or_newest,
 )
 from txmetrics.plans.dashboard.refresh import DashboardInputs, refresh_panels
-from txmetrics.schemas import ACTIVITY_LOG, NUMBER, layout
+from txmetrics.schemas import ACTIVITY_LOG, LIFETIME_SNAPSHOT, NUMBER, layout
 from txmetrics.sources.outputs import LOG_OUTPUT
+from txmetrics.sources.scratch import materialize
+from txmetrics.sources.tables import empty
 
 TRANSFERS = [
     ("t1", "ann", "cat", 10.0, 0),
@@ -109,6 +113,25 @@ def test_the_fallback_never_cuts_a_slice_that_has_rows(log):
     assert slice_or_newest(log, F.lit(at(seconds=25.000001)), fallback_rows=1).count() == 1
 
 
+@pytest.mark.parametrize("now", [at(days=-9), at(seconds=24), at(hours=1), at(days=2), at(days=99)])
+def test_where_the_search_for_the_newest_rows_starts_changes_nothing(spark, log, now):
+    users = list_last_users(log, F.lit(now), limit=3)
+    feed = list_scored_legs(log, empty(spark, LIFETIME_SNAPSHOT), users, F.lit(now), limit=6)
+
+    assert values(users, "line_no", "user_id") == [(1, "bob"), (2, "cat"), (3, "ann")]
+    assert values(feed, "line_no", "tx_id") == list(enumerate("t8 t8 t6 t7 t7 t5".split(), 1))
+
+
+def test_the_older_log_is_not_read_once_its_end_fills_a_panel(log):
+    is_old = F.col("ingested_at") < at(seconds=12)
+    unreadable = F.when(is_old, F.raise_error("made-up failure")).otherwise(F.col("user_id"))
+    trapped = materialize(log, "log").withColumn("user_id", unreadable)
+
+    users = list_last_users(trapped, F.lit(at(seconds=22)), limit=4)
+
+    assert users.count() == 4
+
+
 def test_an_older_log_goes_by_event_time_and_shows_the_columns_it_has(log):
     older = log.drop("ingested_at", "tx_id", "counterparty")
 

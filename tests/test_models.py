@@ -18,12 +18,9 @@ from txmetrics.plans.models.fraud import (
     predict_fraud,
 )
 from txmetrics.plans.models.habits import describe_by_past
-from txmetrics.plans.models.outliers import (
-    TRANSFER_COLUMNS,
-    score_outliers,
-    unsupervised_transfer_outliers,
-)
+from txmetrics.plans.models.outliers import score_outliers, unsupervised_transfer_outliers
 from txmetrics.plans.models.segments import account_segments, segment_users
+from txmetrics.schemas import TRANSFER_COLUMNS
 from txmetrics.sources.tables import load
 from txmetrics.streaming.fraud import (
     FRAUD_SCORES,

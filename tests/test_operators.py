@@ -1,7 +1,7 @@
 """The general operators against brute-force versions."""
 
 import random
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from itertools import accumulate
 
 import pytest
@@ -12,15 +12,18 @@ from tests.comparing import assert_same_rows
 from txmetrics.functions.times import DAY, HOUR, MINUTE, SECOND, slot_of
 from txmetrics.horizons import Horizon
 from txmetrics.operators.joins import lookup_as_of
-from txmetrics.operators.running import running_sums, trailing_sums
+from txmetrics.operators.running import running_sums
 from txmetrics.operators.sessions import label_sessions
+from txmetrics.operators.skew import isolate_busy_keys
 from txmetrics.operators.sliding import sliding_metrics, spell_out, to_panes, window_runs
+from txmetrics.operators.trailing import Trailing, with_trailing_sums
 from txmetrics.schemas import NUMBER, TEXT, TIME, USER_KEY, WHOLE, layout
 from txmetrics.sources.outputs import flatten_bounds
 from txmetrics.streaming.sinks import interval
 
 EVENTS = layout(key=TEXT, time=TIME, value=NUMBER, n=WHOLE)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+TICK = timedelta(microseconds=1)
 FIVE_MINUTES = Horizon("five", 5 * MINUTE, MINUTE)
 
 
@@ -70,37 +73,70 @@ def test_running_sums_cross_chunks(spark, configure, by_hour):
     assert values(result, "n", "line", "total") == sorted(expected)
 
 
-@pytest.mark.parametrize("max_chunk", [10 * MINUTE, 3 * HOUR])
-def test_trailing_sums_hold_the_bound_but_not_the_instant(spark, max_chunk):
+@pytest.mark.parametrize(
+    ("quiet_rows", "max_chunk"),
+    [(0, 10 * MINUTE), (0, 3 * HOUR), (100, 3 * HOUR), (1000, 3 * HOUR)],
+    ids=["short_chunks", "all_keys_busy", "one_key_busy", "all_keys_quiet"],
+)
+def test_trailing_sums_hold_the_bound_and_the_instant_if_asked(spark, quiet_rows, max_chunk):
     events = random_events()
-    spans = {"short": HOUR, "long": 4 * HOUR, "ever": None}
+    events += [(key, time - TICK, value, n + 300) for key, time, value, n in events[:40]]
+    value = F.col("value")
+    sums = {
+        "short": Trailing(value, HOUR),
+        "long": Trailing(value, 4 * HOUR),
+        "ever": Trailing(value),
+        "long_until_now": Trailing(value, 4 * HOUR, inclusive=True),
+        "ever_until_now": Trailing(value, inclusive=True),
+    }
+
+    rows = frame(spark, events, EVENTS)
+    result = with_trailing_sums(rows, ["key"], "time", sums, quiet_rows, max_chunk)
+
+    def brute_force(key, now, trailing):
+        start, end = now - (trailing.span or 9 * DAY), now + trailing.inclusive * TICK
+        return sum(value for k, time, value, _ in events if k == key and start <= time < end)
+
+    assert result.columns == [*EVENTS.names, *sums]
+    assert values(result, "n", *sums) == [
+        (n, *(brute_force(key, time, trailing) for trailing in sums.values()))
+        for key, time, _, n in events
+    ]
 
-    result = trailing_sums(
-        frame(spark, events, EVENTS), ["key"], "time", {"sum": F.col("value")}, spans, max_chunk
-    )
 
-    def brute_force(key, now, span):
-        start = now - (span or 9 * DAY)
-        return sum(value for k, time, value, _ in events if k == key and start <= time < now)
+@pytest.mark.parametrize(
+    ("quiet_rows", "max_busy_keys", "expected"),
+    [(999, 9, []), (100, 9, ["hot"]), (100, 0, [None, "cold", "hot"])],
+    ids=["none_busy", "one_busy", "too_many_to_broadcast"],
+)
+def test_only_busy_keys_take_the_busy_plan(spark, quiet_rows, max_busy_keys, expected):
+    result = isolate_busy_keys(
+        frame(spark, random_events(), EVENTS),
+        ["key"],
+        quiet_rows,
+        quiet=lambda rows: rows.withColumn("is_busy", F.lit(False)),
+        busy=lambda rows: rows.withColumn("is_busy", F.lit(True)),
+        max_busy_keys=max_busy_keys,
+    )
 
-    found = values(result, "key", "time", "sum_short", "sum_long", "sum_ever")
-    assert len(found) == len({event[:2] for event in events})
-    for key, time, *sums in found:
-        assert sums == [brute_force(key, time, span) for span in spans.values()]
+    assert result.count() == 300
+    assert [key for (key,) in values(result.where("is_busy").select("key").distinct())] == expected
 
 
-def test_a_huge_amount_leaves_no_trace_in_later_sums(spark):
+@pytest.mark.parametrize("quiet_rows", [0, 9])
+def test_a_huge_amount_leaves_no_trace_in_later_sums(spark, quiet_rows):
     log = log_of(spark, leg(amount=1e300), *(leg("ann", 0.01, at(minutes=m)) for m in (3, 6, 7)))
 
-    sums, spans = {"sum": F.col("amount")}, {"5": 5 * MINUTE}
-    trailing = trailing_sums(log, USER_KEY, "event_time", sums, spans)
+    sums = {"sum_5": Trailing(F.col("amount"), 5 * MINUTE)}
+    trailing = with_trailing_sums(log, USER_KEY, "event_time", sums, quiet_rows)
     windows = sliding_metrics(log, FIVE_MINUTES).where(F.col("window_start") > NOON)
 
     assert [total for _, total in values(trailing, "event_time", "sum_5")] == [0, 1e300, 0.01, 0.02]
     assert {round(total, 9) for (total,) in values(windows, "total_amount")} == {0.01, 0.02, 0.03}
 
 
-def test_lookup_as_of_takes_the_latest_then_greatest_value(spark):
+@pytest.mark.parametrize("changes_per_slot", [1, 4, 100])
+def test_lookup_as_of_takes_the_latest_then_greatest_value(spark, changes_per_slot):
     events, changes = random_events(), random_events(40, seed=4)
     history = frame(spark, [*changes, ("hot", None, 999.0, 0)], EVENTS)
 
@@ -111,7 +147,7 @@ def test_lookup_as_of_takes_the_latest_then_greatest_value(spark):
         row_time="time",
         valid_from="since",
         value="v",
-        slot=HOUR,
+        changes_per_slot=changes_per_slot,
     )
 
     def brute_force(key, now):

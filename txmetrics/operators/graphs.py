@@ -16,22 +16,14 @@ from txmetrics.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` on an edge between two nodes, with a `label` shared by just its component.
 
-    Every node merges into its neighbour of least hash, over and over (Bögeholz et al.,
-    "In-database connected component analysis", 2020). The hash changes each time, so the graph
-    shrinks by a constant share per level, even where it is one long chain.
+    Every node merges into the node of least hash within two steps, over and over (Łącki et al.,
+    "Connected Components at Scale via Local Contractions", 2018). A hub and its neighbours merge
+    at once. The hash changes each time, so even one long chain shrinks by a constant share.
     """
     remaining = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     levels: list[DataFrame] = []
     while not levels or not remaining.isEmpty():
-        ends = [
-            F.struct(F.xxhash64(end, F.lit(len(levels))).alias("hash"), F.col(end).alias("id"))
-            for end in ("src", "dst")
-        ]
-        labels = remaining.select(
-            F.explode(F.array("src", "dst")).alias("node"), F.least(*ends).alias("least")
-        )
-        labels = labels.groupBy("node").agg(F.min("least")["id"].alias("label"))
-        levels.append(materialize(labels, "labels"))
+        levels.append(materialize(_least_within_two_steps(remaining, len(levels)), "labels"))
         merged = _relabel(remaining, levels[-1]).where(F.col("src") != F.col("dst"))
         undirected = merged.select(
             F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
@@ -141,6 +133,21 @@ def directed_triangles(edges: DataFrame, within: Sequence[str] = ()) -> DataFram
     )
 
 
+def _least_within_two_steps(edges: DataFrame, level: int) -> DataFrame:
+    """Each `node`, labelled with the node of least hash that is at most two edges away."""
+    both_ways = edges.union(edges.select("dst", "src")).toDF("node", "neighbour")
+    ends = [
+        F.struct(F.xxhash64(end, F.lit(str(level))).alias("hash"), F.col(end).alias("id"))
+        for end in both_ways.columns
+    ]
+    near = both_ways.groupBy("neighbour").agg(F.min(F.least(*ends)).alias("least"))
+    return (
+        lookup(both_ways, near, ["neighbour"])
+        .groupBy("node")
+        .agg(F.min("least")["id"].alias("label"))
+    )
+
+
 def _move_nodes(ties: DataFrame, members: DataFrame, total_weight: float, sweep: int) -> DataFrame:
     """Let half of the nodes change community; if all did, neighbours would just swap."""
     votes = lookup(

@@ -1,12 +1,11 @@
 """Joins from many rows to the one table row that applies to each."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txmetrics.functions.times import DAY, floor_time
+from txmetrics.sources.scratch import materialize
 
 
 def lookup(
@@ -39,7 +38,7 @@ def lookup_as_of(
     valid_from: str,
     value: str,
     series: Sequence[str] = (),
-    slot: timedelta = DAY,
+    changes_per_slot: int = 16,
 ) -> DataFrame:
     """Add the `value` that was current for the row's key at `row_time`, and its `valid_from`.
 
@@ -47,34 +46,42 @@ def lookup_as_of(
     key's history gets nulls. If `series` names columns that tell several histories of one key
     apart, a row is repeated for each that has begun.
 
-    The history is cut into spans at every change and at the start of every `slot` that has
-    rows. A row then meets only the spans of its own slot, and the rows are never sorted by key.
+    The rows are read once and never gathered by key: each is joined to the span of time in which
+    a value held. A long history is first cut into equal slots of time, with `changes_per_slot` on
+    average, so that a row meets only the spans of its own slot.
     """
-    slotted = rows.withColumn("_slot", floor_time(row_time, slot))
-    cuts = slotted.select(*keys, F.col("_slot").alias("_from"))
-    if series:
-        cuts = lookup(cuts.distinct(), history.select(*keys, *series).distinct(), keys, "inner")
-    changes = history.where(F.col(valid_from).isNotNull()).select(
-        *keys, *series, F.col(valid_from).alias("_from"), valid_from, value
+    changes = (
+        history.where(F.col(valid_from).isNotNull())
+        .groupBy(*keys, *series, valid_from)
+        .agg(F.max(value).alias(value))
     )
-    in_time = Window.partitionBy(*keys, *series).orderBy("_from")
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = (
-        changes.unionByName(cuts, allowMissingColumns=True)
-        .groupBy(*keys, *series, "_from")
-        .agg(F.max(valid_from).alias(valid_from), F.max(value).alias(value))
-        .withColumns(
-            {
-                valid_from: F.last(valid_from, ignorenulls=True).over(so_far),
-                value: F.last(value, ignorenulls=True).over(so_far),
-                "_until": F.lead("_from").over(in_time),
-                "_slot": floor_time("_from", slot),
-            }
+    grids = (
+        changes.groupBy(*keys)
+        .agg(
+            F.unix_micros(F.min(valid_from)).alias("_first"),
+            F.unix_micros(F.max(valid_from)).alias("_last"),
+            F.ceil(F.count("*") / changes_per_slot).alias("_slots"),
         )
-        .where(F.col(valid_from).isNotNull())
+        .where(F.col("_slots") > 1)
     )
+    # Stored, so that the planner knows how few they are before it shuffles the rows.
+    grids = materialize(grids, "grids")
+
+    def slot(time: str) -> Column:
+        bucket = F.width_bucket(F.unix_micros(time), "_first", "_last", "_slots")
+        return F.coalesce(bucket, F.lit(0))
+
     time, until = F.col(row_time), F.col("_until")
-    within_span = (time >= F.col("_from")) & (until.isNull() | (time < until))
-    return lookup(slotted, spans, [*keys, "_slot"], "left", within_span).drop(
-        "_slot", "_from", "_until"
+    in_time = Window.partitionBy(*keys, *series).orderBy(valid_from)
+    beyond_grid = F.coalesce(F.col("_slots") + 1, F.lit(0))
+    last_slot = F.when(until.isNull(), beyond_grid).otherwise(slot("_until"))
+    spans = (
+        lookup(changes.withColumn("_until", F.lead(valid_from).over(in_time)), grids, keys)
+        .withColumn("_slot", F.explode(F.sequence(slot(valid_from), last_slot)))
+        .select(*changes.columns, "_until", "_slot")
+    )
+    slotted = lookup(rows, grids, keys).select(*rows.columns, slot(row_time).alias("_slot"))
+    within_span = (time >= F.col(valid_from)) & (until.isNull() | (time < until))
+    return lookup(slotted, materialize(spans, "spans"), [*keys, "_slot"], "left", within_span).drop(
+        "_slot", "_until"
     )

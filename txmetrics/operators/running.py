@@ -1,17 +1,14 @@
-"""Running and trailing sums per key, without sorting any key's rows in a single task.
+"""Running sums per key, without sorting any key's rows in a single task.
 
 A key's rows are cut into consecutive chunks. Each chunk is summed on its own, and receives one
 extra row that carries in what the other chunks add. Only the chunk totals of a key ever meet.
 """
 
-import math
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txmetrics.functions.times import floor_div, micros
 from txmetrics.operators.ranking import Order
 from txmetrics.sources.scratch import materialize
 
@@ -58,87 +55,3 @@ def running_sums(
         .where("_own")
         .drop("_chunk", "_own")
     )
-
-
-def trailing_sums(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    sums: Mapping[str, Column],
-    spans: Mapping[str, timedelta | None],
-    max_chunk: timedelta = timedelta(hours=3),
-) -> DataFrame:
-    """One row per key and distinct `time`, with sums over the key's strictly earlier rows.
-
-    Column `<sum>_<span>` reaches back by that span, the bound included, or without limit for
-    None. It is 0 where there is nothing to add.
-
-    The chunk width divides every span. So a span is the tail of the chunk where it starts,
-    some whole chunks, and the head of the row's own chunk. Nothing is ever subtracted, so a huge
-    amount costs no precision outside the spans that hold it.
-    """
-    bounded = {label: micros(span) for label, span in spans.items() if span is not None}
-    width = math.gcd(micros(max_chunk), *bounded.values())
-    chunk = floor_div(F.col("_at"), width)
-    results = {f"{name}_{label}": (name, label) for label in spans for name in sums}
-
-    instants = rows.groupBy(*keys, F.unix_micros(time).alias("_at")).agg(
-        *[F.sum(value).alias(name) for name, value in sums.items()]
-    )
-
-    def whole_chunks(name: str, label: str) -> Column:
-        reach = 1 - bounded[label] // width if label in bounded else Window.unboundedPreceding
-        if reach == 0:
-            return F.lit(None)
-        return F.sum(name).over(Window.partitionBy(*keys).orderBy("_chunk").rangeBetween(reach, -1))
-
-    # Placed at the end of its chunk, a carried row lies in the tail of every instant there.
-    carried = (
-        instants.groupBy(*keys, chunk.alias("_chunk"))
-        .agg(*[F.sum(name).alias(name) for name in sums])
-        .select(
-            *keys,
-            "_chunk",
-            ((F.col("_chunk") + 1) * width).alias("_at"),
-            F.lit(False).alias("_own"),
-            *[whole_chunks(*parts).alias(result) for result, parts in results.items()],
-        )
-        .dropna(how="all", subset=list(results))
-    )
-
-    # Each instant is repeated at the last moment that a span still reaches back to it.
-    moments = [
-        F.struct(F.lit(label).cast("string").alias("_span"), (F.col("_at") + reach).alias("_at"))
-        for label, reach in {None: 0, **bounded}.items()
-    ]
-    expiring = instants.select(*keys, *sums, F.inline(F.array(*moments))).withColumns(
-        {
-            "_chunk": chunk,
-            "_own": F.col("_span").isNull(),
-            **{
-                result: F.when(F.col("_span") == label, F.col(name))
-                for result, (name, label) in results.items()
-            },
-        }
-    )
-
-    in_chunk = Window.partitionBy(*keys, "_chunk")
-    tail = in_chunk.orderBy(F.desc("_at"), "_own").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    head = in_chunk.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
-    zero = F.lit(0)
-    return (
-        expiring.unionByName(carried, allowMissingColumns=True)
-        .withColumns({result: F.sum(result).over(tail) for result in results})
-        .where("_own")
-        .withColumns({name: F.sum(name).over(head) for name in sums})
-        .select(
-            *keys,
-            F.timestamp_micros("_at").alias(time),
-            *[
-                (F.coalesce(result, zero) + F.coalesce(name, zero)).alias(result)
-                for result, (name, _) in results.items()
-            ],
-        )
-    )

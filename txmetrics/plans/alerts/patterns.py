@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from txmetrics.functions.legs import is_sent
 from txmetrics.functions.scores import DEFAULT_THRESHOLDS, Thresholds, is_flagged
-from txmetrics.functions.times import DAY, slot_of
 from txmetrics.operators.joins import lookup
-from txmetrics.operators.running import running_sums, trailing_sums
+from txmetrics.operators.trailing import Trailing, with_trailing_sums
 from txmetrics.plans.alerts.scoring import score_against_snapshots
+from txmetrics.schemas import TRANSFER_COLUMNS
+from txmetrics.sources.scratch import materialize
 from txmetrics.sources.tables import load
 
 INFLOW_SPAN = timedelta(hours=3)
@@ -30,19 +31,15 @@ def flag_first_payments(
     firsts = payments.groupBy("user_id", "counterparty").agg(
         F.min("event_time").alias("event_time")
     )
-    additions = firsts.groupBy("user_id", "event_time").agg(F.count("*").alias("added"))
-    day = slot_of("event_time", DAY)
-    known = running_sums(additions, ["user_id"], ["event_time"], {"known": F.col("added")}, day)
-    flagged = score_against_snapshots(payments, snapshots, thresholds).where(is_flagged())
-    alerts = lookup(flagged, firsts, ["user_id", "counterparty", "event_time"], "left_semi")
-    return lookup(alerts, known, ["user_id", "event_time"], "inner").select(
-        "user_id",
-        "counterparty",
-        "amount",
+    known = with_trailing_sums(
+        materialize(firsts, "first-payments"),
+        ["user_id"],
         "event_time",
-        "tx_id",
-        "score",
-        (F.col("known") - F.col("added")).alias("known_counterparties"),
+        {"known_counterparties": Trailing(F.lit(1))},
+    )
+    flagged = score_against_snapshots(payments, snapshots, thresholds).where(is_flagged())
+    return lookup(flagged, known, firsts.columns, "inner").select(
+        *TRANSFER_COLUMNS, "score", "known_counterparties"
     )
 
 
@@ -50,17 +47,17 @@ def find_pass_throughs(
     legs: DataFrame, span: timedelta = INFLOW_SPAN, min_share: float = 0.9
 ) -> DataFrame:
     """The sent legs that forward from `min_share` to all of what came in during `span` before."""
+    amount, inflow = F.col("amount"), F.col("inflow_amount")
+    receipts = {
+        "inflow_count": Trailing(F.when(~is_sent(), 1), span),
+        "inflow_amount": Trailing(F.when(~is_sent(), amount), span),
+    }
     named = legs.where(F.col("user_id").isNotNull())
-    receipts = {"count": F.when(~is_sent(), 1), "amount": F.when(~is_sent(), F.col("amount"))}
-    inflows = (
-        trailing_sums(named, ["user_id"], "event_time", receipts, {"in": span})
-        .withColumnsRenamed({"count_in": "inflow_count", "amount_in": "inflow_amount"})
-        .where(F.col("inflow_count") > 0)
-    )
-    inflow = F.col("inflow_amount")
-    sent = named.where(is_sent()).select("user_id", "counterparty", "event_time", "tx_id", "amount")
-    return lookup(sent, inflows, ["user_id", "event_time"], "inner").where(
-        F.col("amount").between(min_share * inflow - _SLACK, inflow + _SLACK)
+    return (
+        with_trailing_sums(named, ["user_id"], "event_time", receipts)
+        .where(is_sent() & (F.col("inflow_count") > 0))
+        .where(amount.between(min_share * inflow - _SLACK, inflow + _SLACK))
+        .select("user_id", "counterparty", "event_time", "tx_id", "amount", *receipts)
     )
 
 

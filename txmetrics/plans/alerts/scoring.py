@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from txmetrics.functions.scores import DEFAULT_THRESHOLDS, Thresholds, is_flagged, score, severity
 from txmetrics.operators.joins import lookup, lookup_as_of
-from txmetrics.plans.ingest.parsing import message_legs
+from txmetrics.plans.ingest.parsing import split_into_legs, valid_transfers
 from txmetrics.plans.metrics.lifetime import keep_newest
 from txmetrics.plans.metrics.windows import flatten_stored_windows
-from txmetrics.schemas import ALERTS, LEG_COLUMNS, USER_KEY
+from txmetrics.schemas import ALERTS, LEG_COLUMNS, MESSAGE_KEY, USER_KEY
+from txmetrics.sources.scratch import materialize
 from txmetrics.sources.tables import load
 
 SCORE_COLUMNS = ("lifetime_avg_amount", "score", "severity")
@@ -36,6 +37,12 @@ def score_against_own_mean(
     return grade(lookup(legs, means, USER_KEY), thresholds)
 
 
+def newest_averages(snapshots: DataFrame) -> DataFrame:
+    """The most recently stored `lifetime_avg_amount` of each user and direction."""
+    newest = keep_newest(snapshots.select(*USER_KEY, "processed_at", "lifetime_avg_amount"))
+    return newest.drop("processed_at")
+
+
 def score_against_snapshots(
     legs: DataFrame, snapshots: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
@@ -43,8 +50,7 @@ def score_against_snapshots(
 
     A leg without a stored average has a null score and is normal.
     """
-    newest = keep_newest(snapshots.select(*USER_KEY, "processed_at", "lifetime_avg_amount"))
-    return grade(lookup(legs, newest.drop("processed_at"), USER_KEY), thresholds)
+    return grade(lookup(legs, newest_averages(snapshots), USER_KEY), thresholds)
 
 
 def score_as_ingested(
@@ -79,8 +85,14 @@ def score_against_windows(
 
 
 def flag_messages(records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """From raw topic records to alerts: the legs that stand out from their user's own mean."""
-    scored = score_against_own_mean(message_legs(records), thresholds)
+    """From raw topic records to alerts: the legs that stand out from their user's own mean.
+
+    Means and scores each need a pass. The few fields that they use are stored first, since
+    parsing costs several times as much as reading those back.
+    """
+    fields = (*MESSAGE_KEY, "send_id", "receive_id", "amount", "event_time", "tx_id")
+    transfers = materialize(valid_transfers(records).select(*fields), "transfers")
+    scored = score_against_own_mean(split_into_legs(transfers), thresholds)
     return scored.where(is_flagged()).select(ALERTS.names)
 
 

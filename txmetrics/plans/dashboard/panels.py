@@ -5,7 +5,7 @@ their `ingested_at`, so every ranking goes on to break ties by the other columns
 of the same data agree.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txmetrics.functions.money import to_cents
 from txmetrics.functions.scores import DEFAULT_THRESHOLDS, Thresholds
-from txmetrics.functions.times import HOUR, SECOND, shifted, slot_of, slot_start
+from txmetrics.functions.times import DAY, HOUR, SECOND, shifted, slot_of, slot_start
 from txmetrics.operators.joins import lookup
 from txmetrics.operators.ranking import newest_time, top_lines, top_lines_per_key
 from txmetrics.plans.alerts.scoring import grade
@@ -35,6 +35,9 @@ FEED_COLUMNS = (
     "tx_id",
 )
 
+# How far back to look for the newest rows, step by step, before reading the whole log.
+_SEARCH_DEPTHS = (LOOKBACK, 3 * HOUR, 7 * DAY)
+
 # The longest array of timeline steps that one row may hold.
 _STEPS_PER_ROW = 10_000
 
@@ -55,7 +58,7 @@ def slice_or_newest(
     """The whole slice or, if it is empty, the newest rows, so that an idle feed shows something."""
     recent = slice_log(log, as_of, lookback)
     if recent.isEmpty():
-        return log.orderBy(*_newest_first(log)).limit(fallback_rows)
+        return _newest_rows(log, as_of, fallback_rows).drop("line_no")
     return recent
 
 
@@ -105,16 +108,24 @@ def list_newest_legs(recent: DataFrame, limit: int = 50) -> DataFrame:
     return top_lines(legs, _newest_first(legs), limit).select("line_no", *shown)
 
 
-def list_last_users(log: DataFrame, limit: int = 20) -> DataFrame:
-    """The users most recently seen in the whole log, in either direction."""
-    seen = log.groupBy("user_id").agg(F.max(time_axis(log)).alias("last_seen"))
-    return top_lines(seen, [F.desc("last_seen"), "user_id"], limit)
+def list_last_users(log: DataFrame, as_of: Column, limit: int = 20) -> DataFrame:
+    """The users most recently seen in the whole log, in either direction.
+
+    The search starts at `as_of`, which has no bearing on the result.
+    """
+
+    def last_seen_in(rows: DataFrame) -> DataFrame:
+        seen = rows.groupBy("user_id").agg(F.max(time_axis(log)).alias("last_seen"))
+        return top_lines(seen, [F.desc("last_seen"), "user_id"], limit)
+
+    return _search_backwards(log, as_of, last_seen_in, limit)
 
 
 def list_scored_legs(
     log: DataFrame,
     snapshots: DataFrame,
     users: DataFrame,
+    as_of: Column,
     limit: int = 40,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
@@ -122,7 +133,7 @@ def list_scored_legs(
 
     Both inputs are cut down to these few users before anything is sorted or joined.
     """
-    legs = top_lines(_of_users(log, users), _newest_first(log), limit)
+    legs = _newest_rows(_of_users(log, users), as_of, limit)
     baselines = keep_newest(_of_users(snapshots, users))
     return grade(lookup(legs, baselines, USER_KEY), thresholds)
 
@@ -136,6 +147,26 @@ def list_newest_windows(windows: DataFrame, users: DataFrame, limit: int = 30) -
     return top_lines_per_key(_of_users(flat, users), ["window_name"], order, limit)
 
 
+def _search_backwards(
+    log: DataFrame, as_of: Column, newest_of: Callable[[DataFrame], DataFrame], limit: int
+) -> DataFrame:
+    """The at most `limit` lines that `newest_of` gives for the log, reading as little as will do.
+
+    Once the end of the log fills all lines, older rows cannot displace any, and the time filter
+    lets the scan skip their files. The lines are fetched once, for all panels that use them.
+    """
+    for part in [*(slice_log(log, as_of, depth) for depth in _SEARCH_DEPTHS), log]:
+        lines = newest_of(part).toArrow()
+        if lines.num_rows == limit:
+            break
+    return log.sparkSession.createDataFrame(lines)
+
+
+def _newest_rows(log: DataFrame, as_of: Column, limit: int) -> DataFrame:
+    order = _newest_first(log)
+    return _search_backwards(log, as_of, lambda rows: top_lines(rows, order, limit), limit)
+
+
 def _newest_first(log: DataFrame) -> Sequence[Column | str]:
     axis = time_axis(log)
     ties = dict.fromkeys(("tx_id", "direction", *log.columns))
@@ -152,27 +183,27 @@ def _of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(rows, users.select("user_id"), ["user_id"], "left_semi")
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "activity_log")
+def _log_and_its_end(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
+    log = load(spark, data_dir, "activity_log")
+    return log, newest_time(log, "ingested_at")
 
 
 def _final_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _log(spark, data_dir)
-    return slice_log(log, newest_time(log, "ingested_at"))
+    return slice_log(*_log_and_its_end(spark, data_dir))
 
 
 def recent_slice(
     spark: SparkSession, data_dir: str, clock_lag: timedelta = 5 * SECOND
 ) -> DataFrame:
     """The log's last ten seconds as a reader sees them whose clock is `clock_lag` behind."""
-    log = _log(spark, data_dir)
-    return slice_log(log, shifted(newest_time(log, "ingested_at"), -clock_lag))
+    log, end = _log_and_its_end(spark, data_dir)
+    return slice_log(log, shifted(end, -clock_lag))
 
 
 def idle_fallback_slice(spark: SparkSession, data_dir: str, idle: timedelta = HOUR) -> DataFrame:
     """The rows that the dashboard shows once nothing has been ingested for the time `idle`."""
-    log = _log(spark, data_dir)
-    return slice_or_newest(log, shifted(newest_time(log, "ingested_at"), idle))
+    log, end = _log_and_its_end(spark, data_dir)
+    return slice_or_newest(log, shifted(end, idle))
 
 
 def activity_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,16 +233,17 @@ def activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 users most recently seen in the log."""
-    return list_last_users(_log(spark, data_dir))
+    return list_last_users(*_log_and_its_end(spark, data_dir))
 
 
 def scored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 40 legs of the last active users, beside their lifetime metrics and scores."""
-    log = _log(spark, data_dir)
-    return list_scored_legs(log, load(spark, data_dir, "lifetime_snapshots"), list_last_users(log))
+    log, end = _log_and_its_end(spark, data_dir)
+    snapshots = load(spark, data_dir, "lifetime_snapshots")
+    return list_scored_legs(log, snapshots, list_last_users(log, end), end)
 
 
 def window_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 most recently written windows per horizon for the last active users."""
-    users = list_last_users(_log(spark, data_dir))
+    users = list_last_users(*_log_and_its_end(spark, data_dir))
     return list_newest_windows(load(spark, data_dir, "stored_windows"), users)

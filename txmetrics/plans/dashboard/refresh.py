@@ -58,7 +58,7 @@ def refresh_panels(
         return {}
     as_of = newest_time(log, "ingested_at") if now is None else F.lit(now)
     recent = panels.slice_or_newest(log, as_of, lookback)
-    users = panels.list_last_users(log)
+    users = panels.list_last_users(log, as_of)
     return {
         "activity_kpis": panels.sum_up(recent),
         "activity_timeline": panels.chart_over_time(recent),
@@ -66,7 +66,7 @@ def refresh_panels(
         "top_users_by_volume": panels.rank_users(recent),
         "activity_feed": panels.list_newest_legs(recent),
         "last_active_users": users,
-        "scored_feed": panels.list_scored_legs(log, snapshots, users, thresholds=thresholds),
+        "scored_feed": panels.list_scored_legs(log, snapshots, users, as_of, thresholds=thresholds),
         "window_feed": panels.list_newest_windows(windows, users),
     }
 

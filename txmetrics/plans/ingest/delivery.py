@@ -85,7 +85,7 @@ def measure_lag(transfers: DataFrame, late_after: timedelta = WATERMARK_DELAY) -
     )
 
 
-def find_offset_gaps(records: DataFrame, block_size: int = 2**20) -> DataFrame:
+def find_offset_gaps(records: DataFrame, block_size: int = 2**16) -> DataFrame:
     """One row per range of offsets that is missing between two records of a partition.
 
     A topic has few partitions, so sorting each whole would use few tasks. Offsets are sorted in
@@ -128,7 +128,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each bank's messages arrive each day, to judge the watermark delay by."""
+    """How late each bank's messages arrive each day, to hold against the watermark delay."""
     return measure_lag(parse_transactions(spark, data_dir))
 
 

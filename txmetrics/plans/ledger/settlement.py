@@ -27,13 +27,14 @@ def sum_movements(transfers: DataFrame) -> DataFrame:
     )
 
 
-def apply_movements(accounts: DataFrame, movements: DataFrame, how: str = "left") -> DataFrame:
-    """The accounts with their new `balance`, its `opening_balance`, `debits` and `credits`.
+def settle(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The account register after the funded requests have been settled as one batch.
 
-    `how="inner"` leaves out the accounts that did not move.
+    Beside its new `balance`, an account has its `opening_balance`, `debits` and `credits`.
     """
+    movements = sum_movements(funded_requests(requests, accounts))
     debits, credits = F.coalesce("debits", F.lit(0.0)), F.coalesce("credits", F.lit(0.0))
-    return accounts.join(movements, "account_id", how).select(
+    return accounts.join(movements, "account_id", "left").select(
         "account_id",
         "bank",
         F.col("balance").alias("opening_balance"),
@@ -43,11 +44,6 @@ def apply_movements(accounts: DataFrame, movements: DataFrame, how: str = "left"
     )
 
 
-def settle(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The account register after the funded requests have been settled as one batch."""
-    return apply_movements(accounts, sum_movements(funded_requests(requests, accounts)))
-
-
 def settle_day_by_day(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Settle each UTC date's requests as one batch, against the balances that earlier dates left.
 

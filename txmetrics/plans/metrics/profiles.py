@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from txmetrics.functions.money import sum_where
 from txmetrics.functions.times import shifted
 from txmetrics.horizons import HORIZONS, Horizon
-from txmetrics.operators.joins import lookup
 from txmetrics.operators.ranking import newest_time
-from txmetrics.operators.running import trailing_sums
+from txmetrics.operators.trailing import Trailing, with_trailing_sums
 from txmetrics.schemas import LEG_COLUMNS, USER_KEY
 from txmetrics.sources.tables import load
 
@@ -49,14 +48,12 @@ def attach_history(legs: DataFrame, horizons: Sequence[Horizon] = HORIZONS) -> D
 
     Later legs never change these figures, so a model can learn from them without hindsight.
     """
-    spans = _spans(horizons)
-    sums = {"tx_count": F.lit(1), "total": F.col("amount")}
-    history = trailing_sums(legs, USER_KEY, "event_time", sums, spans)
-    features = []
-    for label in spans:
-        count = F.col(f"tx_count_{label}")
-        features += [count, F.try_divide(f"total_{label}", count).alias(f"avg_amount_{label}")]
-    return lookup(legs, history, [*USER_KEY, "event_time"]).select(*legs.columns, *features)
+    sums, features = {}, []
+    for label, span in _spans(horizons).items():
+        count, total = f"tx_count_{label}", f"total_{label}"
+        sums |= {count: Trailing(F.lit(1), span), total: Trailing(F.col("amount"), span)}
+        features += [count, F.try_divide(total, count).alias(f"avg_amount_{label}")]
+    return with_trailing_sums(legs, USER_KEY, "event_time", sums).select(*legs.columns, *features)
 
 
 def _spans(horizons: Sequence[Horizon]) -> dict[str, timedelta | None]:

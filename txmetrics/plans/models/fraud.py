@@ -24,9 +24,9 @@ TRAINING_CUTOFF = datetime(2025, 4, 1, tzinfo=UTC)
 
 
 def fraud_signals() -> list[Column]:
-    """The model's inputs for a transfer that has the four columns described in `habits`."""
+    """The model's inputs for a transfer that has the three columns described in `habits`."""
     excess = amount_excess()
-    is_new_payee = (F.col("pair_count") == 0).cast("double")
+    is_new_payee = F.col("is_new_payee").cast("double")
     clock = utc_hour("event_time") * (2 * math.pi / 24)
     return [
         log_amount(),
@@ -37,9 +37,7 @@ def fraud_signals() -> list[Column]:
         (F.col("amount") % 10 == 0).cast("double"),
         is_new_payee,
         is_new_payee * excess,
-        F.log1p("pair_count"),
         F.log1p("sender_count"),
-        F.log1p("payee_count"),
         *[wave(clock * cycles) for cycles in (1, 2, 3) for wave in (F.sin, F.cos)],
     ]
 

@@ -1,8 +1,8 @@
 """What is usual for a transfer's sender and payee, as the input of the fraud models.
 
-Four columns describe the transfers that one is compared with: `sender_count` and
-`sender_log_total`, the sender's number of them and the sum of their ln(1 + amount); `pair_count`,
-those from this sender to this payee; and `payee_count`, those from anyone to this payee.
+Three columns describe the transfers that one is compared with: `sender_count` and
+`sender_log_total`, the sender's number of them and the sum of their ln(1 + amount), and
+`is_new_payee`, whether none of them went from this sender to this payee.
 """
 
 from dataclasses import dataclass
@@ -10,25 +10,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txmetrics.functions.times import DAY
 from txmetrics.operators.joins import lookup
-from txmetrics.operators.running import trailing_sums
+from txmetrics.operators.trailing import Trailing, with_trailing_sums
 from txmetrics.schemas import NUMBER, TEXT, WHOLE, layout
 from txmetrics.sources.tables import save, stored
 
 _PAIR = ("user_id", "counterparty")
 _PAIRS = layout(user_id=TEXT, counterparty=TEXT, pair_count=WHOLE)
 _SENDERS = layout(user_id=TEXT, sender_count=WHOLE, sender_log_total=NUMBER)
-_PAYEES = layout(counterparty=TEXT, payee_count=WHOLE)
 
 
 @dataclass(frozen=True)
 class Habits:
-    """Stored totals of a body of past transfers: per sender and payee, per sender, per payee."""
+    """Stored totals of a body of past transfers: per sender and payee, and per sender."""
 
     pairs: DataFrame
     senders: DataFrame
-    payees: DataFrame
 
     @classmethod
     def learn(cls, sent: DataFrame, folder: str) -> "Habits":
@@ -40,9 +37,7 @@ class Habits:
         senders = pairs.groupBy("user_id").agg(
             F.sum("pair_count").alias("sender_count"), F.sum("log_total").alias("sender_log_total")
         )
-        payees = pairs.groupBy("counterparty").agg(F.sum("pair_count").alias("payee_count"))
         save(senders, f"{folder}/senders")
-        save(payees, f"{folder}/payees")
         return cls.load(sent.sparkSession, folder)
 
     @classmethod
@@ -50,32 +45,34 @@ class Habits:
         return cls(
             pairs=spark.read.schema(_PAIRS).parquet(f"{folder}/pairs"),
             senders=spark.read.schema(_SENDERS).parquet(f"{folder}/senders"),
-            payees=spark.read.schema(_PAYEES).parquet(f"{folder}/payees"),
         )
 
-    def describe_new(self, sent: DataFrame) -> DataFrame:
-        """Compare other transfers, which may be a stream, with all the stored ones."""
-        described = lookup(sent, self.pairs, _PAIR)
-        described = lookup(described, self.payees, ["counterparty"])
-        described = lookup(described, self.senders, ["user_id"])
-        return described.fillna(0, list(_own_share()))
-
-    def describe_learned(self, sent: DataFrame) -> DataFrame:
-        """Compare each of the transfers that were learned from with all the others."""
-        without_itself = {name: F.col(name) - share for name, share in _own_share().items()}
-        return self.describe_new(sent).withColumns(without_itself)
+    def describe(self, sent: DataFrame, were_learned: bool = False) -> DataFrame:
+        """Compare transfers, which may be a stream, with the stored ones, and add `pair_count`.
+
+        If they `were_learned` from, each is compared with all but itself.
+        """
+        shares = {**_sender_shares(), "pair_count": F.lit(1)}
+        totals = {
+            name: F.col(name) - share if were_learned else F.coalesce(name, F.lit(0))
+            for name, share in shares.items()
+        }
+        return (
+            lookup(lookup(sent, self.pairs, _PAIR), self.senders, ["user_id"])
+            .withColumns(totals)
+            .withColumn("is_new_payee", F.col("pair_count") == 0)
+        )
 
 
 def describe_by_past(sent: DataFrame) -> DataFrame:
     """Compare each transfer with the strictly earlier ones only, so that hindsight has no part."""
-    shares = _own_share()
-    described = sent
-    for keys, table in ((_PAIR, _PAIRS), (["counterparty"], _PAYEES), (["user_id"], _SENDERS)):
-        sums = {name: shares[name] for name in table.names if name in shares}
-        past = trailing_sums(sent, keys, "event_time", sums, {"past": None}, max_chunk=DAY)
-        past = past.withColumnsRenamed({f"{name}_past": name for name in sums})
-        described = lookup(described, past, [*keys, "event_time"])
-    return described
+    past = {name: Trailing(share) for name, share in _sender_shares().items()}
+    first_payments = sent.groupBy(*_PAIR).agg(F.min("event_time").alias("first_paid"))
+    return (
+        lookup(with_trailing_sums(sent, ["user_id"], "event_time", past), first_payments, _PAIR)
+        .withColumn("is_new_payee", F.col("event_time") == F.col("first_paid"))
+        .drop("first_paid")
+    )
 
 
 def log_amount() -> Column:
@@ -90,12 +87,6 @@ def amount_excess() -> Column:
     return log_amount() - (F.col("sender_log_total") + log_amount()) / (F.col("sender_count") + 1)
 
 
-def _own_share() -> dict[str, Column]:
-    """What one transfer adds to each of the four columns."""
-    one = F.lit(1)
-    return {
-        "sender_count": one,
-        "sender_log_total": log_amount(),
-        "pair_count": one,
-        "payee_count": one,
-    }
+def _sender_shares() -> dict[str, Column]:
+    """What one transfer adds to each of its sender's totals."""
+    return {"sender_count": F.lit(1), "sender_log_total": log_amount()}

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from txmetrics.functions.legs import is_sent
 from txmetrics.functions.times import utc_hour
+from txmetrics.operators.joins import lookup
 from txmetrics.plans.models.habits import Habits, amount_excess
+from txmetrics.schemas import TRANSFER_COLUMNS
 from txmetrics.sources.scratch import materialize, scratch_folder
 from txmetrics.sources.tables import load
 
-TRANSFER_COLUMNS = ("user_id", "counterparty", "amount", "event_time", "tx_id")
-
 
 def score_outliers(log: DataFrame) -> DataFrame:
     """Each sent leg with its `outlier_score`: how surprising it is given the rest of the log.
@@ -23,7 +23,9 @@ def score_outliers(log: DataFrame) -> DataFrame:
     """
     sent = log.where(is_sent()).select(*TRANSFER_COLUMNS)
     habits = Habits.learn(sent, scratch_folder(log.sparkSession, "habits"))
-    described = habits.describe_learned(sent).withColumns(
+    payees = habits.pairs.groupBy("counterparty").agg(F.sum("pair_count").alias("payee_count"))
+    described = lookup(habits.describe(sent, were_learned=True), payees, ["counterparty"])
+    described = described.withColumns(
         {"hour": utc_hour("event_time"), "excess": F.greatest(amount_excess(), F.lit(0.0))}
     )
     described = materialize(described, "transfers")
@@ -42,7 +44,8 @@ def score_outliers(log: DataFrame) -> DataFrame:
         all_transfers.alias("all_transfers"),
     )
 
-    expected_by_chance = F.col("sender_count") * (F.col("payee_count") / F.col("all_transfers"))
+    payee_share = (F.col("payee_count") - 1) / F.col("all_transfers")
+    expected_by_chance = F.col("sender_count") * payee_share
     acquaintance = F.col("pair_count") + expected_by_chance
     surprise = (
         F.col("excess") / F.col("tail_mean")

@@ -65,6 +65,9 @@ ACTIVITY_LOG = layout(
 # The columns that describe a leg in alerts and feature tables.
 LEG_COLUMNS = ("user_id", "direction", "counterparty", "amount", "event_time", "tx_id")
 
+# The same for a whole transfer, which its sent leg stands for.
+TRANSFER_COLUMNS = ("user_id", "counterparty", "amount", "event_time", "tx_id")
+
 ALERTS = layout(
     msg_partition=WHOLE,
     msg_offset=WHOLE,

@@ -1,7 +1,9 @@
 """Reading and writing whole Parquet tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +24,15 @@ TABLES = {
     "peak_schedules": schemas.PEAK_SCHEDULES,
 }
 
+# A key's windows follow each other at a fixed slide. Parquet's delta encoding stores such bounds
+# in next to no space, where its default, a dictionary, would make up most of the file.
+_WINDOW_ENCODING = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#window_start": "false",
+    "parquet.enable.dictionary#window_end": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` of a data folder lies."""
@@ -45,6 +56,8 @@ def save(
     """Write `rows` as Parquet. Overwriting a partitioned table spares the other partitions."""
     with default_settings(rows.sparkSession, PARQUET_SETTINGS):
         writer = rows.write.mode(mode)
+        if "window_start" in rows.columns:
+            writer = writer.options(**_WINDOW_ENCODING)
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)
@@ -54,3 +67,15 @@ def stored(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame
     """Write `rows` to `path` and return the written table."""
     save(rows, path, mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored_together(tables: Mapping[str, DataFrame], mode: str) -> list[DataFrame]:
+    """Like `stored` for each path and its rows, all at once, so that they share the cluster."""
+    spark = next(iter(tables.values())).sparkSession
+    # Set here, or one thread could take the settings back while another still needs them.
+    with default_settings(spark, PARQUET_SETTINGS), ThreadPoolExecutor(len(tables)) as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(spark)(stored), rows, path, mode)
+            for path, rows in tables.items()
+        ]
+        return [write.result() for write in writes]

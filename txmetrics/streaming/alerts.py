@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txmetrics.functions.scores import DEFAULT_THRESHOLDS, Thresholds, is_flagged, score, severity
-from txmetrics.functions.times import DAY, slot_of
 from txmetrics.operators.joins import lookup
-from txmetrics.operators.running import running_sums
-from txmetrics.plans.alerts.scoring import score_against_snapshots
+from txmetrics.operators.trailing import Trailing, with_trailing_sums
+from txmetrics.plans.alerts.scoring import grade, newest_averages
 from txmetrics.plans.ingest.parsing import message_legs
 from txmetrics.schemas import ALERTS, NUMBER, TEXT, TIME, USER_KEY, WHOLE, layout
+from txmetrics.sources.scratch import materialize
 from txmetrics.sources.tables import load
 from txmetrics.sources.topics import whole_topic
 from txmetrics.sources.versioned import KeyedTable
@@ -47,8 +47,12 @@ def start_baseline_alerts(
     settings: StreamSettings,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> StreamingQuery:
-    """Append the legs that stand out from their user's newest stored average. Keeps no state."""
-    alerts = score_against_snapshots(legs, snapshots, thresholds).where(is_flagged())
+    """Append the legs that stand out from their user's newest stored average. Keeps no state.
+
+    The averages are picked and copied once, as the query starts, rather than for every batch.
+    """
+    baselines = materialize(newest_averages(snapshots), "baselines")
+    alerts = grade(lookup(legs, baselines, USER_KEY), thresholds).where(is_flagged())
     return start_appending(alerts.select(ALERTS.names), settings, ALERTS_OUTPUT)
 
 
@@ -72,23 +76,22 @@ def start_running_alerts(
             alerts = _score_so_far(batch, earlier, thresholds).where(is_flagged())
             # The totals go last: a failure before that repeats the batch from the old ones.
             write_batch(alerts, settings.output(RUNNING_ALERTS_OUTPUT), batch_id)
-            updated = _plus_earlier(_count_and_sum(batch), earlier)
-            totals.upsert(updated.toDF(*_TOTALS.names), batch_id)
+            added = batch.groupBy(*USER_KEY).agg(
+                F.count("*").alias("running_count"), F.sum("amount").alias("running_total")
+            )
+            totals.upsert(_plus_earlier(added, earlier).toDF(*_TOTALS.names), batch_id)
 
     needed = log.select(*USER_KEY, "amount", "tx_id", "ingested_at")
     return start_per_batch(needed, settings, RUNNING_ALERTS_OUTPUT, handle)
 
 
 def _score_so_far(batch: DataFrame, earlier: DataFrame, thresholds: Thresholds) -> DataFrame:
-    in_batch = running_sums(
-        _count_and_sum(batch, "ingested_at"),
-        USER_KEY,
-        ["ingested_at"],
-        {name: F.col(name) for name in ("running_count", "running_total")},
-        chunk=slot_of("ingested_at", DAY),
-    )
+    so_far = {
+        "running_count": Trailing(F.lit(1), inclusive=True),
+        "running_total": Trailing(F.col("amount"), inclusive=True),
+    }
     return (
-        lookup(batch, _plus_earlier(in_batch, earlier), [*USER_KEY, "ingested_at"])
+        _plus_earlier(with_trailing_sums(batch, USER_KEY, "ingested_at", so_far), earlier)
         .withColumn("running_avg", F.col("running_total") / F.col("running_count"))
         .withColumn("score", score(F.col("amount"), F.col("running_avg")))
         .withColumn("severity", severity(F.col("score"), thresholds))
@@ -96,12 +99,6 @@ def _score_so_far(batch: DataFrame, earlier: DataFrame, thresholds: Thresholds)
     )
 
 
-def _count_and_sum(batch: DataFrame, *finer: str) -> DataFrame:
-    return batch.groupBy(*USER_KEY, *finer).agg(
-        F.count("*").alias("running_count"), F.sum("amount").alias("running_total")
-    )
-
-
 def _plus_earlier(figures: DataFrame, earlier: DataFrame) -> DataFrame:
     sums = {
         f"running_{name}": F.col(f"running_{name}") + F.coalesce(f"earlier_{name}", F.lit(0))

@@ -32,8 +32,8 @@ def train_scorer(history: DataFrame, labels: DataFrame, folder: str) -> None:
     """Save in `folder` the habits of the legs in `history`, and a model of their verdicts."""
     sent = history.where(is_sent())
     habits = Habits.learn(sent, f"{folder}/habits")
-    examples = materialize(habits.describe_learned(sent.join(labels, "tx_id")), "examples")
-    fit_model(examples).save(f"{folder}/model")
+    examples = habits.describe(sent.join(labels, "tx_id"), were_learned=True)
+    fit_model(materialize(examples, "examples")).save(f"{folder}/model")
 
 
 def start_fraud_scoring(legs: DataFrame, folder: str, settings: StreamSettings) -> StreamingQuery:
@@ -43,7 +43,7 @@ def start_fraud_scoring(legs: DataFrame, folder: str, settings: StreamSettings)
     """
     habits = Habits.load(legs.sparkSession, f"{folder}/habits")
     model = LogisticRegressionModel.load(f"{folder}/model")
-    scores = predict_fraud(model, habits.describe_new(legs.where(is_sent())))
+    scores = predict_fraud(model, habits.describe(legs.where(is_sent())))
     return start_appending(scores.select(FRAUD_SCORES.names), settings, FRAUD_SCORES_OUTPUT)
 
 

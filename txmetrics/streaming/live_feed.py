@@ -11,6 +11,7 @@ from threading import Event
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from txmetrics.operators.ranking import newest_time
 from txmetrics.plans.alerts.scoring import SCORE_COLUMNS
 from txmetrics.plans.dashboard.panels import list_last_users, list_scored_legs
 from txmetrics.plans.ingest.parsing import message_legs
@@ -34,7 +35,8 @@ def read_scored_feed(spark: SparkSession, output_base: str) -> DataFrame:
     """
     legs = read_folder(spark, f"{output_base}/{LOG_OUTPUT}", ACTIVITY_LOG).select(*LEG_COLUMNS)
     snapshot = read_lifetime(spark, f"{output_base}/{LIFETIME_OUTPUT}")
-    feed = list_scored_legs(legs, snapshot, list_last_users(legs))
+    end = newest_time(legs, "event_time")
+    feed = list_scored_legs(legs, snapshot, list_last_users(legs, end), end)
     return feed.select("line_no", *LEG_COLUMNS, *SCORE_COLUMNS)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txmetrics.functions.times import slot_of
 from txmetrics.plans.ingest.parsing import valid_transfers
 from txmetrics.plans.ledger.funds import with_parties
-from txmetrics.plans.ledger.settlement import apply_movements, sum_movements
+from txmetrics.plans.ledger.settlement import sum_movements
 from txmetrics.schemas import MESSAGE_KEY, NUMBER, TEXT, TIME, WHOLE, layout
 from txmetrics.sources.tables import load
 from txmetrics.sources.topics import whole_topic
@@ -115,17 +115,26 @@ def start_balances(
 ) -> StreamingQuery:
     """Apply each transfer between two known accounts to the stored balances, without a funds check.
 
-    One atomic upsert per batch stores debits and credits together. It holds new totals rather
-    than increments, so applying a batch twice changes nothing.
+    One atomic upsert per batch stores debits, credits and the batch's id together, so a batch
+    that comes again is skipped. The table is the only state. In a query with a state store,
+    Spark could not split a busy account's transfers over several tasks as it looks them up.
     """
     table = open_balances(accounts, settings)
 
-    def handle(movements: DataFrame, batch_id: int) -> None:
-        moved = apply_movements(accounts, movements, "right")
-        table.upsert(moved.withColumnRenamed("balance", "closing_balance"), batch_id)
-
-    known = with_parties(transfers.select("send_id", "receive_id", "amount"), accounts, "inner")
-    return start_per_batch(sum_movements(known), settings, BALANCES_OUTPUT, handle, "update")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if table.holds_batch(batch_id):
+            return
+        known = with_parties(batch, accounts, "inner")
+        moved = sum_movements(known).toDF("account_id", "paid", "got")
+        paid, got = F.col("paid"), F.col("got")
+        changes = {"debits": paid, "credits": got, "closing_balance": got - paid}
+        updated = moved.join(table.read(), "account_id").withColumns(
+            {name: F.col(name) + change for name, change in changes.items()}
+        )
+        table.upsert(updated, batch_id)
+
+    needed = transfers.select("send_id", "receive_id", "amount")
+    return start_per_batch(needed, settings, BALANCES_OUTPUT, handle)
 
 
 def stream_dedup_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
