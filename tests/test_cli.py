@@ -1,6 +1,7 @@
 """The command line, from publishing requests to the dashboard."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -9,13 +10,14 @@ from txmetrics import cli
 from txmetrics.plans.alerts.scoring import flag_unusual_transfers
 from txmetrics.plans.ledger.funds import funds_check
 from txmetrics.plans.upkeep.compaction import read_compacted
+from txmetrics.plans.upkeep.files import audit_outputs
 from txmetrics.sources.outputs import LOG_OUTPUT
 from txmetrics.sources.tables import table_path
 
 
 @pytest.fixture
 def run(spark, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    monkeypatch.setattr(cli.options, "build_session", lambda *_: spark)
 
     def run_command(command, *switches, **options):
         pairs = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
@@ -67,10 +69,43 @@ def test_any_listed_job_can_be_run(small_data, run):
     assert "active_users" in run("run", "activity_kpis", data_dir=small_data)
 
 
+def test_a_run_keeps_its_output_and_clears_its_scratch_tables(spark, small_data, tmp_path, run):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+
+    run("run", "account_statements", data_dir=small_data)
+    run("run", "account_settlement", data_dir=small_data, output=tmp_path / "accounts")
+
+    assert set(shared.iterdir()) == before
+    assert "balance" in spark.read.parquet(str(tmp_path / "accounts")).columns
+
+
+def test_every_other_streaming_job_runs_on_a_topic(spark, small_data, tmp_path, run):
+    def table(name):
+        return table_path(small_data, name)
+
+    base, model = tmp_path / "out", tmp_path / "model"
+    run("train", log=table("activity_log"), labels=table("fraud_labels"), model=model)
+    inputs = {
+        "alerts": {"lifetime": table("lifetime_snapshots")},
+        "balances": {"accounts": table("accounts")},
+        "fraud": {"model": model},
+    }
+    jobs = [*inputs, "dedup", "quarantine", "returns", "sessions", "timeline", "totals"]
+    for job in jobs:
+        folders = {"output_base": base, "checkpoint_base": tmp_path / "state"}
+        needed = {"topic_folder": table("transfer_messages"), **inputs.get(job, {})}
+        run("stream", job, "--once", **folders, **needed)
+
+    report = audit_outputs(spark, str(base), [folder.name for folder in base.iterdir()])
+    assert [rows > 0 for (rows,) in values(report, "row_count")] == [True] * len(jobs)
+
+
 @pytest.mark.parametrize(
     "argv",
     [
         ["run", "no_such_job", "--data-dir=x"],
+        ["run", "activity_kpis", "--data-dir=x", "--output=x"],
         ["dashboard", "--log=x"],
         ["dashboard", "--output-base=x", "--lookback=3 months"],
         ["process", "--kafka-topic=x", "--output-base=x", "--checkpoint-base=x"],

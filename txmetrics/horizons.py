@@ -32,3 +32,6 @@ HORIZONS = (THREE_HOURS, SEVEN_DAYS, THREE_WEEKS, THREE_MONTHS)
 
 # How long a window waits for stragglers after its end.
 WATERMARK_DELAY = timedelta(minutes=10)
+
+# How often a stream takes a batch.
+TRIGGER_INTERVAL = timedelta(seconds=10)

@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txmetrics.functions.legs import is_sent
+from txmetrics.functions.legs import is_payment, is_sent
 from txmetrics.functions.scores import DEFAULT_THRESHOLDS, Thresholds, is_flagged
+from txmetrics.functions.times import DAY, shifted, slot_of
 from txmetrics.operators.joins import lookup
 from txmetrics.operators.trailing import Trailing, with_trailing_sums
 from txmetrics.plans.alerts.scoring import score_against_snapshots
@@ -16,6 +17,9 @@ from txmetrics.sources.tables import load
 
 INFLOW_SPAN = timedelta(hours=3)
 
+# The amount from which a single payment is assumed to be looked at anyway.
+REVIEW_LIMIT = 1000.0
+
 # Well below a cent, and well above the error of adding up doubles.
 _SLACK = 0.0001
 
@@ -61,6 +65,49 @@ def find_pass_throughs(
     )
 
 
+def find_split_payments(
+    legs: DataFrame, limit: float = REVIEW_LIMIT, span: timedelta = DAY
+) -> DataFrame:
+    """The payments below `limit` with which several such payments to one payee reach it in `span`.
+
+    `part_count` and `combined_amount` cover those up to and including the payment's own time.
+    """
+    amount = F.col("amount")
+    parts = {
+        "part_count": Trailing(F.lit(1), span, inclusive=True),
+        "combined_amount": Trailing(amount, span, inclusive=True),
+    }
+    small = legs.where(is_payment() & (amount < limit)).select(*TRANSFER_COLUMNS)
+    return with_trailing_sums(small, ["user_id", "counterparty"], "event_time", parts).where(
+        (F.col("part_count") > 1) & (F.col("combined_amount") >= limit - _SLACK)
+    )
+
+
+def find_awakenings(
+    legs: DataFrame, dormancy: timedelta = 30 * DAY, watch: timedelta = DAY
+) -> DataFrame:
+    """What a user sent during `watch` from their first leg after a pause longer than `dormancy`.
+
+    Such a pause cannot fit inside a slot of its own length. So only the first and last time of
+    each slot are sorted, which leaves a few rows per user and year.
+    """
+    slots = legs.groupBy("user_id", slot_of("event_time", dormancy).alias("slot")).agg(
+        F.min("event_time").alias("woke_at"), F.max("event_time").alias("last")
+    )
+    last_active = F.lag("last").over(Window.partitionBy("user_id").orderBy("slot"))
+    awakenings = slots.select("user_id", last_active.alias("last_active"), "woke_at").where(
+        F.col("woke_at") > shifted("last_active", dormancy)
+    )
+    time = F.col("event_time")
+    watched = (time >= F.col("woke_at")) & (time < shifted("woke_at", watch))
+    sent = legs.where(is_sent() & F.col("user_id").isNotNull())
+    return (
+        lookup(sent, awakenings, ["user_id"], "inner", watched)
+        .groupBy(awakenings.columns)
+        .agg(F.count("*").alias("sent_count"), F.sum("amount").alias("sent_amount"))
+    )
+
+
 def new_counterparty_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusually large first payments to an account, a sign that the sender was taken over."""
     log = load(spark, data_dir, "activity_log")
@@ -70,3 +117,13 @@ def new_counterparty_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pass_through_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers that pass on nearly all that an account has just received, as mules do."""
     return find_pass_throughs(load(spark, data_dir, "activity_log"))
+
+
+def split_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sums of 1,000 or more that reached one payee within a day in parts that each stay below."""
+    return find_split_payments(load(spark, data_dir, "activity_log"))
+
+
+def dormant_account_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that start sending money after more than 30 days of silence."""
+    return find_awakenings(load(spark, data_dir, "activity_log"))

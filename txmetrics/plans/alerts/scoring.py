@@ -1,8 +1,9 @@
-"""Scoring legs against a baseline: their own history, a stored snapshot or a closed window."""
+"""Scoring legs against a baseline: their own history, a snapshot, a closed window or peers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txmetrics.functions.legs import own_bank
 from txmetrics.functions.scores import DEFAULT_THRESHOLDS, Thresholds, is_flagged, score, severity
 from txmetrics.operators.joins import lookup, lookup_as_of
 from txmetrics.plans.ingest.parsing import split_into_legs, valid_transfers
@@ -84,6 +85,17 @@ def score_against_windows(
     return grade(baselined, thresholds)
 
 
+def score_against_peers(
+    legs: DataFrame, snapshots: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Score the legs that have no stored average against the mean of their `bank` and direction."""
+    banked = legs.withColumn("bank", own_bank())
+    peers = banked.groupBy("bank", "direction").agg(F.avg("amount").alias("avg_amount"))
+    newcomers = lookup(banked, snapshots.select(*USER_KEY).distinct(), USER_KEY, "left_anti")
+    scored = grade(lookup(newcomers, peers, ["bank", "direction"]), thresholds)
+    return scored.withColumnRenamed("avg_amount", "peer_avg_amount")
+
+
 def flag_messages(records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """From raw topic records to alerts: the legs that stand out from their user's own mean.
 
@@ -130,3 +142,13 @@ def window_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(is_flagged())
         .select(*LEG_COLUMNS, "window_name", "window_end", "avg_amount", "score", "severity")
     )
+
+
+def cold_start_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusually large legs of users without a stored average, which the usual rule never flags."""
+    log = load(spark, data_dir, "activity_log")
+    return (
+        score_against_peers(log, load(spark, data_dir, "lifetime_snapshots"))
+        .where(is_flagged())
+        .select(*LEG_COLUMNS, "bank", "peer_avg_amount", "score", "severity")
+    )

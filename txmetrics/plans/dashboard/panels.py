@@ -180,7 +180,11 @@ def _rank_by_volume(recent: DataFrame, key: str, limit: int) -> DataFrame:
 
 
 def _of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    return lookup(rows, users.select("user_id"), ["user_id"], "left_semi")
+    """The rows of a panel's few users. Unlike a join, a list of ids lets the scan skip pages."""
+    ids = [line.user_id for line in users.select("user_id").collect()]
+    user = F.col("user_id")
+    is_named = user.isin([name for name in ids if name is not None])
+    return rows.where((is_named | user.isNull()) if None in ids else is_named)
 
 
 def _log_and_its_end(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:

@@ -1,9 +1,11 @@
-"""Checks of the log against itself and against the account register."""
+"""Checks of the log and the snapshots against themselves and against the account register."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txmetrics.functions.legs import by_direction, is_sent, own_bank
+from txmetrics.operators.ranking import first_per_key
+from txmetrics.schemas import USER_KEY
 from txmetrics.sources.tables import load
 
 
@@ -59,6 +61,37 @@ def find_register_mismatches(log: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def find_baseline_jumps(snapshots: DataFrame, factor: float = 2.0) -> DataFrame:
+    """The snapshot rows that do not follow smoothly from their key's previous row with any legs.
+
+    The `problem` 'count_fell' means that the processor lost state. 'average_rose' and
+    'average_fell', by `factor` or more, mean that scores are no longer comparable; fraud that has
+    raised a user's average hides the next one.
+    """
+    average, count = F.col("lifetime_avg_amount"), F.col("lifetime_tx_count")
+    once = first_per_key(snapshots, [*USER_KEY, "processed_at"], [average.desc(), count.desc()])
+    in_time = Window.partitionBy(*USER_KEY).orderBy("processed_at")
+    steps = once.select(
+        *USER_KEY,
+        "processed_at",
+        average,
+        count,
+        F.lag("processed_at").over(in_time).alias("previous_processed_at"),
+        F.lag(average).over(in_time).alias("previous_avg_amount"),
+        F.lag(count).over(in_time).alias("previous_tx_count"),
+    )
+    previous = F.col("previous_avg_amount")
+    problem = (
+        F.when(count < F.col("previous_tx_count"), "count_fell")
+        .when(average == previous, None)
+        .when(average >= factor * previous, "average_rose")
+        .when(factor * average <= previous, "average_fell")
+    )
+    return steps.withColumn("problem", problem).where(
+        (F.col("previous_tx_count") > 0) & F.col("problem").isNotNull()
+    )
+
+
 def leg_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged transfers that have lost or gained a leg."""
     return find_unbalanced_transfers(load(spark, data_dir, "activity_log"))
@@ -68,3 +101,8 @@ def party_register_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged users that the register does not know, or knows under another bank."""
     log = load(spark, data_dir, "activity_log")
     return find_register_mismatches(log, load(spark, data_dir, "accounts"))
+
+
+def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored baselines that lost legs, doubled or halved from one snapshot to the next."""
+    return find_baseline_jumps(load(spark, data_dir, "lifetime_snapshots"))

@@ -1,19 +1,40 @@
 """Scratch space on storage that all executors share, so that losing one loses no work."""
 
 import atexit
-import re
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txmetrics.sources.paths import StoragePath
 from txmetrics.sources.tables import stored
 
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the folder that `spark.checkpoint.dir` names."""
-    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+    parent = _enclosing_folder.get() or _shared_folder(spark).rstrip("/")
+    return f"{parent}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch tables in a new folder, and remove that folder when it ends.
+
+    Results may read from scratch tables, so they must be used up within the block.
+    """
+    folder = scratch_folder(spark, "run")
+    token = _enclosing_folder.set(folder)
+    try:
+        yield
+    finally:
+        _enclosing_folder.reset(token)
+        StoragePath(spark, folder).remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -30,7 +51,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     temporary = tempfile.mkdtemp(prefix="txmetrics-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from txmetrics.operators.joins import lookup
 from txmetrics.operators.ranking import first_per_key
-from txmetrics.sources.paths import StoragePath
+from txmetrics.sources.paths import StoragePath, escape_glob
 from txmetrics.sources.tables import empty, save
 
 _VERSIONS = "_versions"
@@ -85,35 +85,33 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The rows of the current version. Later changes do not show in the result."""
-        return self._scan(self.current().parts)
+        return self.read_parts(self.current().parts)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None, **notes: Any) -> None:
-        """Make `rows` the whole table."""
-        self._commit(rows, (), batch_id, notes)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None, **notes: Any) -> None:
-        """Add `rows` without rewriting what is there."""
-        self._commit(rows, self.current().parts, batch_id, notes)
-
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of some of a version's parts."""
         if not parts:
             return empty(self._spark, self._schema)
-        folders = [f"{self._folder}/{part}" for part in parts]
+        folders = [f"{escape_glob(str(self._folder))}/{part}" for part in parts]
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def _commit(
-        self, rows: DataFrame, kept: Sequence[str], batch_id: int | None, notes: Mapping[str, Any]
+    def replace(
+        self, rows: DataFrame, batch_id: int | None = None, keep: Sequence[str] = (), **notes: Any
     ) -> None:
+        """Make `rows` the whole table, but for any current parts to `keep`."""
         (self._folder / _VERSIONS).make_folder()
         number = self.current().number + 1
         part = f"v{number}-{uuid4().hex[:12]}"
         save(rows.select(self._schema.names), f"{self._folder}/{part}")
-        version = Version(number, [*kept, part], batch_id, notes)
+        version = Version(number, [*keep, part], batch_id, notes)
         pointer = f"{_VERSIONS}/{number:012d}.json"
         (self._folder / pointer).write_bytes(json.dumps(asdict(version)).encode())
-        self._remove_superseded(set(kept))
+        self._remove_superseded(set(keep))
         self._written += [pointer, part]
 
+    def append(self, rows: DataFrame, batch_id: int | None = None, **notes: Any) -> None:
+        """Add `rows` without rewriting what is there."""
+        self.replace(rows, batch_id, self.current().parts, **notes)
+
     def _remove_superseded(self, in_use: set[str]) -> None:
         now = time.monotonic()
         for name in [name for name in self._written if name not in in_use]:
@@ -145,8 +143,8 @@ class KeyedTable(VersionedTable):
     def read(self) -> DataFrame:
         parts = self.current().parts
         if len(parts) <= 1:
-            return self._scan(parts)
-        return self._overlay(self._scan(parts[:1]), self._newest_rows(parts[1:]))
+            return self.read_parts(parts)
+        return self._overlay(self.read_parts(parts[:1]), self._newest_rows(parts[1:]))
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert `rows`, which have distinct keys, in place of any stored rows with those keys."""
@@ -157,8 +155,11 @@ class KeyedTable(VersionedTable):
 
     def _newest_rows(self, parts: Sequence[str]) -> DataFrame:
         if len(parts) == 1:
-            return self._scan(parts)
-        scans = [self._scan([part]).withColumn("_order", F.lit(i)) for i, part in enumerate(parts)]
+            return self.read_parts(parts)
+        scans = [
+            self.read_parts([part]).withColumn("_order", F.lit(order))
+            for order, part in enumerate(parts)
+        ]
         changes = reduce(DataFrame.unionByName, scans)
         return first_per_key(changes, self._keys, [F.desc("_order")]).drop("_order")
 

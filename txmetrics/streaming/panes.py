@@ -1,0 +1,76 @@
+"""What a window job carries from batch to batch: its progress, and the panes of open windows."""
+
+from dataclasses import asdict, dataclass
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from txmetrics.horizons import Horizon
+from txmetrics.operators.sliding import PANE_KEY, PANES
+from txmetrics.sources.outputs import window_output
+from txmetrics.sources.versioned import VersionedTable
+from txmetrics.streaming.sinks import StreamSettings
+
+
+@dataclass(frozen=True)
+class WindowProgress:
+    """How far a window job has come, and what has been too late for it, over all its restarts.
+
+    `first_open` numbers the earliest window that has not closed. A dropped leg found all its
+    windows closed, and a partly late one some. `missed_windows` counts those over all legs.
+    """
+
+    first_open: int | None = None
+    newest_pane: int | None = None
+    dropped_legs: int = 0
+    partly_late_legs: int = 0
+    missed_windows: int = 0
+
+
+class OpenPanes:
+    """The state of one horizon's job, running or not, as a table inside its checkpoint.
+
+    A pane is written twice at most: with its batch, and when the batches of one slide are merged
+    into a sealed part. A sealed part is dropped whole once its newest pane is in no open window.
+    """
+
+    def __init__(self, spark: SparkSession, horizon: Horizon, settings: StreamSettings) -> None:
+        folder = f"{settings.checkpoint(window_output(horizon))}/panes"
+        self.table = VersionedTable(spark, folder, PANES, grace=timedelta(0))
+        self._horizon = horizon
+
+    def progress(self) -> WindowProgress:
+        return WindowProgress(**self.table.current().notes.get("progress", {}))
+
+    def together_with(self, arrived: DataFrame) -> DataFrame:
+        """Those of the stored and the `arrived` panes that lie in a window that is still open."""
+        return self._still_needed(arrived.unionByName(self.table.read()), self.progress())
+
+    def add(self, arrived: DataFrame, progress: WindowProgress, batch_id: int) -> None:
+        """Store a batch's panes together with the progress that it made."""
+        version = self.table.current()
+        # The newest pane of each sealed part. The parts after those are single batches.
+        sealed = version.notes.get("sealed", [])
+        if progress.first_open == self.progress().first_open:
+            batch = self._still_needed(arrived, progress).hint("rebalance")
+            self.table.append(batch, batch_id, progress=asdict(progress), sealed=sealed)
+            return
+        kept = {
+            part: newest
+            for part, newest in zip(version.parts, sealed, strict=False)
+            if newest + self._horizon.panes > progress.first_open
+        }
+        batches = arrived.unionByName(self.table.read_parts(version.parts[len(sealed) :]))
+        merged = (
+            self._still_needed(batches, progress)
+            .groupBy(*PANE_KEY)
+            .agg(*[F.sum(name).alias(name) for name in ("tx_count", "total_amount")])
+        )
+        sealed = [*kept.values(), progress.newest_pane]
+        self.table.replace(merged, batch_id, list(kept), progress=asdict(progress), sealed=sealed)
+
+    def _still_needed(self, panes: DataFrame, progress: WindowProgress) -> DataFrame:
+        if progress.first_open is None:
+            return panes
+        return panes.where(F.col("pane") > progress.first_open - self._horizon.panes)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from txmetrics.functions.times import micros
-from txmetrics.horizons import WATERMARK_DELAY
+from txmetrics.horizons import TRIGGER_INTERVAL, WATERMARK_DELAY
 from txmetrics.session import PARQUET_SETTINGS, default_settings, shuffle_partitions
 from txmetrics.sources.paths import StoragePath
 from txmetrics.sources.tables import empty, save
@@ -46,7 +46,7 @@ class StreamSettings:
 
     output_base: str
     checkpoint_base: str
-    trigger: timedelta | None = timedelta(seconds=10)
+    trigger: timedelta | None = TRIGGER_INTERVAL
     watermark_delay: timedelta = WATERMARK_DELAY
 
     def output(self, name: str) -> str:
@@ -112,7 +112,7 @@ def running(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]
 
 
 def drain(*queries: StreamingQuery) -> None:
-    """Wait until queries without a trigger have taken all that has arrived."""
+    """Wait until the queries end, as those without a trigger do once they have caught up."""
     with running(queries):
         for query in queries:
             query.awaitTermination()
