@@ -9,6 +9,7 @@ from txmetrics.functions.scores import Thresholds, is_flagged
 from txmetrics.plans.alerts.scoring import grade, score_against_own_mean
 from txmetrics.plans.dashboard.panels import (
     chart_over_time,
+    is_among,
     list_last_users,
     list_newest_legs,
     list_scored_legs,
@@ -107,6 +108,15 @@ def test_an_idle_refresh_falls_back_and_an_empty_one_has_no_panels(spark, inputs
     assert refresh_panels(spark, DashboardInputs.below(str(tmp_path / "missing"))) == {}
 
 
+def test_a_refresh_of_files_without_ingestion_times_goes_by_event_time(spark, inputs):
+    older = arrow(LEGS, ACTIVITY_LOG).drop_columns("ingested_at")
+    pq.write_table(older, f"{inputs.log}/part-0.parquet")
+
+    panels = refresh_panels(spark, inputs)
+
+    assert values(panels["activity_kpis"]) == [(6, 4, 720.0, 250.0)]
+
+
 def test_the_fallback_never_cuts_a_slice_that_has_rows(log):
     assert slice_or_newest(log, F.lit(at(seconds=22)), fallback_rows=1).count() == 6
     assert slice_or_newest(log, F.lit(at(seconds=25)), fallback_rows=1).count() == 2
@@ -116,7 +126,8 @@ def test_the_fallback_never_cuts_a_slice_that_has_rows(log):
 @pytest.mark.parametrize("now", [at(days=-9), at(seconds=24), at(hours=1), at(days=2), at(days=99)])
 def test_where_the_search_for_the_newest_rows_starts_changes_nothing(spark, log, now):
     users = list_last_users(log, F.lit(now), limit=3)
-    feed = list_scored_legs(log, empty(spark, LIFETIME_SNAPSHOT), users, F.lit(now), limit=6)
+    snapshots = empty(spark, LIFETIME_SNAPSHOT)
+    feed = list_scored_legs(log, snapshots, is_among(users), F.lit(now), limit=6)
 
     assert values(users, "line_no", "user_id") == [(1, "bob"), (2, "cat"), (3, "ann")]
     assert values(feed, "line_no", "tx_id") == list(enumerate("t8 t8 t6 t7 t7 t5".split(), 1))
@@ -129,7 +140,7 @@ def test_the_older_log_is_not_read_once_its_end_fills_a_panel(log):
 
     users = list_last_users(trapped, F.lit(at(seconds=22)), limit=4)
 
-    assert users.count() == 4
+    assert values(users, "user_id") == [("ann",), ("bob",), ("cat",), ("dan",)]
 
 
 def test_an_older_log_goes_by_event_time_and_shows_the_columns_it_has(log):

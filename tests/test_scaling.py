@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import executed_plan
+from txmetrics.functions.times import HOUR
 from txmetrics.horizons import THREE_MONTHS
 from txmetrics.operators.running import running_sums
 from txmetrics.operators.sliding import sliding_metrics
+from txmetrics.operators.trailing import Trailing, with_trailing_sums
 from txmetrics.plans.alerts.scoring import (
     score_against_own_mean,
     score_against_snapshots,
@@ -19,8 +21,13 @@ from txmetrics.plans.dashboard.panels import volume_by_direction, window_feed
 from txmetrics.plans.ingest.parsing import transaction_legs
 from txmetrics.plans.ledger.funds import check_funds
 from txmetrics.plans.metrics.lifetime import latest_lifetime_snapshot, summarise_lifetime
+from txmetrics.schemas import MESSAGE_KEY
 from txmetrics.sources.scratch import materialize
-from txmetrics.sources.tables import load
+from txmetrics.sources.tables import load, save
+from txmetrics.sources.topics import stream_parquet
+from txmetrics.streaming.alerts import start_baseline_alerts
+from txmetrics.streaming.replay import replay_settings
+from txmetrics.streaming.sinks import drain
 
 ROWS = 60_000
 
@@ -90,6 +97,30 @@ def test_a_hot_key_is_numbered_by_many_tasks(skewed_log):
     assert max(Counter(hot["task"].to_pylist()).values()) < hot.num_rows / 2
 
 
+@pytest.mark.parametrize("hot_time", ["event_time", "timestamp_seconds(0)"], ids=["key", "copies"])
+def test_trailing_sums_of_a_hot_key_are_spread_over_tasks(skewed_log, configure, hot_time):
+    configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": "4k"})
+    log = skewed_log.withColumn("time", F.expr(f"if(user_id = 'hot', {hot_time}, event_time)"))
+    sums = {"so_far": Trailing(F.lit(1), HOUR, inclusive=True)}
+
+    summed = with_trailing_sums(log, ["user_id"], "time", sums)
+
+    placed = summed.withColumn("task", F.spark_partition_id()).toArrow().to_pylist()
+    per_task = Counter(row["task"] for row in placed if row["user_id"] == "hot")
+    assert max(per_task.values()) < per_task.total() / 2
+
+
+def test_a_hot_user_is_split_when_a_stream_is_scored(spark, skewed_log, tmp_path):
+    positioned = skewed_log.withColumns(dict.fromkeys(MESSAGE_KEY, F.lit(0).cast("long")))
+    save(positioned, f"{tmp_path}/legs")
+    legs = stream_parquet(spark, f"{tmp_path}/legs", positioned.schema)
+
+    query = start_baseline_alerts(legs, snapshots_of(skewed_log), replay_settings(spark))
+    drain(query)
+
+    assert "skew=true" in query._jsq.explainInternal(False)
+
+
 def test_messages_are_scanned_and_parsed_once(spark, small_data):
     plan = final_plan(transaction_legs(spark, small_data))
     assert (plan.count("FileScan"), plan.count("from_json")) == (1, 1)

@@ -147,6 +147,15 @@ def test_upserts_override_by_key_before_and_after_compaction(spark, tmp_path):
     assert len(table.current().parts) == 2
 
 
+def test_the_newest_files_are_chosen_without_opening_any(spark, tmp_path, configure):
+    # With this limit, fetching the content of a listed file is an error.
+    configure({"spark.sql.sources.binaryFile.maxLength": "1"})
+    for number in (1, 2, 3):
+        write_file(tmp_path / f"part-{number}.parquet", number, modified=1000 * number)
+
+    assert numbers(read_folder(spark, str(tmp_path), ROWS, newest_files=2)) == [2, 3]
+
+
 def test_a_folder_topic_never_reuses_a_position(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for _ in range(2):

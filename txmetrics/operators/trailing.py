@@ -105,7 +105,9 @@ def _by_chunks(
         .where("_own")
         .select(*keys, "_at", *map(total, sums))
     )
-    return lookup(rows, totals, [*keys, "_at"])
+    # Spark splits a flood of copies over tasks in a merge join, but not once it has shuffled them
+    # and then switched to a broadcast.
+    return lookup(rows, totals.hint("merge"), [*keys, "_at"])
 
 
 def _with_expiries(

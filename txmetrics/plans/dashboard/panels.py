@@ -113,58 +113,65 @@ def list_last_users(log: DataFrame, as_of: Column, limit: int = 20) -> DataFrame
 
     The search starts at `as_of`, which has no bearing on the result.
     """
+    end = _end_of_log(log, as_of, lambda rows: _has_rows(rows.select("user_id").distinct(), limit))
+    seen = end.groupBy("user_id").agg(F.max(time_axis(log)).alias("last_seen"))
+    return top_lines(seen, [F.desc("last_seen"), "user_id"], limit)
 
-    def last_seen_in(rows: DataFrame) -> DataFrame:
-        seen = rows.groupBy("user_id").agg(F.max(time_axis(log)).alias("last_seen"))
-        return top_lines(seen, [F.desc("last_seen"), "user_id"], limit)
 
-    return _search_backwards(log, as_of, last_seen_in, limit)
+def is_among(users: DataFrame) -> Column:
+    """Whether a row belongs to one of the few `users` from `list_last_users`; null matches null.
+
+    The ids are fetched at once. Unlike a join, a list of them lets a scan skip pages.
+    """
+    ids = [line.user_id for line in users.select("user_id").collect()]
+    user = F.col("user_id")
+    is_named = user.isin([name for name in ids if name is not None])
+    return (is_named | user.isNull()) if None in ids else is_named
 
 
 def list_scored_legs(
     log: DataFrame,
     snapshots: DataFrame,
-    users: DataFrame,
+    is_shown: Column,
     as_of: Column,
     limit: int = 40,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """The newest legs of `users`, from `list_last_users`, with lifetime metrics and score.
+    """The newest legs of the users that `is_shown` picks, with lifetime metrics and score.
 
     Both inputs are cut down to these few users before anything is sorted or joined.
     """
-    legs = _newest_rows(_of_users(log, users), as_of, limit)
-    baselines = keep_newest(_of_users(snapshots, users))
+    legs = _newest_rows(log.where(is_shown), as_of, limit)
+    baselines = keep_newest(snapshots.where(is_shown))
     return grade(lookup(legs, baselines, USER_KEY), thresholds)
 
 
-def list_newest_windows(windows: DataFrame, users: DataFrame, limit: int = 30) -> DataFrame:
-    """Per horizon, the most recently written windows of `users`, from `list_last_users`."""
+def list_newest_windows(windows: DataFrame, is_shown: Column, limit: int = 30) -> DataFrame:
+    """Per horizon, the most recently written windows of the users that `is_shown` picks."""
     flat = flatten_bounds(windows)
     recency = [name for name in ("processed_at", "window_end") if name in flat.columns]
     ties = [name for name in flat.columns if name not in (*recency, "window_name")]
     order = [*map(F.desc, recency), *ties]
-    return top_lines_per_key(_of_users(flat, users), ["window_name"], order, limit)
+    return top_lines_per_key(flat.where(is_shown), ["window_name"], order, limit)
 
 
-def _search_backwards(
-    log: DataFrame, as_of: Column, newest_of: Callable[[DataFrame], DataFrame], limit: int
-) -> DataFrame:
-    """The at most `limit` lines that `newest_of` gives for the log, reading as little as will do.
+def _end_of_log(log: DataFrame, as_of: Column, is_enough: Callable[[DataFrame], bool]) -> DataFrame:
+    """The shortest of a few slices that `is_enough`, else the whole log.
 
-    Once the end of the log fills all lines, older rows cannot displace any, and the time filter
-    lets the scan skip their files. The lines are fetched once, for all panels that use them.
+    Once the end of the log fills a list of the newest, older rows cannot displace any line, and
+    the time filter lets the scan skip their files.
     """
-    for part in [*(slice_log(log, as_of, depth) for depth in _SEARCH_DEPTHS), log]:
-        lines = newest_of(part).toArrow()
-        if lines.num_rows == limit:
-            break
-    return log.sparkSession.createDataFrame(lines)
+    slices = (slice_log(log, as_of, depth) for depth in _SEARCH_DEPTHS)
+    return next(filter(is_enough, slices), log)
+
+
+def _has_rows(rows: DataFrame, count: int) -> bool:
+    return len(rows.select().take(count)) == count
 
 
 def _newest_rows(log: DataFrame, as_of: Column, limit: int) -> DataFrame:
-    order = _newest_first(log)
-    return _search_backwards(log, as_of, lambda rows: top_lines(rows, order, limit), limit)
+    end = _end_of_log(log, as_of, lambda rows: _has_rows(rows, limit))
+    return top_lines(end, _newest_first(log), limit)
 
 
 def _newest_first(log: DataFrame) -> Sequence[Column | str]:
@@ -179,14 +186,6 @@ def _rank_by_volume(recent: DataFrame, key: str, limit: int) -> DataFrame:
     return top_lines(volumes, [to_cents("volume").desc(), key], limit)
 
 
-def _of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows of a panel's few users. Unlike a join, a list of ids lets the scan skip pages."""
-    ids = [line.user_id for line in users.select("user_id").collect()]
-    user = F.col("user_id")
-    is_named = user.isin([name for name in ids if name is not None])
-    return rows.where((is_named | user.isNull()) if None in ids else is_named)
-
-
 def _log_and_its_end(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
     log = load(spark, data_dir, "activity_log")
     return log, newest_time(log, "ingested_at")
@@ -244,10 +243,10 @@ def scored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 40 legs of the last active users, beside their lifetime metrics and scores."""
     log, end = _log_and_its_end(spark, data_dir)
     snapshots = load(spark, data_dir, "lifetime_snapshots")
-    return list_scored_legs(log, snapshots, list_last_users(log, end), end)
+    return list_scored_legs(log, snapshots, is_among(list_last_users(log, end)), end)
 
 
 def window_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 most recently written windows per horizon for the last active users."""
     users = list_last_users(*_log_and_its_end(spark, data_dir))
-    return list_newest_windows(load(spark, data_dir, "stored_windows"), users)
+    return list_newest_windows(load(spark, data_dir, "stored_windows"), is_among(users))

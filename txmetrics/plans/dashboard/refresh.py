@@ -47,18 +47,22 @@ def refresh_panels(
 ) -> dict[str, DataFrame]:
     """Every panel by name, with all its columns; none at all while the log is empty.
 
-    `now` defaults to the log's newest `ingested_at`. Unreadable files and missing folders count
+    `now` defaults to the time of the log's newest row. Unreadable files and missing folders count
     as empty. Each input's files are listed once, here, so all panels show the same state however
     much the processor writes before they are drawn.
     """
     log = read_folder(spark, inputs.log, ACTIVITY_LOG)
     snapshots = outputs.read_lifetime(spark, inputs.lifetime)
     windows = outputs.read_windows(spark, inputs.windows)
-    if log.isEmpty():
-        return {}
-    as_of = newest_time(log, "ingested_at") if now is None else F.lit(now)
+    if log.where(F.col("ingested_at").isNotNull()).isEmpty():
+        # Either there are no rows yet, or all files are of the layout without this column.
+        log = log.drop("ingested_at")
+        if log.isEmpty():
+            return {}
+    as_of = newest_time(log, panels.time_axis(log)) if now is None else F.lit(now)
     recent = panels.slice_or_newest(log, as_of, lookback)
     users = panels.list_last_users(log, as_of)
+    is_shown = panels.is_among(users)
     return {
         "activity_kpis": panels.sum_up(recent),
         "activity_timeline": panels.chart_over_time(recent),
@@ -66,8 +70,10 @@ def refresh_panels(
         "top_users_by_volume": panels.rank_users(recent),
         "activity_feed": panels.list_newest_legs(recent),
         "last_active_users": users,
-        "scored_feed": panels.list_scored_legs(log, snapshots, users, as_of, thresholds=thresholds),
-        "window_feed": panels.list_newest_windows(windows, users),
+        "scored_feed": panels.list_scored_legs(
+            log, snapshots, is_shown, as_of, thresholds=thresholds
+        ),
+        "window_feed": panels.list_newest_windows(windows, is_shown),
     }
 
 

@@ -89,6 +89,7 @@ def _newest_paths(spark: SparkSession, folder: str, limit: int) -> list[str]:
         list_data_files(spark, folder)
         .where(F.col("size_bytes") >= MIN_FILE_BYTES)
         .orderBy(F.desc("modified_at"), "path")
+        .select("path")
         .take(limit)
     )
     return [escape_glob(file.path) for file in newest]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from txmetrics.operators.ranking import newest_time
 from txmetrics.plans.alerts.scoring import SCORE_COLUMNS
-from txmetrics.plans.dashboard.panels import list_last_users, list_scored_legs
+from txmetrics.plans.dashboard.panels import is_among, list_last_users, list_scored_legs
 from txmetrics.plans.ingest.parsing import message_legs
 from txmetrics.schemas import ACTIVITY_LOG, LEG_COLUMNS
 from txmetrics.sources.folders import read_folder
@@ -36,7 +36,7 @@ def read_scored_feed(spark: SparkSession, output_base: str) -> DataFrame:
     legs = read_folder(spark, f"{output_base}/{LOG_OUTPUT}", ACTIVITY_LOG).select(*LEG_COLUMNS)
     snapshot = read_lifetime(spark, f"{output_base}/{LIFETIME_OUTPUT}")
     end = newest_time(legs, "event_time")
-    feed = list_scored_legs(legs, snapshot, list_last_users(legs, end), end)
+    feed = list_scored_legs(legs, snapshot, is_among(list_last_users(legs, end)), end)
     return feed.select("line_no", *LEG_COLUMNS, *SCORE_COLUMNS)
 
 

@@ -126,9 +126,10 @@ def _start(
     else:
         writer = writer.trigger(processingTime=interval(settings.trigger))
     checkpoint = settings.checkpoint(name)
+    writer = writer.queryName(settings.output(name)).option("checkpointLocation", checkpoint)
     # A query copies the session's settings as it starts.
     with default_settings(spark, _query_settings(spark, checkpoint)):
-        return writer.option("checkpointLocation", checkpoint).start()
+        return writer.start()
 
 
 def _query_settings(spark: SparkSession, checkpoint: str) -> Mapping[str, str]:

@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txmetrics.functions.times import slot_of
+from txmetrics.functions.times import shifted, slot_of
 from txmetrics.plans.ingest.parsing import valid_transfers
 from txmetrics.plans.ledger.funds import with_parties
 from txmetrics.plans.ledger.settlement import sum_movements
@@ -73,31 +73,51 @@ def start_return_matching(
 ) -> StreamingQuery:
     """Append each pair of a transfer and a later one, by at most `within`, of the same amount back.
 
-    The time condition lets Spark forget the messages that the watermark rules out. A slot of time
-    in the join key spreads two accounts that keep repaying each other over many tasks.
+    Payments from the smaller id to the greater are joined with those the other way, and each pair
+    is put in time order afterwards. So a message is held on one side only, until the watermark
+    rules it out. A slot of time in the key spreads two accounts' endless repayments over tasks.
     """
-    payments = (
-        transfers.select(*MESSAGE_KEY, "send_id", "receive_id", "amount", "event_time")
-        .where(F.col("send_id") != F.col("receive_id"))
-        .withWatermark("event_time", interval(settings.watermark_delay))
+    sender, receiver = F.col("send_id"), F.col("receive_id")
+    payments = transfers.select(*MESSAGE_KEY, sender, receiver, "amount", "event_time")
+    payments = payments.withWatermark("event_time", interval(settings.watermark_delay))
+
+    def one_way(name: str, low: Column, high: Column, reach: timedelta) -> DataFrame:
+        first, last = (slot_of(shifted("event_time", by), 8 * within) for by in (-reach, reach))
+        return payments.select(
+            low.alias("low"),
+            high.alias("high"),
+            "amount",
+            # Not a filter, which would keep the other side's times out of this side's watermark.
+            F.explode(F.when(low < high, F.sequence(first, last))).alias("slot"),
+            F.col("event_time").alias(f"{name}_time"),
+            F.struct(*MESSAGE_KEY).alias(name),
+        )
+
+    up_time, down_time = F.col("up_time"), F.col("down_time")
+    span = F.make_interval(secs=F.lit(within.total_seconds()))
+    matches = (
+        one_way("up", sender, receiver, reach=within)
+        .join(one_way("down", receiver, sender, timedelta(0)), ["low", "high", "amount", "slot"])
+        .where((down_time <= up_time + span) & (up_time <= down_time + span))
+        .where(up_time != down_time)
     )
-    slot = slot_of("event_time", within)
-    outward = payments.withColumn("slot", F.explode(F.array(slot, slot + 1)))
-    back = payments.select(
-        F.col("msg_partition").alias("return_partition"),
-        F.col("msg_offset").alias("return_offset"),
-        F.col("receive_id").alias("send_id"),
-        F.col("send_id").alias("receive_id"),
+
+    def if_up_first(then: str, otherwise: str) -> Column:
+        return F.when(up_time < down_time, F.col(then)).otherwise(F.col(otherwise))
+
+    outward, back = if_up_first("up", "down"), if_up_first("down", "up")
+    pairs = matches.select(
+        outward["msg_partition"].alias("msg_partition"),
+        outward["msg_offset"].alias("msg_offset"),
+        back["msg_partition"].alias("return_partition"),
+        back["msg_offset"].alias("return_offset"),
+        if_up_first("low", "high").alias("send_id"),
+        if_up_first("high", "low").alias("receive_id"),
         "amount",
-        F.col("event_time").alias("return_time"),
-        slot.alias("slot"),
-    )
-    sent_at, returned_at = F.col("event_time"), F.col("return_time")
-    deadline = sent_at + F.make_interval(secs=F.lit(within.total_seconds()))
-    pairs = outward.join(back, ["send_id", "receive_id", "amount", "slot"]).where(
-        (returned_at > sent_at) & (returned_at <= deadline)
+        if_up_first("up_time", "down_time").alias("event_time"),
+        if_up_first("down_time", "up_time").alias("return_time"),
     )
-    return start_appending(pairs.select(RETURNED_TRANSFERS.names), settings, RETURNS_OUTPUT)
+    return start_appending(pairs, settings, RETURNS_OUTPUT)
 
 
 def open_balances(accounts: DataFrame, settings: StreamSettings) -> KeyedTable:
