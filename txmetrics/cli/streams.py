@@ -20,12 +20,13 @@ from txmetrics.streaming.quarantine import start_quarantine
 from txmetrics.streaming.sessions import start_sessions
 from txmetrics.streaming.sinks import StreamSettings, drain
 from txmetrics.streaming.transfers import start_balances, start_deduplication, start_return_matching
+from txmetrics.streaming.windows import WINDOW_JOBS
 
 
 def process(args: Namespace) -> None:
     """Stream a topic into window metrics, the lifetime snapshot and the activity log."""
     horizons = [horizon for horizon in HORIZONS if horizon.name in args.horizons]
-    run_processor(_records(args), _settings(args), horizons)
+    run_processor(_records(args), _settings(args), horizons, WINDOW_JOBS[args.window_state])
 
 
 def alerts(args: Namespace) -> None:
@@ -82,7 +83,11 @@ def totals(args: Namespace) -> None:
 def register(commands: options.Commands) -> None:
     """Declare this module's commands and their options."""
     names = [horizon.name for horizon in HORIZONS]
-    _add(commands, process).add_argument("--horizons", nargs="*", choices=names, default=names)
+    parser = _add(commands, process)
+    parser.add_argument("--horizons", nargs="*", choices=names, default=names)
+    parser.add_argument(
+        "--window-state", choices=WINDOW_JOBS, default="panes", help="fixed for a checkpoint's life"
+    )
 
     others = commands.add_group("stream", "Run one of the other streaming jobs on a topic.")
     parser = _add(others, alerts)

@@ -75,23 +75,23 @@ def page_rank(
         even_share += mean_loss
 
 
-def communities(edges: DataFrame, levels: int = 3, sweeps: int = 3) -> DataFrame:
+def communities(edges: DataFrame, sweeps: Sequence[int] = (6, 4)) -> DataFrame:
     """Each `node` with the `label` of its community, from edges with a positive `weight`.
 
-    This is the Louvain method (Blondel et al., 2008) with simultaneous moves: for some `sweeps`,
-    nodes join the neighbouring community that adds the most modularity, and then communities
-    become the nodes of the next level. Modularity discounts the ties that size alone explains,
-    so a hub that everyone pays does not pull them all together. Direction is ignored.
+    This is the Louvain method (Blondel et al., 2008) with simultaneous moves. For each level's
+    number of `sweeps`, nodes join the neighbouring community that adds the most modularity; then
+    communities become the nodes of the next level. Modularity discounts the ties that size alone
+    explains, so a hub that everyone pays does not pull them all together. Direction is ignored.
     """
     reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     ties = edges.select("src", "dst", "weight").union(reverse)
     found: list[DataFrame] = []
-    for _ in range(levels):
+    for level_sweeps in sweeps:
         ties = materialize(ties.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "ties")
         total_weight = ties.agg(F.sum("weight")).first()[0]
         members = ties.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
         members = members.withColumn("label", F.col("node"))
-        for sweep in range(sweeps):
+        for sweep in range(level_sweeps):
             members = materialize(_move_nodes(ties, members, total_weight, sweep), "members")
         found.append(members.select("node", "label"))
         ties = _relabel(ties, found[-1])
@@ -149,7 +149,7 @@ def _least_within_two_steps(edges: DataFrame, level: int) -> DataFrame:
 
 
 def _move_nodes(ties: DataFrame, members: DataFrame, total_weight: float, sweep: int) -> DataFrame:
-    """Let half of the nodes change community; if all did, neighbours would just swap."""
+    """Let two nodes in three change community; if all did, neighbours would just swap."""
     votes = lookup(
         ties.where(F.col("src") != F.col("dst")),
         members.select(F.col("node").alias("dst"), F.col("label").alias("option")),
@@ -163,7 +163,7 @@ def _move_nodes(ties: DataFrame, members: DataFrame, total_weight: float, sweep:
     others = F.col("size") - F.when(is_own, strength).otherwise(0)
     # Single precision, so that the order in which weights were added decides no tie.
     gain = (F.col("weight") - strength * others / total_weight).cast("float")
-    has_turn = F.pmod(F.xxhash64("node", F.lit(sweep // 2)), F.lit(2)) == sweep % 2
+    has_turn = F.pmod(F.xxhash64("node", F.lit(sweep // 2)), F.lit(3)) != sweep % 2
     best = F.max(F.struct(gain.alias("gain"), is_own.alias("is_own"), "option"))
     return (
         lookup(lookup(options, members, ["node"]), sizes, ["option"])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txmetrics.functions.money import sum_where
-from txmetrics.functions.times import MINUTE, SECOND, floor_div, micros, utc_date
+from txmetrics.functions.times import SECOND, floor_div, micros, utc_date
 from txmetrics.horizons import WATERMARK_DELAY
 from txmetrics.operators.joins import lookup
 from txmetrics.operators.running import running_sums
@@ -64,7 +64,7 @@ def measure_lag(transfers: DataFrame, late_after: timedelta = WATERMARK_DELAY) -
     ).agg(F.count("*").alias("messages"))
     sizes = histogram.groupBy(*group).agg(F.sum(messages).alias("size"))
     ranked = running_sums(
-        histogram, group, ["lag"], {"rank": messages}, chunk=floor_div(lag, micros(MINUTE))
+        histogram, group, ["lag"], {"rank": messages}, chunk=floor_div(lag, micros(SECOND))
     )
 
     def percentile(percent: int) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txmetrics.functions.sketches import COUNTERPARTY_ERROR
 from txmetrics.operators.joins import lookup
 from txmetrics.operators.ranking import first_per_key
 from txmetrics.schemas import NUMBER, TEXT, TIME, USER_KEY, WHOLE, layout
@@ -10,9 +11,6 @@ from txmetrics.sources.scratch import scratch_folder
 from txmetrics.sources.tables import load
 from txmetrics.sources.versioned import KeyedTable
 
-# The relative standard error of estimated counterparty counts.
-COUNTERPARTY_ERROR = 0.05
-
 # Lifetime metrics that new legs can be merged into; distinct counts cannot be added up.
 # The last two columns say what the last merge to touch a row did, and which version it made.
 MERGED_LIFETIME = layout(

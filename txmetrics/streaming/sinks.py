@@ -125,13 +125,20 @@ def _start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval(settings.trigger))
-    checkpoint = settings.checkpoint(name)
-    writer = writer.queryName(settings.output(name)).option("checkpointLocation", checkpoint)
+    output, checkpoint = settings.output(name), settings.checkpoint(name)
+    _refuse_foreign_output(StoragePath(spark, output), StoragePath(spark, checkpoint))
+    writer = writer.queryName(output).option("checkpointLocation", checkpoint)
     # A query copies the session's settings as it starts.
     with default_settings(spark, _query_settings(spark, checkpoint)):
         return writer.start()
 
 
+def _refuse_foreign_output(output: StoragePath, checkpoint: StoragePath) -> None:
+    """A new checkpoint numbers its batches from 0, so they would pass for repeats of old ones."""
+    if not checkpoint.exists() and output.last_match("{_spark_metadata,batch_id=*,part-*}"):
+        raise RuntimeError(f"{output} is in use; a new checkpoint needs a new output folder")
+
+
 def _query_settings(spark: SparkSession, checkpoint: str) -> Mapping[str, str]:
     chosen = PARQUET_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
     if spark.conf.get(_STATE_PROVIDER, None) is None:
