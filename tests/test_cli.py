@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import values
+from tests.building import at, leg, payload, records, values, write_tables
+from tests.comparing import assert_same_rows
 from txmetrics import cli
 from txmetrics.plans.alerts.scoring import flag_unusual_transfers
 from txmetrics.plans.ledger.funds import funds_check
@@ -13,6 +14,7 @@ from txmetrics.plans.upkeep.compaction import read_compacted
 from txmetrics.plans.upkeep.files import audit_outputs
 from txmetrics.sources.outputs import LOG_OUTPUT
 from txmetrics.sources.tables import table_path
+from txmetrics.streaming.alerts import RUNNING_ALERTS_OUTPUT
 
 
 @pytest.fixture
@@ -54,6 +56,40 @@ def test_requests_travel_all_the_way_to_the_dashboard(spark, small_data, tmp_pat
     assert "gift" in shown and "3_months" in shown
 
 
+def test_running_alerts_follow_the_log_that_the_processor_writes(spark, small_data, tmp_path, run):
+    folders = {"output_base": tmp_path / "out", "checkpoint_base": tmp_path / "state"}
+    topic = table_path(small_data, "transfer_messages")
+
+    run("process", "--once", "--horizons", topic_folder=topic, **folders)
+    run("stream", "running", "--once", log=tmp_path / "out" / LOG_OUTPUT, **folders)
+
+    alerts = spark.read.parquet(str(tmp_path / "out" / RUNNING_ALERTS_OUTPUT))
+    columns = ("user_id", "direction", "tx_id", "score")
+    expected = flag_unusual_transfers(spark, small_data)
+    assert_same_rows(alerts.select(*columns), expected.select(*columns))
+
+
+def test_backfilled_windows_can_be_repaired(spark, tmp_path, run):
+    data = write_tables(
+        tmp_path,
+        transfer_messages=records([payload()]),
+        activity_log=[leg(), leg(ingested_at=at(days=1))],
+    )
+
+    run("backfill", messages=table_path(data, "transfer_messages"), output_base=tmp_path / "out")
+    run(
+        "repair",
+        log=table_path(data, "activity_log"),
+        table=tmp_path / "table",
+        horizon="3_weeks",
+        start_from=tmp_path / "out",
+        save=tmp_path / "repaired",
+    )
+
+    repaired = spark.read.parquet(str(tmp_path / "repaired"))
+    assert values(repaired, "user_id", "old_tx_count", "tx_count") == [("ann", 1, 2)] * 84
+
+
 def test_flag_takes_its_thresholds(spark, small_data, tmp_path, run):
     messages = table_path(small_data, "transfer_messages")
 

@@ -1,10 +1,14 @@
 """Scores and panels on eight transfers whose results were worked out by hand."""
 
+import os
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import arrow, at, both_legs, frame, leg, log_of, values
+from tests.comparing import executed_plan
 from txmetrics.functions.scores import Thresholds, is_flagged
 from txmetrics.plans.alerts.scoring import grade, score_against_own_mean
 from txmetrics.plans.dashboard.panels import (
@@ -17,6 +21,7 @@ from txmetrics.plans.dashboard.panels import (
     slice_or_newest,
 )
 from txmetrics.plans.dashboard.refresh import DashboardInputs, refresh_panels
+from txmetrics.plans.upkeep.compaction import compact
 from txmetrics.schemas import ACTIVITY_LOG, LIFETIME_SNAPSHOT, NUMBER, layout
 from txmetrics.sources.outputs import LOG_OUTPUT
 from txmetrics.sources.scratch import materialize
@@ -117,6 +122,26 @@ def test_a_refresh_of_files_without_ingestion_times_goes_by_event_time(spark, in
     assert values(panels["activity_kpis"]) == [(6, 4, 720.0, 250.0)]
 
 
+def test_a_refresh_of_a_compacted_log_opens_only_the_dates_it_needs(spark, log, tmp_path):
+    inputs = DashboardInputs.below(str(tmp_path))
+    compact(log.union(log_of(spark, leg(time=at(days=-9)))), inputs.log)
+
+    headline = refresh_panels(spark, inputs, now=at(seconds=22))["activity_kpis"]
+
+    assert values(headline) == [(6, 4, 720.0, 250.0)]
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2025-03-09", executed_plan(headline))
+
+
+def test_a_quick_refresh_opens_only_the_newest_files(spark, inputs):
+    newest = f"{inputs.log}/part-1.parquet"
+    pq.write_table(arrow([leg("eve", time=at(seconds=20))], ACTIVITY_LOG), newest)
+    os.utime(newest, (2**31, 2**31))
+
+    panels = refresh_panels(spark, inputs, newest_files=1)
+
+    assert values(panels["last_active_users"], "user_id") == [("eve",)]
+
+
 def test_the_fallback_never_cuts_a_slice_that_has_rows(log):
     assert slice_or_newest(log, F.lit(at(seconds=22)), fallback_rows=1).count() == 6
     assert slice_or_newest(log, F.lit(at(seconds=25)), fallback_rows=1).count() == 2

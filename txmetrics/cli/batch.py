@@ -9,13 +9,20 @@ from datetime import UTC, date, datetime
 from txmetrics import schemas
 from txmetrics.catalog import find_jobs
 from txmetrics.cli import options
+from txmetrics.horizons import HORIZONS, WATERMARK_DELAY
 from txmetrics.plans.alerts.scoring import flag_messages
 from txmetrics.plans.dashboard.panels import LOOKBACK
 from txmetrics.plans.dashboard.refresh import DashboardInputs, refresh_panels
 from txmetrics.plans.ingest.publishing import Publisher, publish_funded
-from txmetrics.plans.metrics.windows import rebuild_windows
+from txmetrics.plans.metrics.windows import (
+    open_window_table,
+    rebuild_windows,
+    repair_windows,
+    store_window_table,
+)
 from txmetrics.plans.upkeep.compaction import compact
 from txmetrics.plans.upkeep.files import PROCESSOR_OUTPUTS, audit_outputs
+from txmetrics.sources.outputs import read_windows
 from txmetrics.sources.scratch import temporary_scratch
 from txmetrics.streaming.fraud import train_scorer
 from txmetrics.streaming.live_feed import REFRESH_INTERVAL
@@ -42,9 +49,10 @@ def flag(args: Namespace) -> None:
 def dashboard(args: Namespace) -> None:
     """Print every panel of the dashboard, once or again and again."""
     inputs, spark = _dashboard_inputs(args), options.session(args)
+    thresholds = options.thresholds(args)
     while True:
         now = None if args.at_end_of_log else args.now or datetime.now(UTC)
-        refreshed = refresh_panels(spark, inputs, now, args.lookback, options.thresholds(args))
+        refreshed = refresh_panels(spark, inputs, now, args.lookback, thresholds, args.newest_files)
         if not refreshed:
             print("The activity log is still empty.")
         for name, panel in refreshed.items():
@@ -68,6 +76,18 @@ def backfill(args: Namespace) -> None:
         rebuild_windows(records, args.output_base)
 
 
+def repair(args: Namespace) -> None:
+    """Correct a table of one horizon's windows for the log's late legs."""
+    spark = options.session(args)
+    horizon = next(horizon for horizon in HORIZONS if horizon.name == args.horizon)
+    if args.start_from:
+        windows = read_windows(spark, args.start_from)
+        store_window_table(windows.where(windows["window_name"] == horizon.name), args.table)
+    log = options.table(args, args.log, schemas.ACTIVITY_LOG)
+    repaired = repair_windows(open_window_table(spark, args.table), log, horizon, args.watermark)
+    options.deliver(repaired, args)
+
+
 def compact_log(args: Namespace) -> None:
     """Rewrite the activity log, or one date of it, as a table split by ingestion date."""
     compact(options.table(args, args.log, schemas.ACTIVITY_LOG), args.table, args.date)
@@ -122,6 +142,7 @@ def register(commands: options.Commands) -> None:
     clock.add_argument("--at-end-of-log", action="store_true", help="take its newest row as now")
     parser.add_argument("--lookback", type=options.duration, default=LOOKBACK)
     parser.add_argument("--every", type=options.duration, nargs="?", const=REFRESH_INTERVAL)
+    parser.add_argument("--newest-files", type=int, help="most files to open per output folder")
     parser.add_argument("--rows", type=int, default=120, help="most lines to print per panel")
     options.add_thresholds(parser)
 
@@ -134,6 +155,14 @@ def register(commands: options.Commands) -> None:
     parser.add_argument("--messages", required=True, help="Parquet table of topic records")
     parser.add_argument("--output-base", required=True)
 
+    parser = commands.add("repair", repair)
+    parser.add_argument("--log", required=True)
+    parser.add_argument("--table", required=True, help="where the corrected windows are kept")
+    parser.add_argument("--horizon", required=True, choices=[horizon.name for horizon in HORIZONS])
+    parser.add_argument("--start-from", metavar="FOLDER", help="stored windows to fill it with")
+    parser.add_argument("--watermark", type=options.duration, default=WATERMARK_DELAY)
+    options.add_delivery(parser)
+
     parser = commands.add("compact", compact_log)
     parser.add_argument("--log", required=True)
     parser.add_argument("--table", required=True)

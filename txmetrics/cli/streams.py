@@ -1,4 +1,4 @@
-"""Commands that keep running on a topic. Each resumes from its checkpoint when started again."""
+"""Commands that keep running on a stream. Each resumes from its checkpoint when started again."""
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from txmetrics.cli import options
 from txmetrics.horizons import HORIZONS, TRIGGER_INTERVAL, WATERMARK_DELAY
 from txmetrics.plans.ingest.parsing import message_legs, valid_transfers
-from txmetrics.schemas import ACCOUNTS
+from txmetrics.schemas import ACCOUNTS, ACTIVITY_LOG
 from txmetrics.sources.outputs import read_lifetime
 from txmetrics.sources.scratch import temporary_scratch
+from txmetrics.sources.topics import stream_parquet
 from txmetrics.streaming.activity import start_timeline
-from txmetrics.streaming.alerts import start_baseline_alerts
+from txmetrics.streaming.alerts import start_baseline_alerts, start_running_alerts
 from txmetrics.streaming.fraud import start_fraud_scoring
 from txmetrics.streaming.lifetime import start_lifetime_upserts
 from txmetrics.streaming.processor import run_processor
@@ -65,6 +66,12 @@ def returns(args: Namespace) -> None:
     drain(start_return_matching(valid_transfers(_records(args)), _settings(args)))
 
 
+def running(args: Namespace) -> None:
+    """Follow the activity log, and raise alerts against each user's average as it stands."""
+    log = stream_parquet(options.session(args), args.log, ACTIVITY_LOG)
+    drain(start_running_alerts(log, _settings(args), options.thresholds(args)))
+
+
 def sessions(args: Namespace) -> None:
     """Group each sender's transfers into bursts."""
     drain(start_sessions(valid_transfers(_records(args)), _settings(args)))
@@ -89,7 +96,7 @@ def register(commands: options.Commands) -> None:
         "--window-state", choices=WINDOW_JOBS, default="panes", help="fixed for a checkpoint's life"
     )
 
-    others = commands.add_group("stream", "Run one of the other streaming jobs on a topic.")
+    others = commands.add_group("stream", "Run one of the other streaming jobs.")
     parser = _add(others, alerts)
     parser.add_argument("--lifetime", required=True, help="folder of lifetime snapshots")
     options.add_thresholds(parser)
@@ -98,17 +105,26 @@ def register(commands: options.Commands) -> None:
     for command in (dedup, quarantine, returns, sessions, timeline, totals):
         _add(others, command)
 
+    parser = others.add("running", running)
+    parser.add_argument("--log", required=True, help="the processor's activity log")
+    _add_settings(parser)
+    options.add_thresholds(parser)
+
 
 def _add(commands: options.Commands, command: Callable[[Namespace], None]) -> ArgumentParser:
     parser = commands.add(command.__name__, command)
     options.add_topic(parser)
+    parser.add_argument("--max-batch", type=int, help="most Kafka records, or files, in one batch")
+    _add_settings(parser)
+    return parser
+
+
+def _add_settings(parser: ArgumentParser) -> None:
     parser.add_argument("--output-base", required=True)
     parser.add_argument("--checkpoint-base", required=True)
     parser.add_argument("--watermark", type=options.duration, default=WATERMARK_DELAY)
     parser.add_argument("--trigger", type=options.duration, default=TRIGGER_INTERVAL)
     parser.add_argument("--once", action="store_true", help="take what has arrived, then stop")
-    parser.add_argument("--max-batch", type=int, help="most Kafka records, or files, in one batch")
-    return parser
 
 
 def _records(args: Namespace) -> DataFrame:

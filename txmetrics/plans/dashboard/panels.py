@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txmetrics.functions.money import to_cents
 from txmetrics.functions.scores import DEFAULT_THRESHOLDS, Thresholds
-from txmetrics.functions.times import DAY, HOUR, SECOND, shifted, slot_of, slot_start
+from txmetrics.functions.times import DAY, HOUR, SECOND, shifted, slot_of, slot_start, utc_date
 from txmetrics.operators.joins import lookup
 from txmetrics.operators.ranking import newest_time, top_lines, top_lines_per_key
 from txmetrics.plans.alerts.scoring import grade
@@ -49,7 +49,10 @@ def time_axis(log: DataFrame) -> str:
 
 def slice_log(log: DataFrame, as_of: Column, lookback: timedelta = LOOKBACK) -> DataFrame:
     """The rows from `as_of` minus `lookback` on. Later ones stay, as a clock may run behind."""
-    return log.where(F.col(time_axis(log)) >= shifted(as_of, -lookback))
+    cutoff = shifted(as_of, -lookback)
+    if "ingest_date" in log.columns:
+        log = log.where(F.col("ingest_date") >= utc_date(cutoff))
+    return log.where(F.col(time_axis(log)) >= cutoff)
 
 
 def slice_or_newest(

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from txmetrics.functions.scores import DEFAULT_THRESHOLDS, Thresholds
 from txmetrics.functions.times import iso_seconds
+from txmetrics.horizons import HORIZONS
 from txmetrics.operators.ranking import newest_time
 from txmetrics.plans.dashboard import panels
-from txmetrics.schemas import ACTIVITY_LOG, NUMBER, TEXT, WHOLE, layout
+from txmetrics.schemas import NUMBER, TEXT, WHOLE, layout
 from txmetrics.sources import outputs
-from txmetrics.sources.folders import read_folder
 from txmetrics.sources.tables import empty, table_path
 
 PANEL_LINES = layout(panel=TEXT, line_no=WHOLE, label=TEXT, figure=NUMBER)
@@ -44,16 +44,20 @@ def refresh_panels(
     now: datetime | None = None,
     lookback: timedelta = panels.LOOKBACK,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    newest_files: int | None = None,
 ) -> dict[str, DataFrame]:
     """Every panel by name, with all its columns; none at all while the log is empty.
 
     `now` defaults to the time of the log's newest row. Unreadable files and missing folders count
     as empty. Each input's files are listed once, here, so all panels show the same state however
     much the processor writes before they are drawn.
+
+    For a quicker look that may miss rows, `newest_files` limits the files that are opened of the
+    log and of each horizon's folder. Snapshots are always read whole.
     """
-    log = read_folder(spark, inputs.log, ACTIVITY_LOG)
+    log = outputs.read_log(spark, inputs.log, newest_files)
     snapshots = outputs.read_lifetime(spark, inputs.lifetime)
-    windows = outputs.read_windows(spark, inputs.windows)
+    windows = _read_horizons(spark, inputs.windows, newest_files)
     if log.where(F.col("ingested_at").isNotNull()).isEmpty():
         # Either there are no rows yet, or all files are of the layout without this column.
         log = log.drop("ingested_at")
@@ -98,6 +102,13 @@ def condense_panels(spark: SparkSession, refreshed: Mapping[str, DataFrame]) ->
     return reduce(DataFrame.union, tables)
 
 
+def _read_horizons(spark: SparkSession, folder: str, newest_files: int | None) -> DataFrame:
+    if newest_files is None:
+        return outputs.read_windows(spark, folder)
+    horizons = [outputs.read_windows(spark, f"{folder}/{h.name}", newest_files) for h in HORIZONS]
+    return reduce(DataFrame.unionByName, horizons)
+
+
 def _line_per_column(figures: DataFrame) -> Column:
     lines = [
         F.struct(

@@ -4,15 +4,12 @@ from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from txmetrics.functions.times import DAY, utc_date
-from txmetrics.schemas import ACTIVITY_LOG
+from txmetrics.schemas import DATED_LOG
 from txmetrics.sources.scratch import scratch_folder
 from txmetrics.sources.tables import load, save
 
-COMPACTED_LOG = StructType([*ACTIVITY_LOG, StructField("ingest_date", DateType())])
-
 
 def compact(log: DataFrame, folder: str, only_date: date | None = None) -> None:
     """Write the log, or one UTC date of it, in place of those dates in `folder`.
@@ -24,6 +21,8 @@ def compact(log: DataFrame, folder: str, only_date: date | None = None) -> None:
         midnight = datetime.combine(only_date, time.min, UTC)
         ingested = F.col("ingested_at")
         log = log.where((ingested >= midnight) & (ingested < midnight + DAY))
+        if "ingest_date" in log.columns:
+            log = log.where(F.col("ingest_date") == only_date)
     dated = (
         log.withColumn("ingest_date", utc_date("ingested_at"))
         .hint("rebalance", "ingest_date")
@@ -34,14 +33,14 @@ def compact(log: DataFrame, folder: str, only_date: date | None = None) -> None:
 
 def read_compacted(spark: SparkSession, folder: str) -> DataFrame:
     """The compacted log. A filter on `ingest_date` opens only the folders of those dates."""
-    return spark.read.schema(COMPACTED_LOG).parquet(folder)
+    return spark.read.schema(DATED_LOG).parquet(folder)
 
 
 def tally_dates(compacted: DataFrame) -> DataFrame:
     """Control totals per date, to check a compacted log against its source."""
     copies = F.col("count")
     return (
-        compacted.groupBy(COMPACTED_LOG.names)
+        compacted.groupBy(DATED_LOG.names)
         .count()
         .groupBy("ingest_date")
         .agg(

@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -62,6 +63,9 @@ ACTIVITY_LOG = layout(
     ingested_at=TIME,
 )
 
+# The log as it is stored: in one folder per UTC date of ingested_at.
+DATED_LOG = StructType([*ACTIVITY_LOG, StructField("ingest_date", DateType())])
+
 # The columns that describe a leg in alerts and feature tables.
 LEG_COLUMNS = ("user_id", "direction", "counterparty", "amount", "event_time", "tx_id")
 

@@ -24,6 +24,8 @@ from txmetrics.sources.versioned import is_versioned, newest_version
 # No Parquet file with rows is smaller than this.
 MIN_FILE_BYTES = 64
 
+_DATE_FOLDERS = "ingest_date=*"
+
 _LISTING = layout(path=TEXT, size_bytes=WHOLE, modified_at=TIME, content=BYTES, file_uri=TEXT)
 
 
@@ -84,6 +86,11 @@ def list_data_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.toDF(*_LISTING.names)
 
 
+def is_split_by_date(folder: StoragePath) -> bool:
+    """Whether `folder` has a subfolder per `ingest_date`, so that a filter on it skips others."""
+    return bool(folder.last_match(_DATE_FOLDERS)) and not folder.last_match("part-*.parquet")
+
+
 def _newest_paths(spark: SparkSession, folder: str, limit: int) -> list[str]:
     newest = (
         list_data_files(spark, folder)
@@ -122,4 +129,7 @@ def _load_data_files(spark: SparkSession, reader: DataFrameReader, folder: str)
         return reader.load(parts) if parts else None
     if root.last_match("part-*.parquet"):
         return reader.load(f"{literal}/part-*.parquet")
-    return reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet").load(literal)
+    reader = reader.option("pathGlobFilter", "*.parquet")
+    if is_split_by_date(root):
+        return reader.option("basePath", folder).load(f"{literal}/{_DATE_FOLDERS}")
+    return reader.option("recursiveFileLookup", True).load(literal)

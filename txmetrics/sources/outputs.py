@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txmetrics.horizons import Horizon
-from txmetrics.schemas import LIFETIME_SNAPSHOT, STORED_WINDOWS, TIME, WINDOW_METRICS, layout
-from txmetrics.sources.folders import read_folder
+from txmetrics.schemas import (
+    ACTIVITY_LOG,
+    DATED_LOG,
+    LIFETIME_SNAPSHOT,
+    STORED_WINDOWS,
+    TIME,
+    WINDOW_METRICS,
+    layout,
+)
+from txmetrics.sources.folders import is_split_by_date, read_folder
 from txmetrics.sources.paths import StoragePath
 from txmetrics.sources.tables import empty
 from txmetrics.sources.versioned import VersionedTable, is_versioned
@@ -27,6 +35,12 @@ def window_output(horizon: Horizon) -> str:
     return f"{WINDOWS_OUTPUT}/{horizon.name}"
 
 
+def read_log(spark: SparkSession, folder: str, newest_files: int | None = None) -> DataFrame:
+    """The activity log. Read in full from a folder per date, it has `ingest_date` as well."""
+    is_dated = newest_files is None and is_split_by_date(StoragePath(spark, folder))
+    return read_folder(spark, folder, DATED_LOG if is_dated else ACTIVITY_LOG, newest_files)
+
+
 def read_lifetime(spark: SparkSession, folder: str) -> DataFrame:
     """The processor's current snapshot, whole, or the rows of a plain folder of snapshots."""
     root = StoragePath(spark, folder)
@@ -37,10 +51,10 @@ def read_lifetime(spark: SparkSession, folder: str) -> DataFrame:
     return read_folder(spark, folder, LIFETIME_SNAPSHOT)
 
 
-def read_windows(spark: SparkSession, folder: str) -> DataFrame:
+def read_windows(spark: SparkSession, folder: str, newest_files: int | None = None) -> DataFrame:
     """Window metrics with flat bounds, in whichever layout each file holds them."""
     any_layout = StructType([*WINDOW_METRICS, *_NESTED_BOUNDS])
-    return flatten_bounds(read_folder(spark, folder, any_layout))
+    return flatten_bounds(read_folder(spark, folder, any_layout, newest_files))
 
 
 def flatten_bounds(windows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Starting, running and stopping queries, each with its own output folder and checkpoint."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
@@ -61,10 +61,12 @@ def interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-def start_appending(rows: DataFrame, settings: StreamSettings, name: str) -> StreamingQuery:
+def start_appending(
+    rows: DataFrame, settings: StreamSettings, name: str, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
     """Append the rows to the Parquet output `name`. Its commit log makes this exactly-once."""
     writer = rows.writeStream.format("parquet").option("path", settings.output(name))
-    return _start(rows.sparkSession, writer, settings, name)
+    return _start(rows.sparkSession, writer.partitionBy(*partition_by), settings, name)
 
 
 def start_per_batch(
