@@ -18,9 +18,10 @@ from txmetrics.streaming.fraud import start_fraud_scoring
 from txmetrics.streaming.lifetime import start_lifetime_upserts
 from txmetrics.streaming.processor import run_processor
 from txmetrics.streaming.quarantine import start_quarantine
+from txmetrics.streaming.returns import start_return_matching
 from txmetrics.streaming.sessions import start_sessions
 from txmetrics.streaming.sinks import StreamSettings, drain
-from txmetrics.streaming.transfers import start_balances, start_deduplication, start_return_matching
+from txmetrics.streaming.transfers import start_balances, start_deduplication
 from txmetrics.streaming.windows import WINDOW_JOBS
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -61,6 +62,15 @@ def interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
+def with_clock(rows: DataFrame, settings: StreamSettings) -> DataFrame:
+    """Add `clock`, which carries the watermark: `event_time`, but always after the Unix epoch.
+
+    Spark's watermark starts there, so it would drop older events even from a first batch.
+    """
+    clocked = rows.withColumn("clock", F.greatest("event_time", F.timestamp_micros(F.lit(1))))
+    return clocked.withWatermark("clock", interval(settings.watermark_delay))
+
+
 def start_appending(
     rows: DataFrame, settings: StreamSettings, name: str, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:

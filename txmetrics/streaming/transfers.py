@@ -1,46 +1,21 @@
-"""Jobs on whole transfers: dropping redeliveries, matching returns and keeping balances."""
+"""Jobs on whole transfers: dropping redeliveries and keeping balances."""
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txmetrics.functions.times import shifted, slot_of
 from txmetrics.plans.ingest.parsing import valid_transfers
 from txmetrics.plans.ledger.funds import with_parties
 from txmetrics.plans.ledger.settlement import sum_movements
-from txmetrics.schemas import MESSAGE_KEY, NUMBER, TEXT, TIME, WHOLE, layout
+from txmetrics.schemas import MESSAGE_KEY, NUMBER, TEXT, TIME, layout
 from txmetrics.sources.tables import load
-from txmetrics.sources.topics import whole_topic
 from txmetrics.sources.versioned import KeyedTable
 from txmetrics.streaming.replay import replay_settings, replay_topic
-from txmetrics.streaming.sinks import (
-    StreamSettings,
-    drain,
-    interval,
-    read_output,
-    start_appending,
-    start_per_batch,
-    write_batch,
-)
+from txmetrics.streaming.sinks import StreamSettings, read_output, start_per_batch, write_batch
 
 UNIQUE_OUTPUT = "unique_transfers"
 UNIQUE_TRANSFERS = layout(tx_id=TEXT, send_id=TEXT, receive_id=TEXT, amount=NUMBER, event_time=TIME)
 
-RETURNS_OUTPUT = "returned_transfers"
-RETURNED_TRANSFERS = layout(
-    msg_partition=WHOLE,
-    msg_offset=WHOLE,
-    return_partition=WHOLE,
-    return_offset=WHOLE,
-    send_id=TEXT,
-    receive_id=TEXT,
-    amount=NUMBER,
-    event_time=TIME,
-    return_time=TIME,
-)
-
 BALANCES_OUTPUT = "balances"
 BALANCES = layout(account_id=TEXT, debits=NUMBER, credits=NUMBER, closing_balance=NUMBER)
 
@@ -68,58 +43,6 @@ def start_deduplication(transfers: DataFrame, settings: StreamSettings) -> Strea
     return start_per_batch(first_deliveries, settings, UNIQUE_OUTPUT, handle, "update")
 
 
-def start_return_matching(
-    transfers: DataFrame, settings: StreamSettings, within: timedelta = timedelta(hours=3)
-) -> StreamingQuery:
-    """Append each pair of a transfer and a later one, by at most `within`, of the same amount back.
-
-    Payments from the smaller id to the greater are joined with those the other way, and each pair
-    is put in time order afterwards. So a message is held on one side only, until the watermark
-    rules it out. A slot of time in the key spreads two accounts' endless repayments over tasks.
-    """
-    sender, receiver = F.col("send_id"), F.col("receive_id")
-    payments = transfers.select(*MESSAGE_KEY, sender, receiver, "amount", "event_time")
-    payments = payments.withWatermark("event_time", interval(settings.watermark_delay))
-
-    def one_way(name: str, low: Column, high: Column, reach: timedelta) -> DataFrame:
-        first, last = (slot_of(shifted("event_time", by), 8 * within) for by in (-reach, reach))
-        return payments.select(
-            low.alias("low"),
-            high.alias("high"),
-            "amount",
-            # Not a filter, which would keep the other side's times out of this side's watermark.
-            F.explode(F.when(low < high, F.sequence(first, last))).alias("slot"),
-            F.col("event_time").alias(f"{name}_time"),
-            F.struct(*MESSAGE_KEY).alias(name),
-        )
-
-    up_time, down_time = F.col("up_time"), F.col("down_time")
-    span = F.make_interval(secs=F.lit(within.total_seconds()))
-    matches = (
-        one_way("up", sender, receiver, reach=within)
-        .join(one_way("down", receiver, sender, timedelta(0)), ["low", "high", "amount", "slot"])
-        .where((down_time <= up_time + span) & (up_time <= down_time + span))
-        .where(up_time != down_time)
-    )
-
-    def if_up_first(then: str, otherwise: str) -> Column:
-        return F.when(up_time < down_time, F.col(then)).otherwise(F.col(otherwise))
-
-    outward, back = if_up_first("up", "down"), if_up_first("down", "up")
-    pairs = matches.select(
-        outward["msg_partition"].alias("msg_partition"),
-        outward["msg_offset"].alias("msg_offset"),
-        back["msg_partition"].alias("return_partition"),
-        back["msg_offset"].alias("return_offset"),
-        if_up_first("low", "high").alias("send_id"),
-        if_up_first("high", "low").alias("receive_id"),
-        "amount",
-        if_up_first("up_time", "down_time").alias("event_time"),
-        if_up_first("down_time", "up_time").alias("return_time"),
-    )
-    return start_appending(pairs, settings, RETURNS_OUTPUT)
-
-
 def open_balances(accounts: DataFrame, settings: StreamSettings) -> KeyedTable:
     """The stored balances table, started from the opening balances if it is new."""
     folder = settings.output(BALANCES_OUTPUT)
@@ -165,13 +88,6 @@ def stream_dedup_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, settings.output(UNIQUE_OUTPUT), UNIQUE_TRANSFERS)
 
 
-def stream_returned_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived topic's transfers that were sent back within three hours."""
-    settings = replay_settings(spark)
-    drain(start_return_matching(valid_transfers(whole_topic(spark, data_dir)), settings))
-    return read_output(spark, settings.output(RETURNS_OUTPUT), RETURNED_TRANSFERS)
-
-
 def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's balance after the archived topic has been applied batch by batch."""
     settings = replay_settings(spark)
