@@ -89,10 +89,13 @@ def communities(edges: DataFrame, sweeps: Sequence[int] = (6, 4)) -> DataFrame:
     for level_sweeps in sweeps:
         ties = materialize(ties.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "ties")
         total_weight = ties.agg(F.sum("weight")).first()[0]
-        members = ties.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-        members = members.withColumn("label", F.col("node"))
+        by_node = ties.withColumnRenamed("src", "node")
+        strengths = by_node.groupBy("node").agg(F.sum("weight").alias("strength"))
+        neighbours = lookup(by_node.where(F.col("node") != F.col("dst")), strengths, ["node"])
+        neighbours = materialize(neighbours, "neighbours")
+        members = materialize(strengths.withColumn("label", F.col("node")), "members")
         for sweep in range(level_sweeps):
-            members = materialize(_move_nodes(ties, members, total_weight, sweep), "members")
+            members = materialize(_move_nodes(neighbours, members, total_weight, sweep), "members")
         found.append(members.select("node", "label"))
         ties = _relabel(ties, found[-1])
     return _final_labels(found)
@@ -148,30 +151,32 @@ def _least_within_two_steps(edges: DataFrame, level: int) -> DataFrame:
     )
 
 
-def _move_nodes(ties: DataFrame, members: DataFrame, total_weight: float, sweep: int) -> DataFrame:
+def _move_nodes(
+    neighbours: DataFrame, members: DataFrame, total_weight: float, sweep: int
+) -> DataFrame:
     """Let two nodes in three change community; if all did, neighbours would just swap."""
-    votes = lookup(
-        ties.where(F.col("src") != F.col("dst")),
-        members.select(F.col("node").alias("dst"), F.col("label").alias("option")),
-        ["dst"],
-    ).select(F.col("src").alias("node"), "option", "weight")
-    staying = members.select("node", "label", F.lit(0.0))
-    options = votes.union(staying).groupBy("node", "option").agg(F.sum("weight").alias("weight"))
-    sizes = members.groupBy(F.col("label").alias("option")).agg(F.sum("strength").alias("size"))
-
-    strength, is_own = F.col("strength"), F.col("option") == F.col("label")
-    others = F.col("size") - F.when(is_own, strength).otherwise(0)
-    # Single precision, so that the order in which weights were added decides no tie.
-    gain = (F.col("weight") - strength * others / total_weight).cast("float")
+    sizes = members.groupBy("label").agg(F.sum("strength").alias("size"))
+    placed = lookup(members, sizes, ["label"])
     has_turn = F.pmod(F.xxhash64("node", F.lit(sweep // 2)), F.lit(3)) != sweep % 2
-    best = F.max(F.struct(gain.alias("gain"), is_own.alias("is_own"), "option"))
-    return (
-        lookup(lookup(options, members, ["node"]), sizes, ["option"])
-        .where(has_turn | is_own)
-        .groupBy("node", "strength")
-        .agg(best["option"].alias("label"))
+    offers = placed.select(F.col("node").alias("dst"), "label", "size")
+    moving = lookup(neighbours.where(has_turn), offers, ["dst"])
+    options = (
+        moving.unionByName(placed.withColumn("weight", F.lit(0.0)), allowMissingColumns=True)
+        .groupBy("node", "strength", "label")
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.max("size").alias("size"),
+            F.bool_or(F.col("dst").isNull()).alias("is_own"),
+        )
     )
 
+    strength = F.col("strength")
+    others = F.col("size") - F.when(F.col("is_own"), strength).otherwise(0)
+    # Single precision, so that the order in which weights were added decides no tie.
+    gain = (F.col("weight") - strength * others / total_weight).cast("float")
+    best = F.max(F.struct(gain.alias("gain"), "is_own", "label"))
+    return options.groupBy("node", "strength").agg(best["label"].alias("label"))
+
 
 def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges between the labels of their ends."""

@@ -24,6 +24,7 @@ from txmetrics.sources.versioned import is_versioned, newest_version
 # No Parquet file with rows is smaller than this.
 MIN_FILE_BYTES = 64
 
+_PART_FILES = "part-*.parquet"
 _DATE_FOLDERS = "ingest_date=*"
 
 _LISTING = layout(path=TEXT, size_bytes=WHOLE, modified_at=TIME, content=BYTES, file_uri=TEXT)
@@ -88,7 +89,7 @@ def list_data_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def is_split_by_date(folder: StoragePath) -> bool:
     """Whether `folder` has a subfolder per `ingest_date`, so that a filter on it skips others."""
-    return bool(folder.last_match(_DATE_FOLDERS)) and not folder.last_match("part-*.parquet")
+    return bool(folder.last_match(_DATE_FOLDERS)) and not folder.last_match(_PART_FILES)
 
 
 def _newest_paths(spark: SparkSession, folder: str, limit: int) -> list[str]:
@@ -127,8 +128,10 @@ def _load_data_files(spark: SparkSession, reader: DataFrameReader, folder: str)
     if is_versioned(root):
         parts = [f"{literal}/{part}" for part in newest_version(root).parts]
         return reader.load(parts) if parts else None
-    if root.last_match("part-*.parquet"):
-        return reader.load(f"{literal}/part-*.parquet")
+    if root.last_match(_PART_FILES):
+        # Spark looks up each match of a pattern again, so use one only to leave out subfolders.
+        path = f"{literal}/{_PART_FILES}" if root.last_match("[^_.]*/*") else literal
+        return reader.option("pathGlobFilter", _PART_FILES).load(path)
     reader = reader.option("pathGlobFilter", "*.parquet")
     if is_split_by_date(root):
         return reader.option("basePath", folder).load(f"{literal}/{_DATE_FOLDERS}")
