@@ -135,7 +135,7 @@ def test_a_huge_amount_leaves_no_trace_in_later_sums(spark, quiet_rows):
     assert {round(total, 9) for (total,) in values(windows, "total_amount")} == {0.01, 0.02, 0.03}
 
 
-@pytest.mark.parametrize("changes_per_slot", [1, 4, 100])
+@pytest.mark.parametrize("changes_per_slot", [2, 4, 100])
 def test_lookup_as_of_takes_the_latest_then_greatest_value(spark, changes_per_slot):
     events, changes = random_events(), random_events(40, seed=4)
     history = frame(spark, [*changes, ("hot", None, 999.0, 0)], EVENTS)
@@ -158,6 +158,31 @@ def test_lookup_as_of_takes_the_latest_then_greatest_value(spark, changes_per_sl
     assert values(result, "n", "since", "v") == expected
 
 
+def test_lookup_as_of_follows_a_sparse_series_through_the_slots_of_a_dense_one(spark):
+    events = random_events(100)
+    changes = [(*change[:3], min(change[3] % 12, 1)) for change in random_events(60, seed=6)]
+    changes += [("hot", EPOCH + 9999 * DAY, 1.0, 1), ("hot", EPOCH - 9999 * DAY, 2.0, 2)]
+
+    result = lookup_as_of(
+        frame(spark, events, EVENTS),
+        frame(spark, changes, EVENTS).toDF("key", "since", "v", "kind"),
+        ["key"],
+        row_time="time",
+        valid_from="since",
+        value="v",
+        series=["kind"],
+        changes_per_slot=3,
+    )
+
+    expected = [
+        (n, kind, *max(begun))
+        for key, now, _, n in events
+        for kind in range(3)
+        if (begun := [(t, v) for k, t, v, s in changes if (k, s) == (key, kind) and t <= now])
+    ]
+    assert values(result.dropna(subset="kind"), "n", "kind", "since", "v") == expected
+
+
 def with_spark_windows(legs, horizon):
     window = F.window("event_time", interval(horizon.length), interval(horizon.slide))
     metrics = legs.groupBy(*USER_KEY, window).agg(

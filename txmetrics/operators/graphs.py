@@ -91,9 +91,10 @@ def communities(edges: DataFrame, sweeps: Sequence[int] = (6, 4)) -> DataFrame:
         total_weight = ties.agg(F.sum("weight")).first()[0]
         by_node = ties.withColumnRenamed("src", "node")
         strengths = by_node.groupBy("node").agg(F.sum("weight").alias("strength"))
-        neighbours = lookup(by_node.where(F.col("node") != F.col("dst")), strengths, ["node"])
-        neighbours = materialize(neighbours, "neighbours")
         members = materialize(strengths.withColumn("label", F.col("node")), "members")
+        # Strengths are grouped on later, so all copies must come from the one stored sum.
+        others = by_node.where(F.col("node") != F.col("dst"))
+        neighbours = materialize(lookup(others, members.drop("label"), ["node"]), "neighbours")
         for sweep in range(level_sweeps):
             members = materialize(_move_nodes(neighbours, members, total_weight, sweep), "members")
         found.append(members.select("node", "label"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txmetrics.functions.times import floor_div
 from txmetrics.sources.scratch import materialize
 
 
@@ -38,7 +39,7 @@ def lookup_as_of(
     valid_from: str,
     value: str,
     series: Sequence[str] = (),
-    changes_per_slot: int = 16,
+    changes_per_slot: int = 128,
 ) -> DataFrame:
     """Add the `value` that was current for the row's key at `row_time`, and its `valid_from`.
 
@@ -47,41 +48,56 @@ def lookup_as_of(
     apart, a row is repeated for each that has begun.
 
     The rows are read once and never gathered by key: each is joined to the span of time in which
-    a value held. A long history is first cut into equal slots of time, with `changes_per_slot` on
-    average, so that a row meets only the spans of its own slot.
+    a value held. A long history is cut into slots of `changes_per_slot`, so that a row meets no
+    more spans than that per series. Its slot is found by the same lookup, among the slots' starts.
     """
-    changes = (
-        history.where(F.col(valid_from).isNotNull())
-        .groupBy(*keys, *series, valid_from)
-        .agg(F.max(value).alias(value))
-    )
-    grids = (
-        changes.groupBy(*keys)
-        .agg(
-            F.unix_micros(F.min(valid_from)).alias("_first"),
-            F.unix_micros(F.max(valid_from)).alias("_last"),
-            F.ceil(F.count("*") / changes_per_slot).alias("_slots"),
-        )
-        .where(F.col("_slots") > 1)
-    )
-    # Stored, so that the planner knows how few they are before it shuffles the rows.
-    grids = materialize(grids, "grids")
-
-    def slot(time: str) -> Column:
-        bucket = F.width_bucket(F.unix_micros(time), "_first", "_last", "_slots")
-        return F.coalesce(bucket, F.lit(0))
+    # Stored, so that the planner knows their size before it shuffles the rows.
+    spans = materialize(_spans(history, keys, series, valid_from, value, changes_per_slot), "spans")
+    start, slot = f"_{valid_from}_start", f"_{value}_slot"
+    starts = spans.where("_opens_slot").select(*keys, valid_from, "_slot").toDF(*keys, start, slot)
+    if starts.isEmpty():
+        slotted = rows.withColumn("_slot", F.lit(0))
+    else:
+        slotted = lookup_as_of(
+            rows,
+            starts,
+            keys,
+            row_time=row_time,
+            valid_from=start,
+            value=slot,
+            changes_per_slot=changes_per_slot,
+        ).select(*rows.columns, F.coalesce(slot, F.lit(0)).alias("_slot"))
 
     time, until = F.col(row_time), F.col("_until")
-    in_time = Window.partitionBy(*keys, *series).orderBy(valid_from)
-    beyond_grid = F.coalesce(F.col("_slots") + 1, F.lit(0))
-    last_slot = F.when(until.isNull(), beyond_grid).otherwise(slot("_until"))
-    spans = (
-        lookup(changes.withColumn("_until", F.lead(valid_from).over(in_time)), grids, keys)
-        .withColumn("_slot", F.explode(F.sequence(slot(valid_from), last_slot)))
-        .select(*changes.columns, "_until", "_slot")
-    )
-    slotted = lookup(rows, grids, keys).select(*rows.columns, slot(row_time).alias("_slot"))
     within_span = (time >= F.col(valid_from)) & (until.isNull() | (time < until))
-    return lookup(slotted, materialize(spans, "spans"), [*keys, "_slot"], "left", within_span).drop(
-        "_slot", "_until"
+    return lookup(slotted, spans, [*keys, "_slot"], "left", within_span).select(
+        *rows.columns, *series, valid_from, value
+    )
+
+
+def _spans(
+    history: DataFrame,
+    keys: Sequence[str],
+    series: Sequence[str],
+    valid_from: str,
+    value: str,
+    changes_per_slot: int,
+) -> DataFrame:
+    """Each value with the time `_until` which it held, once for every `_slot` that it held in."""
+    if changes_per_slot < 2:
+        raise ValueError("a slot must hold at least two changes")
+    of_key = Window.partitionBy(*keys)
+    in_series = Window.partitionBy(*keys, *series).orderBy(valid_from)
+    rank = F.col("_rank")
+    last_rank = F.coalesce(F.lead(rank).over(in_series) - 1, F.max(rank).over(of_key))
+    slots = [floor_div(F.col(name), changes_per_slot) for name in ("_rank", "_last_rank")]
+    return (
+        history.where(F.col(valid_from).isNotNull())
+        .groupBy(*keys, *series, valid_from)
+        .agg(F.max(value).alias(value))
+        .withColumn("_rank", F.dense_rank().over(of_key.orderBy(valid_from)) - 1)
+        .withColumns({"_until": F.lead(valid_from).over(in_series), "_last_rank": last_rank})
+        .withColumn("_slot", F.explode(F.sequence(*slots)))
+        .withColumn("_opens_slot", (rank > 0) & (rank == F.col("_slot") * changes_per_slot))
+        .drop("_rank", "_last_rank")
     )

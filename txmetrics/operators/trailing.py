@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txmetrics.functions.times import floor_div, micros
+from txmetrics.functions.times import DAY, HOUR, MINUTE, floor_div, micros
 from txmetrics.operators.joins import lookup
 from txmetrics.operators.skew import isolate_busy_keys
 
@@ -42,15 +42,19 @@ def with_trailing_sums(
     time: str,
     sums: Mapping[str, Trailing],
     quiet_rows: int | None = None,
-    max_chunk: timedelta = timedelta(hours=3),
+    max_chunk: timedelta | None = None,
 ) -> DataFrame:
     """Add a column for each of `sums`, over the rows of the same key; 0 if there is nothing to add.
 
     A key with more than `quiet_rows` rows is spread over tasks in chunks of up to `max_chunk`.
+    By default both follow from the longest span.
     """
+    longest = max(trailing.span or timedelta(0) for trailing in sums.values())
     if quiet_rows is None:
-        is_bounded = any(trailing.span for trailing in sums.values())
-        quiet_rows = _QUIET_ROWS_BOUNDED if is_bounded else _QUIET_ROWS_UNBOUNDED
+        quiet_rows = _QUIET_ROWS_BOUNDED if longest else _QUIET_ROWS_UNBOUNDED
+    if max_chunk is None:
+        # Short chunks spread a key best, but a span should not cover more than some hundreds.
+        max_chunk = 10 * MINUTE if longest <= 5 * DAY else 3 * HOUR
     summed = isolate_busy_keys(
         rows.withColumn("_at", F.unix_micros(time)),
         keys,
