@@ -7,9 +7,6 @@ import pytest
 from tests.building import write_awkward_tables, write_tables
 from txmetrics.session import build_session
 
-# Tests run many small plans once each, which the JVM's optimising compiler only slows down.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +15,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
