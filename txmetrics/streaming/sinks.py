@@ -147,7 +147,7 @@ def _start(
 
 def _refuse_foreign_output(output: StoragePath, checkpoint: StoragePath) -> None:
     """A new checkpoint numbers its batches from 0, so they would pass for repeats of old ones."""
-    if not checkpoint.exists() and output.last_match("{_spark_metadata,batch_id=*,part-*}"):
+    if not checkpoint.exists() and output.last_match("{_spark_metadata/*,batch_id=*,part-*}"):
         raise RuntimeError(f"{output} is in use; a new checkpoint needs a new output folder")
 
 
