@@ -1,12 +1,14 @@
 """Scratch space on storage that all executors share, so that losing one loses no work."""
 
 import atexit
+import re
 import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ from txmetrics.sources.paths import StoragePath
 from txmetrics.sources.tables import stored
 
 _enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -43,7 +46,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage of loops. It also gives the planner the table's true size to choose
     joins by, where a checkpoint would hand on estimates that grow with every iteration.
     """
-    return stored(rows, scratch_folder(rows.sparkSession, purpose))
+    folder = scratch_folder(rows.sparkSession, purpose)
+    table = stored(rows, folder)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of those `tables` that `materialize` returned. Others are left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            StoragePath(table.sparkSession, folder).remove()
+
+
+def supersede(table: DataFrame, rows: DataFrame, purpose: str) -> DataFrame:
+    """Materialize `rows` and then release `table`, so that a loop keeps only its latest step."""
+    successor = materialize(rows, purpose)
+    release(table)
+    return successor
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -51,7 +71,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     temporary = tempfile.mkdtemp(prefix="txmetrics-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
