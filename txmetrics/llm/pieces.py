@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from txmetrics.llm.runtime import STEP_SETTINGS, let, ship_library, store_step, whole_text
+from txmetrics.llm.expressions import let, whole_text
+from txmetrics.llm.runtime import STEP_SETTINGS, ship_library, store_step
 from txmetrics.llm.words import cut_words, expand, list_array, slices
 from txmetrics.operators.joins import lookup
 from txmetrics.session import default_settings, shuffle_partitions

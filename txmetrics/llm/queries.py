@@ -11,12 +11,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txmetrics.llm.chat import format_conversations, summarize_formatted
+from txmetrics.llm.decontamination import find_contamination
+from txmetrics.llm.expressions import whole_text
 from txmetrics.llm.inputs import read_table, tokenizer_path
 from txmetrics.llm.pieces import PieceModel, decode_pieces, encode_pieces
-from txmetrics.llm.runtime import whole_text
+from txmetrics.llm.quality import judge_quality, learn_references
+from txmetrics.llm.runtime import store_step
+from txmetrics.llm.secret_labels import bootstrap_findings
+from txmetrics.llm.secret_scan import LEARNED_KIND, RULES, find_secrets, train_secret_model
+from txmetrics.llm.simhash import group_near_duplicates
 from txmetrics.llm.substrings import remove_repeated_passages
 from txmetrics.llm.token_counts import tokens_in_text, with_prefix_counts
 from txmetrics.llm.token_files import read_index, read_tokens, write_tokens
+from txmetrics.llm.toxicity import score_toxicity, train_toxicity
 from txmetrics.sources.scratch import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -64,6 +72,70 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures and verdict, against references from the same corpus."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return judge_quality(docs, learn_references(docs)).drop("text", "lang")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Each document's toxicity `score`. The labels of one fold are `held_out` from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % folds == 0
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    model = train_toxicity(store_step(docs.join(labels, "doc_id"), "labelled-texts"))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 13-word windows of the benchmark, and of which items."""
+    docs = read_table(spark, data_dir, "documents")
+    return find_contamination(docs, read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def format_and_read_back(turns: DataFrame) -> DataFrame:
+    """Format and store conversations, and summarize each from what was stored."""
+    return summarize_formatted(store_step(format_conversations(turns), "conversations"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of each document as `kind:start:end`, with counts and a digest of the patterns'."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return find_secrets(docs, train_secret_model(bootstrap_findings(docs))).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES],
+        F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.size(of_kinds(LEARNED_KIND)).cast("long").alias("n_learned"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash `fingerprint` in hex, and the smallest id among its near copies."""
+    groups = group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 2048
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txmetrics.llm.expressions import whole_text
 from txmetrics.llm.words import SLICE_BYTES, slices
 from txmetrics.session import default_settings
 from txmetrics.sources.paths import StoragePath
@@ -26,11 +27,6 @@ _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def whole_text(column: str = "text") -> Column:
-    """The column as valid UTF-8, with null as the empty text."""
-    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
-
-
 def ship_library(spark: SparkSession) -> None:
     """Let the session's Python workers import this package, whether or not they have it."""
     if spark.sparkContext in _supplied:
@@ -88,8 +84,3 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` applied to `value`, which is evaluated once however often `body` refers to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txmetrics.llm.runtime import map_texts, ship_library, store_step, unused_name, whole_text
+from txmetrics.llm.expressions import whole_text
+from txmetrics.llm.runtime import map_texts, ship_library, store_step, unused_name
 from txmetrics.llm.words import (
     SLICE_BYTES,
     WHITESPACE,

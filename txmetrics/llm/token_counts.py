@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from txmetrics.llm.runtime import map_texts, whole_text
+from txmetrics.llm.expressions import whole_text
+from txmetrics.llm.runtime import map_texts
 from txmetrics.llm.word_cache import WordCache
 from txmetrics.llm.words import WHITESPACE, cut_words, expand, list_array
 
