@@ -23,12 +23,19 @@ STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let the session's Python workers import this package, whether or not they have it."""
+    """Let the session's Python workers import this package, whether or not they have it.
+
+    Unless the session says otherwise, they also get small batches from now on, since a worker
+    holds several times its batch.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 7 // 8)
     if spark.sparkContext in _supplied:
         return
     content = io.BytesIO()

@@ -11,7 +11,6 @@ what precedes it, and the prefix has one token more than that shorter prefix.
 
 import json
 import unicodedata
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import accumulate, islice, pairwise
@@ -124,23 +123,25 @@ class _Counter:
         self._fits = lru_cache(1 << 18)(self._stay_apart)
         self._describe = lru_cache(None)(self._kind_and_symbols)
 
-        self.steps = WordCache(lambda words: [self._steps(word.decode()) for word in words])
+        self.steps = WordCache(
+            lambda words: pa.array(map(self._steps, words.to_pylist()), pa.list_(pa.int32()))
+        )
         self.may_cut = np.zeros((256, 256), bool)
         self.may_cut[list(WHITESPACE), :] = self.may_cut[:, list(WHITESPACE)] = True
         self.may_cut[ord("a") : ord("z") + 1, list(b'.,;:!?")')] = True
         for pair in (pair for special in specials for pair in pairwise(special.encode())):
             self.may_cut[pair] = False
 
-    def _steps(self, text: str) -> bytes:
+    def _steps(self, word: bytes) -> list[int]:
         """The change of the count at each code point. A special string counts once it is whole."""
         counts = [0]
-        parts = self._specials.split(text)
+        parts = self._specials.split(word.decode())
         for plain, special in zip(parts[::2], [*parts[1::2], ""], strict=True):
             plain_end = len(counts) - 1 + len(plain)
             counts += [state[0] for state in self._states(plain + special[:-1], counts[-1])]
             if special:
                 counts.append(counts[plain_end] + 1)
-        return array("i", [after - before for before, after in pairwise(counts)]).tobytes()
+        return [after - before for before, after in pairwise(counts)]
 
     def _states(self, text: str, count: int) -> Iterator[_State]:
         """The state after each code point.

@@ -8,10 +8,11 @@ A token folder holds two tables, both in ascending `doc_id` order:
 """
 
 import json
+import os
 import string
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 from typing import Literal
 
@@ -23,7 +24,7 @@ from tokenizers import Tokenizer
 
 from txmetrics.llm.runtime import STEP_SETTINGS, map_texts
 from txmetrics.llm.word_cache import WordCache
-from txmetrics.llm.words import WHITESPACE, cut_words, expand
+from txmetrics.llm.words import WHITESPACE, content, cut_words, expand, list_array
 from txmetrics.operators.running import running_sums
 from txmetrics.session import default_settings
 
@@ -137,10 +138,19 @@ def read_token_range(spark: SparkSession, folder: str, start: int, end: int) ->
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> tuple[np.ndarray, WordCache]:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    return _safe_cuts(json.loads(definition)), WordCache(partial(_encode_words, tokenizer))
+    may_cut = _safe_cuts(json.loads(definition))
+    if not may_cut.any():
+        return may_cut, WordCache(lambda texts: _encode(tokenizer, texts.to_pylist()))
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, added in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(added.content.encode())
+    token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+    return may_cut, WordCache(partial(_encode_in_runs, tokenizer, may_cut, token_bytes))
 
 
 def _safe_cuts(definition: dict) -> np.ndarray:
@@ -168,8 +178,20 @@ def _safe_cuts(definition: dict) -> np.ndarray:
     return may_cut
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    texts = [word.decode() for word in words]
-    ids = [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    packed = np.fromiter(chain.from_iterable(ids), np.int32).tobytes()
-    return [packed[a:b] for a, b in pairwise((4 * np.cumsum([0, *map(len, ids)])).tolist())]
+def _encode(tokenizer: Tokenizer, texts: list[bytes]) -> pa.ListArray:
+    found = tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in found], pa.list_(pa.int32()))
+
+
+def _encode_in_runs(
+    tokenizer: Tokenizer, may_cut: np.ndarray, token_bytes: np.ndarray, words: pa.LargeBinaryArray
+) -> pa.ListArray:
+    """The ids of each word. A call costs more than a word, so words that may be cut share one."""
+    data, offsets = content(words)
+    inner = offsets[1:-1]
+    breaks = [0, *inner[~may_cut[data[inner - 1], data[inner]]].tolist(), len(data)]
+    ids = _encode(tokenizer, [data[start:end].tobytes() for start, end in pairwise(breaks)]).values
+    reached = np.cumulative_sum(token_bytes[ids], include_initial=True)
+    if reached[-1] != len(data):
+        return _encode(tokenizer, words.to_pylist())
+    return list_array(np.searchsorted(reached, offsets), ids)

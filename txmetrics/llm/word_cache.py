@@ -1,40 +1,36 @@
 """Remembering a list of integers per word, so that a worker computes most words only once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 
-from txmetrics.llm.words import list_array
+from txmetrics.llm.words import places_among
 
-# What Python spends on one entry of a dictionary from bytes to bytes, apart from their content.
-_ENTRY_BYTES = 140
+_COMPUTED_AT_ONCE = 8192
 
 
 class WordCache:
-    """Results of `compute`, which gives the bytes of 32-bit integers for each of some words.
+    """Results of `compute`, which gives a list of 32-bit integers for each of some words.
 
-    When the entries outgrow `max_bytes` it starts afresh, which changes no result.
+    Entries are kept as arrays, at a fifth of the size of Python objects. When they outgrow
+    `max_bytes` the later half goes, since frequent words are met early. That changes no result.
     """
 
     def __init__(
-        self, compute: Callable[[list[bytes]], Sequence[bytes]], max_bytes: int = 96 << 20
+        self, compute: Callable[[pa.LargeBinaryArray], pa.ListArray], max_bytes: int = 40 << 20
     ) -> None:
         self._compute = compute
         self._max_bytes = max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._words = pa.array([], pa.large_binary())
+        self._lists = pa.array([], pa.list_(pa.int32()))
 
     def lists(self, vocabulary: pa.LargeBinaryArray) -> pa.ListArray:
         """The integers of each of some distinct words."""
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._known]
-        computed = self._compute(new)
-        self._known.update(zip(new, computed, strict=True))
-        self._bytes += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, computed))
-
-        found = list(map(self._known.__getitem__, words))
-        bounds = np.cumsum([0, *map(len, found)]) // 4
-        return list_array(bounds, np.frombuffer(b"".join(found), np.int32))
+        if self._words.nbytes + self._lists.nbytes > self._max_bytes:
+            half = len(self._words) // 2
+            self._words, self._lists = self._words[:half], self._lists[:half]
+        entries, new = places_among(self._words, vocabulary)
+        parts = [new.slice(at, _COMPUTED_AT_ONCE) for at in range(0, len(new), _COMPUTED_AT_ONCE)]
+        self._lists = pa.concat_arrays([self._lists, *map(self._compute, parts)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._lists.take(entries)

@@ -51,7 +51,7 @@ def byte_table(separators: bytes, lower_case: bool = False) -> bytes:
 
 def find_words(texts: pa.LargeBinaryArray, table: bytes) -> Words:
     """The runs of bytes that are not spaces once translated by `table`."""
-    raw, offsets = _content(texts)
+    raw, offsets = content(texts)
     data = np.frombuffer(raw.tobytes().translate(table), np.uint8)
     inside = data != ord(" ")
     changes = np.ones(len(data) + 1, bool)
@@ -64,7 +64,7 @@ def find_words(texts: pa.LargeBinaryArray, table: bytes) -> Words:
 
 def cut_words(texts: pa.LargeBinaryArray, may_cut: np.ndarray) -> Words:
     """Cut texts between all bytes `a` and `b` with `may_cut[a, b]`, keeping every byte."""
-    data, offsets = _content(texts)
+    data, offsets = content(texts)
     cuts = np.ones(len(data) + 1, bool)
     cuts[1:-1] = may_cut.ravel()[(data[:-1].astype(np.uint16) << 8) | data[1:]]
     cuts[offsets] = True
@@ -72,6 +72,16 @@ def cut_words(texts: pa.LargeBinaryArray, may_cut: np.ndarray) -> Words:
     return _coded(_between(data, edges), edges[:-1], offsets)
 
 
+def places_among(known: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Where each distinct word lies once the new ones follow the `known`, and those new ones."""
+    asked = pc.index_in(known, vocabulary)
+    places = np.full(len(vocabulary), -1, np.int32)
+    places[asked.drop_null()] = np.flatnonzero(asked.is_valid())
+    new = vocabulary.filter(places < 0)
+    places[places < 0] = len(known) + np.arange(len(new))
+    return places, new
+
+
 def list_array(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The lists `values[bounds[i]:bounds[i + 1]]`."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
@@ -99,7 +109,7 @@ def merged_spans(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa
     return list_array(np.searchsorted(text[opens], np.arange(len(bounds))), spans)
 
 
-def _content(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+def content(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each begins."""
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
