@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import at, frame, leg, log_of, values
 from tests.comparing import run_sql
-from txmetrics.operators.graphs import connected_components, directed_triangles
+from txmetrics.operators.graphs import communities, connected_components, directed_triangles
 from txmetrics.plans.network.structure import account_flow_rank, find_communities
 from txmetrics.plans.network.trails import trace_onward
 from txmetrics.schemas import FRAUD_LABELS, NUMBER, TEXT, layout
@@ -87,6 +87,18 @@ def test_communities_are_found_although_everyone_pays_one_hub(spark):
     assert values(people, "outside_amount", "account_id")[-1][1] == "a7"
 
 
+def test_levels_go_on_until_no_two_communities_gain_by_merging(spark):
+    # In each group, pairs are tied closest, then fours, then all eight; groups barely touch.
+    weights = {1: 16.0, 2: 4.0, 4: 1.0}
+    ties = [(n, n ^ bit, weight) for n in range(512) for bit, weight in weights.items() if n & bit]
+    ties += [(n, (n + 8) % 512, 0.01) for n in range(0, 512, 8)]
+
+    found = communities(spark.createDataFrame(ties, "src long, dst long, weight double"))
+
+    planted = [set(range(first, first + 8)) for first in range(0, 512, 8)]
+    assert sorted(groups(values(found, "node", "label")), key=min) == planted
+
+
 def test_a_trail_needs_a_strictly_later_move_within_three_hours(spark):
     moves = [
         leg("victim", counterparty="m0", tx_id="stolen"),

@@ -5,12 +5,13 @@ just a hot key. Loops store their progress in shared scratch tables.
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txmetrics.operators.joins import lookup
-from txmetrics.sources.scratch import materialize
+from txmetrics.sources.scratch import materialize, release, supersede
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         undirected = merged.select(
             F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
         )
-        remaining = materialize(undirected.distinct(), "edges")
+        remaining = supersede(remaining, undirected.distinct(), "edges")
     return _final_labels(levels)
 
 
@@ -54,6 +55,7 @@ def page_rank(
 
     ranks, even_share = nodes.withColumn("rank", F.lit(1.0)), 1 - damping
     while True:
+        checked = ranks
         for _ in range(steps_per_check):
             ranks = (
                 lookup(links, ranks.select("node", "rank"), ["node"])
@@ -64,7 +66,7 @@ def page_rank(
                 )
                 .withColumnRenamed("dst", "node")
             )
-        ranks = materialize(ranks, "ranks")
+        ranks = supersede(checked, ranks, "ranks")
         total, change, mean_loss = ranks.agg(
             F.sum(rank),
             F.max(F.abs(rank / F.col("previous") - 1)),
@@ -75,31 +77,28 @@ def page_rank(
         even_share += mean_loss
 
 
-def communities(edges: DataFrame, sweeps: Sequence[int] = (6, 4)) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 2e-3) -> DataFrame:
     """Each `node` with the `label` of its community, from edges with a positive `weight`.
 
-    This is the Louvain method (Blondel et al., 2008) with simultaneous moves. For each level's
-    number of `sweeps`, nodes join the neighbouring community that adds the most modularity; then
-    communities become the nodes of the next level. Modularity discounts the ties that size alone
-    explains, so a hub that everyone pays does not pull them all together. Direction is ignored.
+    This is the Louvain method (Blondel et al., 2008) with simultaneous moves. Nodes join the
+    neighbouring community that adds the most modularity, until all have had a turn without raising
+    it by `min_gain`. Then communities become the nodes of the next level, until none merge.
+    Modularity discounts the ties that size alone explains, so a hub that everyone pays does not
+    pull them all together. Direction is ignored.
     """
     reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    ties = edges.select("src", "dst", "weight").union(reverse)
+    ties = merged = edges.select("src", "dst", "weight").union(reverse)
     found: list[DataFrame] = []
-    for level_sweeps in sweeps:
-        ties = materialize(ties.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "ties")
-        total_weight = ties.agg(F.sum("weight")).first()[0]
-        by_node = ties.withColumnRenamed("src", "node")
-        strengths = by_node.groupBy("node").agg(F.sum("weight").alias("strength"))
-        members = materialize(strengths.withColumn("label", F.col("node")), "members")
-        # Strengths are grouped on later, so all copies must come from the one stored sum.
-        others = by_node.where(F.col("node") != F.col("dst"))
-        neighbours = materialize(lookup(others, members.drop("label"), ["node"]), "neighbours")
-        for sweep in range(level_sweeps):
-            members = materialize(_move_nodes(neighbours, members, total_weight, sweep), "members")
-        found.append(members.select("node", "label"))
-        ties = _relabel(ties, found[-1])
-    return _final_labels(found)
+    while True:
+        summed = merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        ties = supersede(ties, summed, "ties")
+        members, has_merged = _best_split(ties, min_gain)
+        if has_merged or not found:
+            found.append(members.select("node", "label"))
+        if not has_merged:
+            release(ties)
+            return _final_labels(found)
+        merged = _relabel(ties, found[-1])
 
 
 def directed_triangles(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -152,17 +151,55 @@ def _least_within_two_steps(edges: DataFrame, level: int) -> DataFrame:
     )
 
 
+def _best_split(ties: DataFrame, min_gain: float) -> tuple[DataFrame, bool]:
+    """The split of highest modularity that sweeps reach, and whether it joins any nodes.
+
+    Simultaneous moves can overshoot, so the last split need not be the best.
+    """
+    by_node = ties.withColumnRenamed("src", "node")
+    strengths = by_node.groupBy("node").agg(F.sum("weight").alias("strength"))
+    alone = strengths.withColumns({"label": F.col("node"), "next_label": F.col("node")})
+    best = members = materialize(alone, "members")
+    total_weight = members.agg(F.sum("strength")).first()[0]
+    if total_weight is None:
+        return members, False
+    # Strengths are grouped on later, so all copies must come from the one stored sum.
+    others = by_node.where(F.col("node") != F.col("dst"))
+    neighbours = materialize(lookup(others, members["node", "strength"], ["node"]), "neighbours")
+
+    highest: list[float] = []
+    for sweep in count():
+        current = members.select("node", "strength", F.col("next_label").alias("label"))
+        older = {best, members}
+        members = materialize(_move_nodes(neighbours, current, total_weight, sweep), "members")
+        content = F.every(F.col("wanted") == F.col("label"))
+        fit, is_settled = members.agg(F.sum("fit"), content).first()
+        # Rounded, so that the order in which weights were added decides nothing.
+        modularity = round(fit / total_weight, 9)
+        if not highest or modularity > highest[-1]:
+            best = members
+        highest.append(max([*highest[-1:], modularity]))
+        release(*older - {best, members})
+        # Two sweeps give every node a turn.
+        if is_settled or (sweep >= 2 and highest[-1] - highest[-3] < min_gain):
+            break
+    release(neighbours, *{members} - {best})
+    return best, highest[-1] > highest[0]
+
+
 def _move_nodes(
     neighbours: DataFrame, members: DataFrame, total_weight: float, sweep: int
 ) -> DataFrame:
-    """Let two nodes in three change community; if all did, neighbours would just swap."""
+    """Each node's `label`, its part `fit` in their modularity, its `wanted` and its `next_label`.
+
+    If all nodes moved, neighbours would just swap. So communities are put in a random order, and
+    nodes move only up that order in one sweep and only down in the next.
+    """
     sizes = members.groupBy("label").agg(F.sum("strength").alias("size"))
     placed = lookup(members, sizes, ["label"])
-    has_turn = F.pmod(F.xxhash64("node", F.lit(sweep // 2)), F.lit(3)) != sweep % 2
-    offers = placed.select(F.col("node").alias("dst"), "label", "size")
-    moving = lookup(neighbours.where(has_turn), offers, ["dst"])
+    offers = lookup(neighbours, placed.select(F.col("node").alias("dst"), "label", "size"), ["dst"])
     options = (
-        moving.unionByName(placed.withColumn("weight", F.lit(0.0)), allowMissingColumns=True)
+        offers.unionByName(placed.withColumn("weight", F.lit(0.0)), allowMissingColumns=True)
         .groupBy("node", "strength", "label")
         .agg(
             F.sum("weight").alias("weight"),
@@ -171,12 +208,18 @@ def _move_nodes(
         )
     )
 
-    strength = F.col("strength")
-    others = F.col("size") - F.when(F.col("is_own"), strength).otherwise(0)
+    strength, size, is_own = F.col("strength"), F.col("size"), F.col("is_own")
+    others = size - F.when(is_own, strength).otherwise(0)
     # Single precision, so that the order in which weights were added decides no tie.
     gain = (F.col("weight") - strength * others / total_weight).cast("float")
-    best = F.max(F.struct(gain.alias("gain"), "is_own", "label"))
-    return options.groupBy("node", "strength").agg(best["label"].alias("label"))
+    wishes = options.groupBy("node", "strength").agg(
+        F.max(F.when(is_own, F.col("label"))).alias("label"),
+        F.sum(F.when(is_own, F.col("weight") - strength * size / total_weight)).alias("fit"),
+        F.max(F.struct(gain.alias("gain"), is_own, "label"))["label"].alias("wanted"),
+    )
+    here, there = (F.xxhash64(name, F.lit(str(sweep // 2))) for name in ("label", "wanted"))
+    has_turn = (here < there) if sweep % 2 else (here > there)
+    return wishes.withColumn("next_label", F.when(has_turn, wishes.wanted).otherwise(wishes.label))
 
 
 def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
