@@ -1,8 +1,9 @@
 """Sums over the time before each row, per key.
 
-Quiet keys use Spark's range frames. Those sort a whole key in one task and add up a bounded frame
-afresh for every row, so busy keys are summed in chunks of time instead. Neither way subtracts, so
-a huge amount costs no precision outside the spans that hold it.
+Quiet keys use running sums, which sort a whole key in one task. Busy keys are summed in chunks of
+time instead. Both ways are linear in a key's rows, where Spark's bounded frames would be added up
+afresh for every row. Neither subtracts amounts, so a huge one costs no precision outside the spans
+that hold it.
 """
 
 import math
@@ -13,14 +14,14 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from txmetrics.functions.times import DAY, HOUR, MINUTE, floor_div, micros
 from txmetrics.operators.joins import lookup
 from txmetrics.operators.skew import isolate_busy_keys
 
-# The most rows of a quiet key. A bounded frame costs their square, an unbounded one only a sort.
-_QUIET_ROWS_BOUNDED = 1_000
-_QUIET_ROWS_UNBOUNDED = 50_000
+# The most rows of a quiet key.
+_QUIET_ROWS = 50_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,17 +42,15 @@ def with_trailing_sums(
     keys: Sequence[str],
     time: str,
     sums: Mapping[str, Trailing],
-    quiet_rows: int | None = None,
+    quiet_rows: int = _QUIET_ROWS,
     max_chunk: timedelta | None = None,
 ) -> DataFrame:
     """Add a column for each of `sums`, over the rows of the same key; 0 if there is nothing to add.
 
-    A key with more than `quiet_rows` rows is spread over tasks in chunks of up to `max_chunk`.
-    By default both follow from the longest span.
+    A key with more than `quiet_rows` rows is spread over tasks in chunks of up to `max_chunk`,
+    which by default follows from the longest span.
     """
     longest = max(trailing.span or timedelta(0) for trailing in sums.values())
-    if quiet_rows is None:
-        quiet_rows = _QUIET_ROWS_BOUNDED if longest else _QUIET_ROWS_UNBOUNDED
     if max_chunk is None:
         # Short chunks spread a key best, but a span should not cover more than some hundreds.
         max_chunk = 10 * MINUTE if longest <= 5 * DAY else 3 * HOUR
@@ -66,14 +65,32 @@ def with_trailing_sums(
 
 
 def _by_frames(rows: DataFrame, keys: Sequence[str], sums: Mapping[str, Trailing]) -> DataFrame:
-    in_time = Window.partitionBy(*keys).orderBy("_at")
+    """Whole numbers are differences of running sums. Other sums are put together from two parts.
 
-    def over_frame(trailing: Trailing) -> Column:
-        start = -micros(trailing.span) if trailing.span else Window.unboundedPreceding
-        frame = in_time.rangeBetween(start, 0 if trailing.inclusive else -1)
-        return _add_up(F.sum(trailing.value).over(frame))
-
-    return rows.withColumns({name: over_frame(trailing) for name, trailing in sums.items()})
+    With time cut into blocks as long as the span, these are the head of the row's own block, and
+    the tail of the block before from the earliest row in reach.
+    """
+    start, of_key = Window.unboundedPreceding, Window.partitionBy(*keys)
+    types = rows.select([trailing.value for trailing in sums.values()]).schema
+    tails, totals = {}, {}
+    for (name, trailing), field in zip(sums.items(), types, strict=True):
+        added, end = F.sum(trailing.value), 0 if trailing.inclusive else -1
+        span = micros(trailing.span or timedelta(0))
+        if not span or isinstance(field.dataType, IntegralType):
+            so_far, expired = (
+                _add_up(added.over(of_key.orderBy("_at").rangeBetween(start, until)))
+                for until in (end, -span - 1)
+            )
+            totals[name] = so_far - expired if span else so_far
+            continue
+        block = floor_div(F.col("_at"), span)
+        in_block = Window.partitionBy(*keys, block)
+        tail = added.over(in_block.orderBy(F.desc("_at")).rangeBetween(start, 0))
+        tails[f"_{name}"] = F.struct(block.alias("block"), tail.alias("sum"))
+        reached = F.last(f"_{name}").over(of_key.orderBy(F.desc("_at")).rangeBetween(start, span))
+        head = added.over(in_block.orderBy("_at").rangeBetween(start, end))
+        totals[name] = _add_up(head, F.when(reached["block"] < block, reached["sum"]))
+    return rows.withColumns(tails).withColumns(totals).drop(*tails)
 
 
 def _by_chunks(

@@ -12,6 +12,7 @@ from txmetrics.operators.joins import lookup
 from txmetrics.operators.running import running_sums
 from txmetrics.plans.ingest.parsing import parse_transactions
 from txmetrics.schemas import MESSAGE_KEY
+from txmetrics.sources.scratch import materialize
 from txmetrics.sources.tables import load
 
 # With tx_id, what makes two messages deliveries of the same transfer.
@@ -34,18 +35,23 @@ def find_repeated_ids(transfers: DataFrame) -> DataFrame:
             F.max("kafka_ts").alias("last_arrival"),
         )
     )
-    return (
+    variants = materialize(variants, "variants")
+    repeated = (
         variants.groupBy("tx_id")
+        .agg(F.sum("copies").alias("deliveries"), F.min("first").alias("very_first"))
+        .where(F.col("deliveries") > 1)
+    )
+    # Subtracting the first from the total would lose a small amount beside a huge one.
+    extra_copies = F.col("copies") - (F.col("first") == F.col("very_first")).cast("long")
+    return (
+        lookup(variants, repeated, ["tx_id"], "inner")
+        .groupBy("tx_id", "deliveries")
         .agg(
-            F.sum("copies").alias("deliveries"),
             F.count("*").alias("variants"),
             F.min("first")["kafka_ts"].alias("first_arrival"),
             F.max("last_arrival").alias("last_arrival"),
-            (F.sum(F.col("amount") * F.col("copies")) - F.min("first")["amount"]).alias(
-                "extra_amount"
-            ),
+            F.sum(F.col("amount") * extra_copies).alias("extra_amount"),
         )
-        .where(F.col("deliveries") > 1)
     )
 
 

@@ -4,6 +4,9 @@ Payments from the smaller id to the greater ("up") are joined with those the oth
 and each pair is put in time order afterwards. So a message is held on one side only, until the
 watermark rules it out. A slot of time in the join key spreads the payments of two accounts that
 keep repaying each other over many tasks.
+
+Copies of one message agree in all of that, and Spark cannot split a key of a streaming join. So the
+key also has a cell of a grid: an "up" message goes to one row of it, a "down" one to one column.
 """
 
 from datetime import timedelta
@@ -43,18 +46,25 @@ _SPANS_PER_SLOT = 8
 
 
 def start_return_matching(
-    transfers: DataFrame, settings: StreamSettings, within: timedelta = timedelta(hours=3)
+    transfers: DataFrame,
+    settings: StreamSettings,
+    within: timedelta = timedelta(hours=3),
+    salts: int = 4,
 ) -> StreamingQuery:
-    """Append each pair of a transfer and one of the same amount back, later by at most `within`."""
+    """Append each pair of a transfer and one of the same amount back, later by at most `within`.
+
+    Each message is held `salts` times, and copies spread over the square of that many tasks.
+    """
     clocked = with_clock(transfers, settings)
     width = _SPANS_PER_SLOT * within
     reached = [slot_of(shifted("event_time", span), width) for span in (-within, within)]
     up = _one_way(clocked, "up", "send_id", "receive_id", F.sequence(*reached))
     down = _one_way(clocked, "down", "receive_id", "send_id", F.array(slot_of("event_time", width)))
+    up, down = _salted(up, "up", "down", salts), _salted(down, "down", "up", salts)
 
     up_clock, down_clock = F.col("up_clock"), F.col("down_clock")
     reach = F.make_interval(secs=F.lit(within.total_seconds()))
-    matches = up.join(down, ["low", "high", "amount", "slot"]).where(
+    matches = up.join(down, ["low", "high", "amount", "slot", "up_salt", "down_salt"]).where(
         (down_clock <= up_clock + reach) & (up_clock <= down_clock + reach)
     )
 
@@ -89,6 +99,13 @@ def _one_way(clocked: DataFrame, name: str, low: str, high: str, slots: Column)
     )
 
 
+def _salted(side: DataFrame, name: str, other: str, salts: int) -> DataFrame:
+    """Give each message one salt of its own side, and repeat it over those of the other."""
+    own = F.pmod(F.xxhash64(*[F.col(name)[column] for column in MESSAGE_KEY]), F.lit(salts))
+    every = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    return side.withColumn(f"{name}_salt", own.cast("int")).withColumn(f"{other}_salt", every)
+
+
 def stream_returned_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived topic's transfers that were sent back within three hours."""
     settings = replay_settings(spark)
