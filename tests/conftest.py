@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.local.dir": str(tmp_path_factory.mktemp("local")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # Half an hour off UTC and with daylight saving, to show that results ignore it.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -46,13 +48,20 @@ def configure(spark):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def given_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_data(given_data):
+    return f"{given_data}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_data(given_data):
+    return f"{given_data}/sf0.01"
 
 
 @pytest.fixture(scope="session")

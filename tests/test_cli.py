@@ -80,9 +80,8 @@ def test_backfilled_windows_can_be_repaired(spark, tmp_path, run):
     run(
         "repair",
         log=table_path(data, "activity_log"),
-        table=tmp_path / "table",
         horizon="3_weeks",
-        start_from=tmp_path / "out",
+        output_base=tmp_path / "out",
         save=tmp_path / "repaired",
     )
 

@@ -31,10 +31,9 @@ from txmetrics.plans.metrics.windows import (
     is_late,
     rebuild_windows,
     repair_windows,
-    store_window_table,
 )
 from txmetrics.schemas import LIFETIME_SNAPSHOT, USER_KEY
-from txmetrics.sources.outputs import read_windows
+from txmetrics.sources.outputs import read_windows, replace_windows
 from txmetrics.sources.paths import StoragePath
 from txmetrics.sources.tables import load
 
@@ -75,16 +74,17 @@ def test_a_repair_touches_only_windows_with_late_legs_and_can_be_repeated(spark,
     )
     # A mark on the stored totals shows which windows were left alone.
     stale = sliding_metrics(log.where(~is_late()), TWO_DAYS).withColumn("total_amount", F.lit(-1.0))
-    table = store_window_table(stale, str(tmp_path))
+    folder = str(tmp_path / "windows")
+    replace_windows(stale, folder)
 
-    repaired = repair_windows(table, log, TWO_DAYS)
-    after_first = table.read().drop("old_tx_count")
-    repair_windows(table, log, TWO_DAYS)
+    repaired = repair_windows(folder, log, TWO_DAYS)
+    after_first = read_windows(spark, folder)
+    repair_windows(folder, log, TWO_DAYS)
 
     figures = values(repaired, "old_tx_count", "tx_count", "total_amount")
     assert figures == [(0, 1, 2.0), (1, 2, 3.0)]
     assert values(after_first, "total_amount") == [(-1.0,)] * 3 + [(2.0,), (3.0,)]
-    assert_same_rows(table.read().drop("old_tx_count"), after_first)
+    assert_same_rows(read_windows(spark, folder), after_first)
 
 
 def test_transfers_are_tagged_by_their_utc_hour(spark):

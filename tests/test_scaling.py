@@ -2,11 +2,16 @@
 
 import re
 from collections import Counter
+from functools import partial
+from pathlib import Path
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import payload, topic_of
 from tests.comparing import executed_plan
+from txmetrics.functions.scores import Thresholds
 from txmetrics.functions.times import HOUR
 from txmetrics.horizons import THREE_MONTHS
 from txmetrics.operators.running import running_sums
@@ -18,16 +23,19 @@ from txmetrics.plans.alerts.scoring import (
     score_as_ingested,
 )
 from txmetrics.plans.dashboard.panels import volume_by_direction, window_feed
-from txmetrics.plans.ingest.parsing import transaction_legs
+from txmetrics.plans.ingest.parsing import transaction_legs, valid_transfers
 from txmetrics.plans.ledger.funds import check_funds
 from txmetrics.plans.metrics.lifetime import latest_lifetime_snapshot, summarise_lifetime
 from txmetrics.schemas import MESSAGE_KEY
 from txmetrics.sources.scratch import materialize
 from txmetrics.sources.tables import load, save
-from txmetrics.sources.topics import stream_parquet
-from txmetrics.streaming.alerts import start_baseline_alerts
+from txmetrics.sources.topics import FolderTopic, stream_parquet
+from txmetrics.streaming.alerts import ALERTS_OUTPUT, start_baseline_alerts, start_running_alerts
 from txmetrics.streaming.replay import replay_settings
+from txmetrics.streaming.returns import RETURNS_OUTPUT, start_return_matching
+from txmetrics.streaming.sessions import start_sessions
 from txmetrics.streaming.sinks import drain
+from txmetrics.streaming.transfers import start_balances
 
 ROWS = 60_000
 
@@ -103,7 +111,7 @@ def test_trailing_sums_of_a_hot_key_are_spread_over_tasks(skewed_log, configure,
     log = skewed_log.withColumn("time", F.expr(f"if(user_id = 'hot', {hot_time}, event_time)"))
     sums = {"so_far": Trailing(F.lit(1), HOUR, inclusive=True)}
 
-    summed = with_trailing_sums(log, ["user_id"], "time", sums)
+    summed = with_trailing_sums(log, ["user_id"], "time", sums, quiet_rows=ROWS // 60)
 
     placed = summed.withColumn("task", F.spark_partition_id()).toArrow().to_pylist()
     per_task = Counter(row["task"] for row in placed if row["user_id"] == "hot")
@@ -115,10 +123,50 @@ def test_a_hot_user_is_split_when_a_stream_is_scored(spark, skewed_log, tmp_path
     save(positioned, f"{tmp_path}/legs")
     legs = stream_parquet(spark, f"{tmp_path}/legs", positioned.schema)
 
-    query = start_baseline_alerts(legs, snapshots_of(skewed_log), replay_settings(spark))
-    drain(query)
+    settings, flag_all = replay_settings(spark), Thresholds(0.01, 5)
+    drain(start_baseline_alerts(legs, snapshots_of(skewed_log), settings, flag_all))
 
-    assert "skew=true" in query._jsq.explainInternal(False)
+    hot = spark.read.parquet(settings.output(ALERTS_OUTPUT)).where("user_id = 'hot'")
+    per_task = [size for _, size in hot.groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == ROWS // 3 and max(per_task) < ROWS // 6
+
+
+def test_copies_of_one_message_are_spread_when_returns_are_matched(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "12"})
+    payloads = [payload(amount=1.0 + n * (n % 3)) for n in range(900)]
+    save(topic_of(spark, *payloads), f"{tmp_path}/topic")
+    settings, records = replay_settings(spark), FolderTopic(f"{tmp_path}/topic").read_stream(spark)
+
+    drain(start_return_matching(valid_transfers(records), settings))
+
+    state = spark.read.format("statestore").option("joinSide", "left")
+    held = state.load(settings.checkpoint(RETURNS_OUTPUT)).groupBy("partition_id").count()
+    sizes = [size for _, size in held.collect()]
+    assert max(sizes) <= 3 * median(sizes)
+
+
+def test_a_small_batch_shuffles_nothing_of_a_large_stored_table(spark, configure, tmp_path):
+    def shuffle_files():
+        return set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data"))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    everyone = spark.range(ROWS).selectExpr(
+        *[f"md5(hex(id)) AS {name}" for name in ("user_id", "send_id", "tx_id")],
+        *[f"timestamp_seconds(0) AS {name}" for name in ("event_time", "ingested_at")],
+        *("md5(hex(id + 1)) AS receive_id", "'sent' AS direction", "1D AS amount"),
+    )
+    accounts = everyone.selectExpr("user_id AS account_id", "'north' AS bank", "9D AS balance")
+    save(everyone, str(tmp_path), "append")
+    settings, rows = replay_settings(spark), stream_parquet(spark, str(tmp_path), everyone.schema)
+    jobs = (partial(start_balances, accounts=accounts), start_running_alerts, start_sessions)
+    drain(*(start(rows, settings=settings) for start in jobs))
+    save(everyone.limit(5), str(tmp_path), "append")
+    before = shuffle_files()
+
+    drain(*(start(rows, settings=settings) for start in jobs))
+
+    # A stored key takes 32 bytes.
+    assert sum(file.stat().st_size for file in shuffle_files() - before) < ROWS
 
 
 def test_messages_are_scanned_and_parsed_once(spark, small_data):

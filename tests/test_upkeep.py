@@ -40,6 +40,19 @@ def test_an_audit_counts_good_and_bad_files_and_changes_nothing(spark, tmp_path)
     assert contents(tmp_path) == before
 
 
+def test_an_audit_sees_through_framed_junk_and_corrupt_pages(spark, tmp_path):
+    for name in ("good", "corrupt"):
+        rows = arrow([leg(f"user{n}") for n in range(5)], ACTIVITY_LOG)
+        pq.write_table(rows, tmp_path / f"part-{name}.parquet")
+    corrupt = tmp_path / "part-corrupt.parquet"
+    corrupt.write_bytes(b"PAR1" + b"\xff" * 60 + corrupt.read_bytes()[64:])
+    (tmp_path / "part-framed.parquet").write_bytes(b"PAR1" + b"?" * 92 + b"PAR1")
+
+    report = audit_outputs(spark, str(tmp_path.parent), [tmp_path.name])
+
+    assert values(report, "row_count", "bad_file_count", "file_count") == [(5, 2, 1)]
+
+
 def test_an_audit_counts_only_the_current_snapshot(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "lifetime"), LIFETIME_SNAPSHOT)
     for users in (["ann"], ["ann", "bob"]):

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from txmetrics.cli import batch, streams
 from txmetrics.cli.options import Commands
+from txmetrics.sources.versioned import tidy_versions
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -17,4 +18,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("txmetrics").setLevel(logging.INFO)
-    args.command(args)
+    with tidy_versions():
+        args.command(args)

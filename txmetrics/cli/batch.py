@@ -13,16 +13,11 @@ from txmetrics.horizons import HORIZONS, WATERMARK_DELAY
 from txmetrics.plans.alerts.scoring import flag_messages
 from txmetrics.plans.dashboard.panels import LOOKBACK
 from txmetrics.plans.dashboard.refresh import DashboardInputs, refresh_panels
-from txmetrics.plans.ingest.publishing import Publisher, publish_funded
-from txmetrics.plans.metrics.windows import (
-    open_window_table,
-    rebuild_windows,
-    repair_windows,
-    store_window_table,
-)
+from txmetrics.plans.ingest.publishing import publish_funded
+from txmetrics.plans.metrics.windows import is_late, rebuild_windows, repair_windows
 from txmetrics.plans.upkeep.compaction import compact
 from txmetrics.plans.upkeep.files import PROCESSOR_OUTPUTS, audit_outputs
-from txmetrics.sources.outputs import read_windows
+from txmetrics.sources.outputs import LOG_OUTPUT, read_log, window_output
 from txmetrics.sources.scratch import temporary_scratch
 from txmetrics.streaming.fraud import train_scorer
 from txmetrics.streaming.live_feed import REFRESH_INTERVAL
@@ -35,7 +30,7 @@ def publish(args: Namespace) -> None:
         options.table(args, args.requests, schemas.TRANSFER_REQUESTS),
         options.table(args, args.accounts, schemas.ACCOUNTS),
         topic,
-        Publisher(args.msg_entity, args.app_type, args.tx_type),
+        options.publisher(args),
     )
 
 
@@ -77,15 +72,11 @@ def backfill(args: Namespace) -> None:
 
 
 def repair(args: Namespace) -> None:
-    """Correct a table of one horizon's windows for the log's late legs."""
-    spark = options.session(args)
+    """Correct one horizon's stored windows for the log's late legs."""
     horizon = next(horizon for horizon in HORIZONS if horizon.name == args.horizon)
-    if args.start_from:
-        windows = read_windows(spark, args.start_from)
-        store_window_table(windows.where(windows["window_name"] == horizon.name), args.table)
-    log = options.table(args, args.log, schemas.ACTIVITY_LOG)
-    repaired = repair_windows(open_window_table(spark, args.table), log, horizon, args.watermark)
-    options.deliver(repaired, args)
+    log = read_log(options.session(args), args.log or f"{args.output_base}/{LOG_OUTPUT}")
+    folder = f"{args.output_base}/{window_output(horizon)}"
+    options.deliver(repair_windows(folder, log, horizon, is_late(args.watermark)), args)
 
 
 def compact_log(args: Namespace) -> None:
@@ -123,10 +114,8 @@ def register(commands: options.Commands) -> None:
     """Declare this module's commands and their options."""
     parser = commands.add("publish", publish)
     options.add_topic(parser)
-    parser.add_argument("--requests", required=True, help="Parquet table of transfer requests")
-    parser.add_argument("--accounts", required=True, help="Parquet table of accounts")
-    for name, default in asdict(Publisher()).items():
-        parser.add_argument(f"--{name.replace('_', '-')}", default=default)
+    options.add_requests(parser)
+    options.add_publisher(parser)
 
     parser = commands.add("flag", flag)
     parser.add_argument("--messages", required=True, help="Parquet table of topic records")
@@ -156,10 +145,9 @@ def register(commands: options.Commands) -> None:
     parser.add_argument("--output-base", required=True)
 
     parser = commands.add("repair", repair)
-    parser.add_argument("--log", required=True)
-    parser.add_argument("--table", required=True, help="where the corrected windows are kept")
+    parser.add_argument("--output-base", required=True)
     parser.add_argument("--horizon", required=True, choices=[horizon.name for horizon in HORIZONS])
-    parser.add_argument("--start-from", metavar="FOLDER", help="stored windows to fill it with")
+    parser.add_argument("--log", help="if it is not the one below the output base")
     parser.add_argument("--watermark", type=options.duration, default=WATERMARK_DELAY)
     options.add_delivery(parser)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from txmetrics.functions.scores import Thresholds
+from txmetrics.plans.ingest.publishing import Publisher
 from txmetrics.session import build_session
 from txmetrics.sources.tables import save
 from txmetrics.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -30,6 +31,9 @@ class Commands:
         parser.add_argument(
             "--conf", type=setting, action="append", default=[], metavar="KEY=VALUE"
         )
+        parser.add_argument(
+            "--partitions", type=int, help="of shuffles; a stream's checkpoint keeps the number"
+        )
         parser.set_defaults(command=command)
         return parser
 
@@ -64,7 +68,8 @@ def setting(text: str) -> tuple[str, str]:
 
 
 def session(args: Namespace) -> SparkSession:
-    return build_session(f"txmetrics-{args.command.__name__}", dict(args.conf))
+    chosen = {"spark.sql.shuffle.partitions": str(args.partitions)} if args.partitions else {}
+    return build_session(f"txmetrics-{args.command.__name__}", dict(args.conf) | chosen)
 
 
 def table(args: Namespace, path: str, schema: StructType) -> DataFrame:
@@ -86,6 +91,20 @@ def topic(args: Namespace, max_batch: int | None = None) -> Topic:
     return KafkaTopic(args.kafka_servers, args.kafka_topic, max_batch)
 
 
+def add_publisher(parser: ArgumentParser) -> None:
+    for name, default in asdict(Publisher()).items():
+        parser.add_argument(f"--{name.replace('_', '-')}", default=default)
+
+
+def publisher(args: Namespace) -> Publisher:
+    return Publisher(args.msg_entity, args.app_type, args.tx_type)
+
+
+def add_requests(parser: ArgumentParser) -> None:
+    parser.add_argument("--requests", required=True, help="Parquet table of transfer requests")
+    parser.add_argument("--accounts", required=True, help="Parquet table of accounts")
+
+
 def add_thresholds(parser: ArgumentParser) -> None:
     for name, default in asdict(Thresholds()).items():
         parser.add_argument(f"--{name}", type=float, default=default, metavar="SCORE")

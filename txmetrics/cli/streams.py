@@ -3,21 +3,25 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from txmetrics.cli import options
 from txmetrics.horizons import HORIZONS, TRIGGER_INTERVAL, WATERMARK_DELAY
 from txmetrics.plans.ingest.parsing import message_legs, valid_transfers
-from txmetrics.schemas import ACCOUNTS, ACTIVITY_LOG
+from txmetrics.schemas import ACCOUNTS, ACTIVITY_LOG, TOPIC_RECORD, TRANSFER_REQUESTS
 from txmetrics.sources.outputs import read_lifetime
 from txmetrics.sources.scratch import temporary_scratch
-from txmetrics.sources.topics import stream_parquet
+from txmetrics.sources.topics import FolderTopic, stream_parquet
 from txmetrics.streaming.activity import start_timeline
 from txmetrics.streaming.alerts import start_baseline_alerts, start_running_alerts
 from txmetrics.streaming.fraud import start_fraud_scoring
 from txmetrics.streaming.lifetime import start_lifetime_upserts
+from txmetrics.streaming.live_feed import REFRESH_INTERVAL
+from txmetrics.streaming.monitoring import monitoring
 from txmetrics.streaming.processor import run_processor
+from txmetrics.streaming.publishing import PUBLISH_INTERVAL, start_publishing
 from txmetrics.streaming.quarantine import start_quarantine
+from txmetrics.streaming.recovery import rebuild_outputs, repair_rebuilt_windows
 from txmetrics.streaming.returns import start_return_matching
 from txmetrics.streaming.sessions import start_sessions
 from txmetrics.streaming.sinks import StreamSettings, drain
@@ -31,6 +35,37 @@ def process(args: Namespace) -> None:
     run_processor(_records(args), _settings(args), horizons, WINDOW_JOBS[args.window_state])
 
 
+def rebuild(args: Namespace) -> None:
+    """Rebuild the processor's outputs from archived messages, for `process` to go on from."""
+    rebuild_outputs(options.table(args, args.messages, TOPIC_RECORD), args.until, _settings(args))
+
+
+def mend(args: Namespace) -> None:
+    """Add the legs streamed since a rebuild to the windows that it had already closed."""
+    for name, count in repair_rebuilt_windows(options.session(args), _settings(args)).items():
+        print(f"{name}: {count} repaired windows")
+
+
+def monitor(args: Namespace) -> None:
+    """Publish arriving requests, process them and print the dashboard, all at once."""
+
+    def show(lines: list[Row]) -> None:
+        for line in sorted(lines, key=lambda line: line[:2]):
+            print(*line, sep="\t")
+
+    accounts, topic = options.table(args, args.accounts, ACCOUNTS), FolderTopic(args.topic_folder)
+    with monitoring(_requests(args), accounts, topic, _settings(args), show, args.every) as queries:
+        while not any(query.awaitTermination(timeout=1) for query in queries):
+            pass
+
+
+def publish(args: Namespace) -> None:
+    """Check arriving requests against current balances, and settle and publish the funded ones."""
+    accounts, topic = options.table(args, args.accounts, ACCOUNTS), options.topic(args)
+    publisher = options.publisher(args)
+    drain(start_publishing(_requests(args), accounts, topic, _settings(args), publisher))
+
+
 def alerts(args: Namespace) -> None:
     """Raise alerts against the lifetime averages as they are stored at the start."""
     legs, spark = message_legs(_records(args)), options.session(args)
@@ -97,6 +132,19 @@ def register(commands: options.Commands) -> None:
         "--window-state", choices=WINDOW_JOBS, default="panes", help="fixed for a checkpoint's life"
     )
 
+    parser = commands.add("rebuild", rebuild)
+    parser.add_argument("--messages", required=True, help="Parquet table of topic records")
+    parser.add_argument("--until", required=True, type=options.instant, help="time of hand-over")
+    _add_folders(parser)
+    _add_folders(commands.add("mend", mend))
+
+    parser = commands.add("monitor", monitor)
+    options.add_requests(parser)
+    parser.add_argument("--topic-folder", required=True)
+    parser.add_argument("--every", type=options.duration, default=REFRESH_INTERVAL)
+    _add_folders(parser)
+    parser.add_argument("--trigger", type=options.duration, default=TRIGGER_INTERVAL)
+
     others = commands.add_group("stream", "Run one of the other streaming jobs.")
     parser = _add(others, alerts)
     parser.add_argument("--lifetime", required=True, help="folder of lifetime snapshots")
@@ -106,6 +154,11 @@ def register(commands: options.Commands) -> None:
     for command in (dedup, quarantine, returns, sessions, timeline, totals):
         _add(others, command)
 
+    parser = others.add("publish", publish)
+    for add in (options.add_requests, options.add_topic, options.add_publisher, _add_settings):
+        add(parser)
+    parser.set_defaults(trigger=PUBLISH_INTERVAL)
+
     parser = others.add("running", running)
     parser.add_argument("--log", required=True, help="the processor's activity log")
     _add_settings(parser)
@@ -120,10 +173,15 @@ def _add(commands: options.Commands, command: Callable[[Namespace], None]) -> Ar
     return parser
 
 
-def _add_settings(parser: ArgumentParser) -> None:
+def _add_folders(parser: ArgumentParser) -> None:
     parser.add_argument("--output-base", required=True)
     parser.add_argument("--checkpoint-base", required=True)
     parser.add_argument("--watermark", type=options.duration, default=WATERMARK_DELAY)
+    parser.set_defaults(once=False, trigger=TRIGGER_INTERVAL)
+
+
+def _add_settings(parser: ArgumentParser) -> None:
+    _add_folders(parser)
     parser.add_argument("--trigger", type=options.duration, default=TRIGGER_INTERVAL)
     parser.add_argument("--once", action="store_true", help="take what has arrived, then stop")
 
@@ -132,6 +190,10 @@ def _records(args: Namespace) -> DataFrame:
     return options.topic(args, args.max_batch).read_stream(options.session(args))
 
 
+def _requests(args: Namespace) -> DataFrame:
+    return stream_parquet(options.session(args), args.requests, TRANSFER_REQUESTS)
+
+
 def _settings(args: Namespace) -> StreamSettings:
     trigger = None if args.once else args.trigger
     return StreamSettings(args.output_base, args.checkpoint_base, trigger, args.watermark)

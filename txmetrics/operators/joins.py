@@ -1,6 +1,6 @@
 """Joins from many rows to the one table row that applies to each."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from txmetrics.functions.times import floor_div
 from txmetrics.sources.scratch import materialize
 
+# The longest list of a batch's keys that is broadcast.
+MAX_BATCH_KEYS = 100_000
+
 
 def lookup(
     rows: DataFrame,
@@ -30,6 +33,21 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), on, how).drop(*aliases.values())
 
 
+def batch_keys(batch: DataFrame, keys: Sequence[str], max_keys: int = MAX_BATCH_KEYS) -> DataFrame:
+    """The distinct `keys` of a batch, marked for a broadcast if there are at most `max_keys`."""
+    distinct = batch.select(*keys).distinct()
+    found = distinct.limit(max_keys + 1).toArrow()
+    if found.num_rows > max_keys:
+        return distinct
+    return F.broadcast(batch.sparkSession.createDataFrame(found))
+
+
+def key_filter(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a table down to the `keys` of a batch; a small one shuffles nothing."""
+    wanted = batch_keys(batch, keys)
+    return lambda table: lookup(table, wanted, keys, "left_semi")
+
+
 def lookup_as_of(
     rows: DataFrame,
     history: DataFrame,

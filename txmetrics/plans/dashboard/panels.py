@@ -6,7 +6,7 @@ of the same data agree.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,9 @@ from txmetrics.operators.joins import lookup
 from txmetrics.operators.ranking import newest_time, top_lines, top_lines_per_key
 from txmetrics.plans.alerts.scoring import grade
 from txmetrics.plans.metrics.lifetime import keep_newest
-from txmetrics.schemas import USER_KEY
-from txmetrics.sources.outputs import flatten_bounds
-from txmetrics.sources.tables import load
+from txmetrics.schemas import ACTIVITY_LOG, USER_KEY
+from txmetrics.sources.outputs import flatten_bounds, newest_windows
+from txmetrics.sources.tables import load, load_as_stored
 
 LOOKBACK = timedelta(seconds=10)
 
@@ -158,6 +158,29 @@ def list_newest_windows(windows: DataFrame, is_shown: Column, limit: int = 30) -
     return top_lines_per_key(flat.where(is_shown), ["window_name"], order, limit)
 
 
+def end_of_window_output(
+    spark: SparkSession, folder: str, is_shown: Column, limit: int = 30
+) -> DataFrame:
+    """As few of a horizon's newest batches as fill `list_newest_windows`. Others stay unread."""
+    for windows in newest_windows(spark, folder):
+        if _has_rows(windows.where(is_shown & ~F.col("is_repair")), limit):
+            break
+    return windows.drop("is_repair")
+
+
+def end_of_window_table(windows: DataFrame, is_shown: Column, limit: int = 30) -> DataFrame:
+    """The same for a table of all horizons: its last day, if that fills the list of each.
+
+    The filter on time lets the scan skip older files. Only names and times are read from those.
+    """
+    newest = windows.groupBy("window_name").agg(F.unix_micros(F.max("processed_at"))).collect()
+    ends = [end for _, end in newest if end is not None]
+    since = shifted(F.timestamp_micros(F.lit(min(ends, default=0))), -DAY)
+    recent = windows.where(F.col("processed_at") >= since)
+    filled = recent.where(is_shown).groupBy("window_name").count().where(F.col("count") >= limit)
+    return recent if filled.count() == len(newest) else windows
+
+
 def _end_of_log(log: DataFrame, as_of: Column, is_enough: Callable[[DataFrame], bool]) -> DataFrame:
     """The shortest of a few slices that `is_enough`, else the whole log.
 
@@ -190,8 +213,9 @@ def _rank_by_volume(recent: DataFrame, key: str, limit: int) -> DataFrame:
 
 
 def _log_and_its_end(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
-    log = load(spark, data_dir, "activity_log")
-    return log, newest_time(log, "ingested_at")
+    log = load_as_stored(spark, data_dir, "activity_log")
+    log = log.select(*[name for name in ACTIVITY_LOG.names if name in log.columns])
+    return log, newest_time(log, time_axis(log))
 
 
 def _final_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,11 +223,15 @@ def _final_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_slice(
-    spark: SparkSession, data_dir: str, clock_lag: timedelta = 5 * SECOND
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None = None,
+    lookback: timedelta = LOOKBACK,
+    clock_lag: timedelta = 5 * SECOND,
 ) -> DataFrame:
-    """The log's last ten seconds as a reader sees them whose clock is `clock_lag` behind."""
+    """The log from `lookback` before `as_of` on; by default, `clock_lag` before its newest row."""
     log, end = _log_and_its_end(spark, data_dir)
-    return slice_log(log, shifted(end, -clock_lag))
+    return slice_log(log, shifted(end, -clock_lag) if as_of is None else F.lit(as_of), lookback)
 
 
 def idle_fallback_slice(spark: SparkSession, data_dir: str, idle: timedelta = HOUR) -> DataFrame:
@@ -251,5 +279,6 @@ def scored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 most recently written windows per horizon for the last active users."""
-    users = list_last_users(*_log_and_its_end(spark, data_dir))
-    return list_newest_windows(load(spark, data_dir, "stored_windows"), is_among(users))
+    is_shown = is_among(list_last_users(*_log_and_its_end(spark, data_dir)))
+    windows = end_of_window_table(load(spark, data_dir, "stored_windows"), is_shown)
+    return list_newest_windows(windows, is_shown)

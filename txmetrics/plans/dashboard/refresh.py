@@ -2,19 +2,22 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timedelta
-from functools import reduce
+from datetime import date, datetime, timedelta
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmetrics.functions.scores import DEFAULT_THRESHOLDS, Thresholds
-from txmetrics.functions.times import iso_seconds
+from txmetrics.functions.times import iso_seconds, utc_date
 from txmetrics.horizons import HORIZONS
 from txmetrics.operators.ranking import newest_time
 from txmetrics.plans.dashboard import panels
 from txmetrics.schemas import NUMBER, TEXT, WHOLE, layout
+from txmetrics.session import side_by_side
 from txmetrics.sources import outputs
+from txmetrics.sources.paths import StoragePath
 from txmetrics.sources.tables import empty, table_path
 
 PANEL_LINES = layout(panel=TEXT, line_no=WHOLE, label=TEXT, figure=NUMBER)
@@ -38,6 +41,33 @@ class DashboardInputs:
         )
 
 
+class EventClock:
+    """Lets refreshes go by event time without reading the whole log each time.
+
+    The log is split by date of ingestion, and any date may hold the newest event. So the clock
+    remembers the newest event of each date, and later looks only at the dates still being written.
+    """
+
+    def __init__(self) -> None:
+        self._newest: dict[date, int] = {}
+
+    def view(self, log: DataFrame) -> tuple[DataFrame, Column]:
+        """The log without `ingested_at`, and its newest event time.
+
+        `ingest_date` becomes the date of its folder's newest event, so slices still skip folders.
+        """
+        log = log.drop("ingested_at")
+        if "ingest_date" not in log.columns:
+            return log, newest_time(log, "event_time")
+        day = F.col("ingest_date")
+        unsettled = log.where(day >= max(self._newest)) if self._newest else log
+        self._newest |= unsettled.groupBy(day).agg(F.unix_micros(F.max("event_time"))).collect()
+        newest = F.map_from_arrays(F.lit([*self._newest]), F.lit([*self._newest.values()]))
+        newest = newest.cast("map<date, long>")
+        end = F.timestamp_micros(F.array_max(F.map_values(newest)))
+        return log.withColumn("ingest_date", utc_date(F.timestamp_micros(newest[day]))), end
+
+
 def refresh_panels(
     spark: SparkSession,
     inputs: DashboardInputs,
@@ -45,6 +75,7 @@ def refresh_panels(
     lookback: timedelta = panels.LOOKBACK,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     newest_files: int | None = None,
+    event_clock: EventClock | None = None,
 ) -> dict[str, DataFrame]:
     """Every panel by name, with all its columns; none at all while the log is empty.
 
@@ -52,21 +83,32 @@ def refresh_panels(
     as empty. Each input's files are listed once, here, so all panels show the same state however
     much the processor writes before they are drawn.
 
+    Older dates of the log and older batches of windows stay unread once the panels are full.
     For a quicker look that may miss rows, `newest_files` limits the files that are opened of the
     log and of each horizon's folder. Snapshots are always read whole.
+
+    With an `event_clock`, no panel depends on when anything was processed or on generated ids:
+    legs go by `event_time` and have no `tx_id`, and windows go by their end.
     """
     log = outputs.read_log(spark, inputs.log, newest_files)
     snapshots = outputs.read_lifetime(spark, inputs.lifetime)
-    windows = _read_horizons(spark, inputs.windows, newest_files)
-    if log.where(F.col("ingested_at").isNotNull()).isEmpty():
-        # Either there are no rows yet, or all files are of the layout without this column.
-        log = log.drop("ingested_at")
-        if log.isEmpty():
-            return {}
-    as_of = newest_time(log, panels.time_axis(log)) if now is None else F.lit(now)
+    latest = _last_date_with_rows(log, StoragePath(spark, inputs.log))
+    if latest is None:
+        return {}
+    if event_clock:
+        log, end = event_clock.view(log.drop("tx_id"))
+    else:
+        if latest.where(F.col("ingested_at").isNotNull()).isEmpty():
+            # All files are of the layout without this column.
+            log = latest = log.drop("ingested_at")
+        end = newest_time(latest, panels.time_axis(log)) if now is None else None
+    as_of = end if now is None else F.lit(now)
     recent = panels.slice_or_newest(log, as_of, lookback)
     users = panels.list_last_users(log, as_of)
     is_shown = panels.is_among(users)
+    windows = _newest_windows(spark, inputs.windows, is_shown, newest_files)
+    if event_clock:
+        windows = windows.withColumn("processed_at", F.col("window_end"))
     return {
         "activity_kpis": panels.sum_up(recent),
         "activity_timeline": panels.chart_over_time(recent),
@@ -83,11 +125,12 @@ def refresh_panels(
 
 def condense_panels(spark: SparkSession, refreshed: Mapping[str, DataFrame]) -> DataFrame:
     """The panels as one narrow table, with a label and the leading figure of every line."""
+    has_ids = any("tx_id" in panel.columns for panel in refreshed.values())
     label_and_figure = {
         "activity_timeline": (iso_seconds("bucket_start"), "volume"),
         "volume_by_direction": ("direction", "volume"),
         "top_users_by_volume": ("user_id", "volume"),
-        "activity_feed": ("tx_id", "amount"),
+        "activity_feed": ("tx_id" if has_ids else "user_id", "amount"),
         "last_active_users": ("user_id", F.lit(None)),
         "scored_feed": ("user_id", "score"),
         "window_feed": ("user_id", "total_amount"),
@@ -102,11 +145,28 @@ def condense_panels(spark: SparkSession, refreshed: Mapping[str, DataFrame]) ->
     return reduce(DataFrame.union, tables)
 
 
-def _read_horizons(spark: SparkSession, folder: str, newest_files: int | None) -> DataFrame:
-    if newest_files is None:
-        return outputs.read_windows(spark, folder)
-    horizons = [outputs.read_windows(spark, f"{folder}/{h.name}", newest_files) for h in HORIZONS]
-    return reduce(DataFrame.unionByName, horizons)
+def _last_date_with_rows(log: DataFrame, folder: StoragePath) -> DataFrame | None:
+    """The newest date of the log that has rows; all of it if it is not split; None if empty."""
+    names = folder.matches("ingest_date=*") if "ingest_date" in log.columns else []
+    dates = (log.where(F.col("ingest_date") == name.partition("=")[2]) for name in reversed(names))
+    return next((rows for rows in chain(dates, [log]) if not rows.isEmpty()), None)
+
+
+def _newest_windows(
+    spark: SparkSession, folder: str, is_shown: Column, newest_files: int | None
+) -> DataFrame:
+    """Enough of a table of windows, or of each horizon's folder below it, to fill the panel."""
+    root = StoragePath(spark, folder)
+    if not any((root / horizon.name).exists() for horizon in HORIZONS):
+        return panels.end_of_window_table(outputs.read_windows(spark, folder), is_shown)
+
+    def read(name: str) -> DataFrame:
+        if newest_files is None and (root / name).last_match("processed_date=*"):
+            return panels.end_of_window_output(spark, f"{folder}/{name}", is_shown)
+        return outputs.read_windows(spark, f"{folder}/{name}", newest_files)
+
+    reads = [partial(read, name) for name in root.matches("[^_.]*")]
+    return reduce(DataFrame.unionByName, side_by_side(spark, *reads))
 
 
 def _line_per_column(figures: DataFrame) -> Column:

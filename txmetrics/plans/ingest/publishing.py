@@ -30,8 +30,10 @@ class Publisher:
 DEFAULT_PUBLISHER = Publisher()
 
 
-def encode_transfers(transfers: DataFrame, publisher: Publisher = DEFAULT_PUBLISHER) -> DataFrame:
-    """The ten message fields of each checked request, and their JSON text as `message`.
+def encode_transfers(
+    transfers: DataFrame, publisher: Publisher = DEFAULT_PUBLISHER, *kept: str
+) -> DataFrame:
+    """The ten message fields of each checked request, their JSON text as `message`, and `kept`.
 
     The amount goes to cents and the time to whole seconds. A request without a `tx_id` gets a
     UUID derived from the request. Publishing it again, as a retried task does, therefore repeats
@@ -48,7 +50,7 @@ def encode_transfers(transfers: DataFrame, publisher: Publisher = DEFAULT_PUBLIS
         }
     )
     message = F.to_json(F.struct(*MESSAGE.names), {"ignoreNullFields": "false"})
-    return fields.select("request_id", *MESSAGE.names, message.alias("message"))
+    return fields.select("request_id", *MESSAGE.names, message.alias("message"), *kept)
 
 
 def publish_funded(

@@ -4,7 +4,7 @@ Every debit has its credit, so balances always add up to the same total. The req
 batch all meet the balance from before it, so together they can overdraw an account.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmetrics.functions.legs import is_sent
@@ -14,7 +14,8 @@ from txmetrics.operators.joins import lookup
 from txmetrics.operators.running import running_sums
 from txmetrics.plans.ingest.parsing import split_into_legs
 from txmetrics.plans.ledger.funds import funded_requests, payable_requests
-from txmetrics.sources.scratch import materialize, scratch_folder
+from txmetrics.sources.paths import StoragePath
+from txmetrics.sources.scratch import scratch_folder
 from txmetrics.sources.tables import load, stored
 
 
@@ -48,25 +49,39 @@ def settle_day_by_day(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Settle each UTC date's requests as one batch, against the balances that earlier dates left.
 
     Returns each account's `closing_balance` and how many of its requests were funded and refused.
-    Only the dates run one after another; each batch is a distributed join and aggregate.
+    Only the dates run one after another; each batch is a distributed join and aggregate. An account
+    is carried from date to date only until its last request, and the others are added at the end.
     """
+    spark, day = requests.sparkSession, F.col("day")
+    folder = StoragePath(spark, scratch_folder(spark, "settlement"))
     payable = payable_requests(requests, accounts).select(
-        slot_of("requested_at", DAY).alias("day"), "request_id", "send_id", "receive_id", "amount"
+        "send_id", "receive_id", "amount", slot_of("requested_at", DAY).alias("day")
     )
-    # Stored in date order, so that a batch skips the files and pages of other dates.
-    batches = materialize(payable.orderBy("day", "request_id"), "requests")
-    days = sorted(row.day for row in batches.select("day").distinct().collect())
+    batches = stored(payable, f"{folder}/requests", partition_by=["day"])
+    days = sorted(int(name.partition("=")[2]) for name in (folder / "requests").matches("day=*"))
 
     none = F.lit(0).cast("long")
-    ledger = accounts.select(
+    last_days = batches.groupBy("send_id").agg(F.max(day)).toDF("account_id", "last_day")
+    opening = accounts.select(
         "account_id",
         none.alias("funded_count"),
         none.alias("refused_count"),
         F.col("balance").alias("closing_balance"),
     )
-    for day in days:
-        ledger = materialize(_settle_batch(batches.where(F.col("day") == day), ledger), "ledger")
-    return ledger
+    ledger, spent = opening.join(last_days, "account_id"), None
+    for today in days:
+        after = _settle_batch(batches.where(day == today), ledger)
+        sends_again = F.coalesce(F.col("last_day") > today, F.lit(False))
+        place = folder / f"ledger/day={today}"
+        after = stored(after.withColumn("open", sends_again), str(place), partition_by=["open"])
+        if spent:
+            spent.remove()
+        ledger, spent = after.where("open").drop("open"), place / "open=true"
+    if not days:
+        return opening
+    finished = spark.read.schema(opening.schema).parquet(f"{folder}/ledger").select(opening.columns)
+    never_sent = opening.join(last_days, "account_id", "left_anti")
+    return finished.union(never_sent).groupBy("account_id").agg(*_ledger_sums())
 
 
 def _settle_batch(batch: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -79,8 +94,12 @@ def _settle_batch(batch: DataFrame, ledger: DataFrame) -> DataFrame:
         (is_sent() & ~funded).cast("long").alias("refused_count"),
         F.when(~funded, 0.0).when(is_sent(), -amount).otherwise(amount).alias("closing_balance"),
     )
-    figures = [F.sum(name).alias(name) for name in ledger.columns if name != "account_id"]
-    return ledger.unionByName(entries).groupBy("account_id").agg(*figures)
+    together = ledger.unionByName(entries, allowMissingColumns=True)
+    return together.groupBy("account_id").agg(*_ledger_sums(), F.max("last_day").alias("last_day"))
+
+
+def _ledger_sums() -> list[Column]:
+    return [F.sum(n).alias(n) for n in ("funded_count", "refused_count", "closing_balance")]
 
 
 def draw_up_statements(requests: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txmetrics.operators.joins import lookup
+from txmetrics.operators.joins import key_filter, lookup
 from txmetrics.operators.trailing import Trailing, with_trailing_sums
 from txmetrics.schemas import NUMBER, TEXT, WHOLE, layout
 from txmetrics.sources.tables import save, stored
@@ -47,8 +47,13 @@ class Habits:
             senders=spark.read.schema(_SENDERS).parquet(f"{folder}/senders"),
         )
 
+    def of(self, sent: DataFrame) -> "Habits":
+        """Just the totals that a small batch of transfers needs, so that no others are shuffled."""
+        pairs, senders = key_filter(sent, _PAIR), key_filter(sent, ["user_id"])
+        return Habits(pairs(self.pairs), senders(self.senders))
+
     def describe(self, sent: DataFrame, were_learned: bool = False) -> DataFrame:
-        """Compare transfers, which may be a stream, with the stored ones, and add `pair_count`.
+        """Compare transfers with the stored ones, and add `pair_count`.
 
         If they `were_learned` from, each is compared with all but itself.
         """

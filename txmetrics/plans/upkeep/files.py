@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,9 +14,16 @@ from txmetrics.horizons import HORIZONS
 from txmetrics.operators.joins import lookup
 from txmetrics.operators.running import running_sums
 from txmetrics.schemas import FILE_LISTING
-from txmetrics.sources.folders import MIN_FILE_BYTES, list_data_files, read_with_origin
+from txmetrics.sources.folders import (
+    COMMIT_LOG,
+    MIN_FILE_BYTES,
+    list_data_files,
+    read_every_file,
+    read_with_origin,
+    stored_schema,
+)
 from txmetrics.sources.outputs import LIFETIME_OUTPUT, LOG_OUTPUT, WINDOWS_OUTPUT, window_output
-from txmetrics.sources.paths import StoragePath
+from txmetrics.sources.paths import StoragePath, count_input_files
 from txmetrics.sources.tables import load
 
 PROCESSOR_OUTPUTS = (LOG_OUTPUT, LIFETIME_OUTPUT, *map(window_output, HORIZONS))
@@ -64,8 +74,8 @@ def audit_outputs(
 ) -> DataFrame:
     """One row per output folder: whether it holds files yet, and what its data files hold.
 
-    `status` is 'OK' once there is any file, else 'WAIT'. A data file is bad if it is too small to
-    be Parquet or its footer cannot be read; rows are counted from the footers, without a scan.
+    `status` is 'OK' once there is any file, else 'WAIT'. A data file is bad unless all its rows can
+    be decoded. `row_count` leaves out the rows that an upsert or a repair has replaced.
     Nothing is changed, and nothing in a folder can fail the audit.
     """
     reports = [_audit_folder(spark, f"{output_base}/{name}", name) for name in names]
@@ -73,30 +83,59 @@ def audit_outputs(
 
 
 def _audit_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    files = list_data_files(spark, folder)
-    rows = read_with_origin(spark, folder, StructType()).groupBy("file_uri").count()
-    counted = rows.unionByName(_framed_as_parquet(files), allowMissingColumns=True)
-    per_file = counted.groupBy("file_uri").agg(F.sum("count").alias("count"))
-    readable = F.count("*")
-    newest_rows = F.max_by("count", F.struct("modified_at", "path"))
-    return files.join(per_file, "file_uri").agg(
+    files, schema = list_data_files(spark, folder), _schema_to_decode(spark, folder)
+    # Without columns Spark counts from the footers. A checksum makes it decode every value.
+    promised = read_every_file(spark, folder, StructType()).groupBy("file_uri").count()
+    decoded = (
+        read_every_file(spark, folder, schema)
+        .groupBy("file_uri")
+        .agg(F.count("*").alias("count"), F.max(F.hash("file_uri", *schema.names)).alias("sum"))
+        .dropna()
+    )
+    current = read_with_origin(spark, folder, schema).groupBy("file_uri").count()
+    sound = (
+        promised.join(decoded, promised.columns, "left_semi")
+        .union(_without_rows(files.join(promised, "file_uri", "left_anti")))
+        .join(current.toDF("file_uri", "current"), "file_uri", "left")
+    )
+    readable = F.count("count")
+    # A commit log also names files that have been archived since, and never an empty one.
+    has_commit_log = StoragePath(spark, f"{folder}/{COMMIT_LOG}").exists()
+    listed = F.count("*") if has_commit_log else count_input_files(files)
+    age = F.when(F.col("count").isNotNull(), F.struct("modified_at", "path"))
+    newest_rows = F.max_by("count", age)
+    return files.join(sound, "file_uri", "left").agg(
         F.lit(name).alias("output_name"),
         F.lit("OK" if StoragePath(spark, folder).holds_files() else "WAIT").alias("status"),
-        F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
-        (len(files.inputFiles()) - readable).alias("bad_file_count"),
+        F.coalesce(F.sum("current"), F.lit(0)).alias("row_count"),
+        (listed - readable).alias("bad_file_count"),
         readable.alias("file_count"),
         F.coalesce(newest_rows, F.lit(0)).alias("newest_file_rows"),
     )
 
 
-def _framed_as_parquet(files: DataFrame) -> DataFrame:
-    """The small files that start and end like Parquet. This tells one without rows from junk."""
-    content = F.col("content")
-    return (
-        files.where(F.col("size_bytes").between(MIN_FILE_BYTES, _MAX_BYTES_WITHOUT_ROWS))
-        .where(F.startswith(content, F.lit(b"PAR1")) & F.endswith(content, F.lit(b"PAR1")))
-        .select("file_uri")
-    )
+def _schema_to_decode(spark: SparkSession, folder: str) -> StructType:
+    """All stored columns; none if files disagree on a type, so that only footers are checked."""
+    try:
+        return stored_schema(spark, folder)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        return StructType()
+
+
+def _without_rows(files: DataFrame) -> DataFrame:
+    """The `file_uri` and a count of 0 for each small file whose footer says that it has no rows."""
+
+    @F.udf("boolean", useArrow=False)
+    def is_empty_table(content):
+        try:
+            return pq.read_metadata(pa.BufferReader(content)).num_rows == 0
+        except (OSError, pa.ArrowException):
+            return False
+
+    small = files.where(F.col("size_bytes").between(MIN_FILE_BYTES, _MAX_BYTES_WITHOUT_ROWS))
+    return small.where(is_empty_table("content")).select("file_uri", F.lit(0))
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

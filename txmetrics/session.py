@@ -1,10 +1,16 @@
 """Session set-up. No result depends on these settings, so any session can be passed in."""
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Spark's default, INT96, has no min/max statistics, so time filters could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -42,7 +48,25 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The results of independent actions, run all at once so that they share the cluster."""
+    # Set here, or one thread could take the settings back while another still needs them.
+    with default_settings(spark, PARQUET_SETTINGS), ThreadPoolExecutor(len(actions) or 1) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in started]
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions, or else one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured or spark.sparkContext.defaultParallelism)
+    """Spark's number of shuffle partitions; on a single machine that leaves it unset, one per core.
+
+    On a cluster it never depends on the executors present, since a checkpoint keeps it for good.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if is_single_machine(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))

@@ -5,6 +5,9 @@ Otherwise they are its top-level `part-*.parquet` files or, only if there are no
 `*.parquet` files at any depth outside hidden folders such as `_temporary`. Files that are
 corrupt, unfinished or gone give no rows, and so does a missing folder.
 
+Two hidden subfolders count too: `REBUILT` holds rows from before the folder's stream began, and
+`REPAIRS` is a table of rows that replace those with the same key.
+
 Files are listed when a reader is called, so all uses of its result see the same ones.
 """
 
@@ -19,11 +22,15 @@ from pyspark.sql.types import StructType
 from txmetrics.schemas import BYTES, TEXT, TIME, WHOLE, layout
 from txmetrics.sources.paths import StoragePath, escape_glob
 from txmetrics.sources.tables import empty
-from txmetrics.sources.versioned import is_versioned, newest_version
+from txmetrics.sources.versioned import is_versioned, newest_version, overlay
 
 # No Parquet file with rows is smaller than this.
 MIN_FILE_BYTES = 64
 
+COMMIT_LOG = "_spark_metadata"
+REBUILT = "_rebuilt/rows"
+REPAIRS = "_repairs"
+
 _PART_FILES = "part-*.parquet"
 _DATE_FOLDERS = "ingest_date=*"
 
@@ -45,15 +52,36 @@ def read_with_origin(
     spark: SparkSession, folder: str, schema: StructType, newest_files: int | None = None
 ) -> DataFrame:
     """Like `read_folder`, plus the `file_uri` that each row came from."""
-    reader = _tolerant_reader(spark, "parquet").schema(schema)
-    if newest_files is None:
-        rows = _load_data_files(spark, reader, folder)
+    root = StoragePath(spark, folder)
+    if newest_files is not None:
+        rows = read_paths(spark, _newest_paths(spark, folder, newest_files), schema)
+    elif is_versioned(root) and (version := newest_version(root)).keys:
+        rows = overlay(_read_parts(spark, folder, version.parts, schema), version.keys)
     else:
-        paths = _newest_paths(spark, folder, newest_files)
-        rows = reader.load(paths) if paths else None
-    if rows is None:
-        return empty(spark, StructType([*schema, _LISTING["file_uri"]]))
-    return rows.select(*schema.names, F.col("_metadata.file_path").alias("file_uri"))
+        rows = _read_files(spark, [folder, f"{folder}/{REBUILT}"], schema)
+    return with_repairs(rows, folder, schema)
+
+
+def read_every_file(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Like `read_with_origin`, but with the rows that later ones have replaced."""
+    return _read_files(spark, _with_hidden(folder), schema)
+
+
+def read_paths(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The readable rows of some files or flat folders, each with its `file_uri`."""
+    reader = _tolerant_reader(spark, "parquet").schema(schema).option("recursiveFileLookup", True)
+    scans = [reader.load([escape_glob(path) for path in paths])] if paths else []
+    return _union_with_origin(spark, scans, schema)
+
+
+def with_repairs(rows: DataFrame, folder: str, schema: StructType) -> DataFrame:
+    """Rows of `folder` with their `file_uri`, and all of its repairs in place of what they mend."""
+    spark = rows.sparkSession
+    repairs = StoragePath(spark, f"{folder}/{REPAIRS}")
+    if not is_versioned(repairs):
+        return rows
+    version = newest_version(repairs)
+    return overlay([rows, *_read_parts(spark, str(repairs), version.parts, schema)], version.keys)
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -70,7 +98,7 @@ def read_mixed_layouts(
     Columns align by name, and one that a file lacks is null in its rows. Executors read the
     footers to learn the columns. Without any readable file the result has all of `schema`.
     """
-    present = {name for folder in folders for name in _stored_columns(spark, folder)}
+    present = {name for folder in folders for name in stored_schema(spark, folder).names}
     known = StructType([field for field in schema if field.name in present]) or schema
     return read_folders(spark, folders, known).drop("source_file")
 
@@ -80,11 +108,25 @@ def list_data_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Files are opened only if `content` is used. The result's `inputFiles()` has the empty ones too.
     """
-    files = _load_data_files(spark, _tolerant_reader(spark, "binaryFile"), folder)
-    if files is None:
-        return empty(spark, _LISTING)
-    listing = files.select("path", "length", "modificationTime", "content", "_metadata.file_path")
-    return listing.toDF(*_LISTING.names)
+    listings = [
+        files.select("path", "length", "modificationTime", "content", "_metadata.file_path")
+        for source in _with_hidden(folder)
+        if (files := _load_data_files(spark, _tolerant_reader(spark, "binaryFile"), source))
+    ]
+    return reduce(DataFrame.union, listings, empty(spark, _LISTING))
+
+
+def stored_schema(spark: SparkSession, folder: str) -> StructType:
+    """The columns that any readable file has. Executors read the footers to learn them."""
+    for source in _with_hidden(folder):
+        reader = _tolerant_reader(spark, "parquet").option("mergeSchema", True)
+        try:
+            if rows := _load_data_files(spark, reader, source):
+                return rows.schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+    return StructType()
 
 
 def is_split_by_date(folder: StoragePath) -> bool:
@@ -100,18 +142,33 @@ def _newest_paths(spark: SparkSession, folder: str, limit: int) -> list[str]:
         .select("path")
         .take(limit)
     )
-    return [escape_glob(file.path) for file in newest]
+    return [file.path for file in newest]
+
+
+def _with_hidden(folder: str) -> list[str]:
+    return [folder, f"{folder}/{REBUILT}", f"{folder}/{REPAIRS}"]
+
 
+def _read_parts(
+    spark: SparkSession, folder: str, parts: Sequence[str], schema: StructType
+) -> list[DataFrame]:
+    return [read_paths(spark, [f"{folder}/{part}"], schema) for part in parts]
 
-def _stored_columns(spark: SparkSession, folder: str) -> list[str]:
-    reader = _tolerant_reader(spark, "parquet").option("mergeSchema", True)
-    try:
-        rows = _load_data_files(spark, reader, folder)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return []
-    return [] if rows is None else rows.columns
+
+def _read_files(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    scans = [
+        _load_data_files(spark, _tolerant_reader(spark, "parquet").schema(schema), folder)
+        for folder in folders
+    ]
+    return _union_with_origin(spark, [scan for scan in scans if scan is not None], schema)
+
+
+def _union_with_origin(
+    spark: SparkSession, scans: list[DataFrame], schema: StructType
+) -> DataFrame:
+    origin = F.col("_metadata.file_path").alias("file_uri")
+    nothing = [] if scans else [empty(spark, StructType([*schema, _LISTING["file_uri"]]))]
+    return reduce(DataFrame.union, [scan.select(*schema.names, origin) for scan in scans] + nothing)
 
 
 def _tolerant_reader(spark: SparkSession, file_format: str) -> DataFrameReader:
@@ -123,7 +180,7 @@ def _load_data_files(spark: SparkSession, reader: DataFrameReader, folder: str)
     literal = escape_glob(folder)
     if not root.exists():
         return None
-    if root.is_file() or (root / "_spark_metadata").exists():
+    if root.is_file() or (root / COMMIT_LOG).exists():
         return reader.load(literal)
     if is_versioned(root):
         parts = [f"{literal}/{part}" for part in newest_version(root).parts]

@@ -1,4 +1,12 @@
-"""The processor's output folders: their names, and how to read each back."""
+"""The processor's output folders: their names, their layout, and how to read each back.
+
+Stream, backfill and rebuild all store a horizon's windows as `processed_date=<d>/batch_id=<n>`.
+A batch's folder appears whole and never changes; repairs are laid over it when it is read.
+"""
+
+from collections.abc import Iterator
+from datetime import UTC, datetime
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +22,10 @@ from txmetrics.schemas import (
     WINDOW_METRICS,
     layout,
 )
-from txmetrics.sources.folders import is_split_by_date, read_folder
+from txmetrics.sources.commits import commit, refuse_streamed
+from txmetrics.sources.folders import is_split_by_date, read_folder, read_paths, with_repairs
 from txmetrics.sources.paths import StoragePath
-from txmetrics.sources.tables import empty
+from txmetrics.sources.tables import empty, save
 from txmetrics.sources.versioned import VersionedTable, is_versioned
 
 # Folder names below the output base.
@@ -24,6 +33,9 @@ LOG_OUTPUT = "recent_transactions"
 LIFETIME_OUTPUT = "lifetime"
 WINDOWS_OUTPUT = "windowed"
 
+# The batch that holds what was computed before any stream began.
+HISTORY_BATCH = -1
+
 # Window bounds nested as archives keep them, and as Spark's window() leaves them.
 _NESTED_BOUNDS = layout(
     time_window=STORED_WINDOWS["time_window"].dataType, window=layout(start=TIME, end=TIME)
@@ -57,6 +69,47 @@ def read_windows(spark: SparkSession, folder: str, newest_files: int | None = No
     return flatten_bounds(read_folder(spark, folder, any_layout, newest_files))
 
 
+def append_windows(windows: DataFrame, folder: str, batch_id: int) -> bool:
+    """Stamp and add one batch of a horizon's windows, unless it is there. Tells if it was added."""
+    root = StoragePath(windows.sparkSession, folder)
+    if root.last_match(f"processed_date=*/batch_id={batch_id}"):
+        return False
+    now = datetime.now(UTC)
+    stamped = windows.withColumn("processed_at", F.lit(now))
+    commit(stamped, folder, f"processed_date={now.date()}/batch_id={batch_id}")
+    return True
+
+
+def replace_windows(windows: DataFrame, folder: str) -> None:
+    """Make these the only windows of a horizon's folder, which no stream may have written."""
+    refuse_streamed(StoragePath(windows.sparkSession, folder))
+    now = datetime.now(UTC)
+    place = {"processed_date": F.lit(now.date()), "batch_id": F.lit(HISTORY_BATCH)}
+    stamped = windows.withColumns({"processed_at": F.lit(now), **place})
+    save(stamped, folder, "overwrite", list(place), spare_partitions=False)
+
+
+def newest_windows(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
+    """Ever more of a horizon's newest batches, and in the end all, without listing older ones.
+
+    Each comes with all repairs, which `is_repair` marks.
+    """
+    root = StoragePath(spark, folder)
+    batches = (
+        f"{folder}/{date}/{name}"
+        for date in reversed(root.matches("processed_date=*"))
+        for name in sorted((root / date).matches("batch_id=*"), key=lambda n: -int(n.split("=")[1]))
+    )
+    paths = list(islice(batches, 4))
+    while True:
+        rows = read_paths(spark, paths, WINDOW_METRICS).withColumn("file_uri", F.lit(None))
+        rows = with_repairs(rows, folder, WINDOW_METRICS)
+        yield rows.withColumn("is_repair", F.col("file_uri").isNotNull()).drop("file_uri")
+        if not (more := list(islice(batches, 7 * len(paths)))):
+            return
+        paths += more
+
+
 def flatten_bounds(windows: DataFrame) -> DataFrame:
     """Replace nested window bounds by `window_start` and `window_end`.
 

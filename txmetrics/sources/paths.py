@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def escape_glob(path: str) -> str:
@@ -13,6 +13,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """How many files Spark has listed for `rows`, without fetching their names from the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 class StoragePath:
     """A file or folder on any storage that the session's Hadoop settings can reach."""
 

@@ -1,7 +1,6 @@
 """Scratch space on storage that all executors share, so that losing one loses no work."""
 
 import atexit
-import re
 import shutil
 import tempfile
 from collections.abc import Iterator
@@ -12,6 +11,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txmetrics.session import is_single_machine
 from txmetrics.sources.paths import StoragePath
 from txmetrics.sources.tables import stored
 
@@ -71,7 +71,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     temporary = tempfile.mkdtemp(prefix="txmetrics-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)

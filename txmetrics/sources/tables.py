@@ -1,9 +1,7 @@
 """Reading and writing whole Parquet tables."""
 
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,6 +42,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the `TABLES` with the columns that its files have, which may be an older layout."""
+    return spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name))
+
+
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with the columns of `schema` and no rows."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -51,31 +54,26 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def save(
-    rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    partition_by: Sequence[str] = (),
+    spare_partitions: bool = True,
 ) -> None:
-    """Write `rows` as Parquet. Overwriting a partitioned table spares the other partitions."""
+    """Write `rows` as Parquet. Overwriting can `spare_partitions` that get no new rows."""
     with default_settings(rows.sparkSession, PARQUET_SETTINGS):
         writer = rows.write.mode(mode)
         if "window_start" in rows.columns:
             writer = writer.options(**_WINDOW_ENCODING)
         if partition_by:
-            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+            reach = "dynamic" if spare_partitions else "static"
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", reach)
         writer.parquet(path)
 
 
-def stored(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def stored(
+    rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write `rows` to `path` and return the written table."""
-    save(rows, path, mode)
+    save(rows, path, mode, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def stored_together(tables: Mapping[str, DataFrame], mode: str) -> list[DataFrame]:
-    """Like `stored` for each path and its rows, all at once, so that they share the cluster."""
-    spark = next(iter(tables.values())).sparkSession
-    # Set here, or one thread could take the settings back while another still needs them.
-    with default_settings(spark, PARQUET_SETTINGS), ThreadPoolExecutor(len(tables)) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(stored), rows, path, mode)
-            for path, rows in tables.items()
-        ]
-        return [write.result() for write in writes]

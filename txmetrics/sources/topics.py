@@ -5,15 +5,16 @@ Both give the columns of `schemas.TOPIC_RECORD`, so every job runs on either.
 
 from dataclasses import dataclass
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txmetrics.schemas import TOPIC_RECORD
-from txmetrics.sources.folders import read_folder
+from txmetrics.sources.commits import commit
 from txmetrics.sources.paths import StoragePath, escape_glob
-from txmetrics.sources.tables import save, table_path
+from txmetrics.sources.tables import table_path
 
 
 class Topic(Protocol):
@@ -22,8 +23,11 @@ class Topic(Protocol):
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The topic's records, from the earliest that it still holds."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Add one unkeyed record for the `msg_value` of each row."""
+    def publish(self, messages: DataFrame, once_as: str | None = None) -> None:
+        """Add one unkeyed record for the `msg_value` of each row.
+
+        A topic that can remember it skips a delivery whose name `once_as` it has seen before.
+        """
 
 
 @dataclass(frozen=True)
@@ -56,7 +60,7 @@ class KafkaTopic:
         )
         return from_kafka_records(reader.load())
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, once_as: str | None = None) -> None:
         values = messages.select(F.col("msg_value").cast("binary").alias("value"))
         values.write.format("kafka").options(**self.sink_options()).save()
 
@@ -71,19 +75,25 @@ class FolderTopic:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return stream_parquet(spark, self.path, TOPIC_RECORD, self.max_files_per_batch)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Each writing task is one partition; its offsets go on above all earlier ones."""
-        earlier = read_folder(messages.sparkSession, self.path, TOPIC_RECORD)
-        first_offset = earlier.agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+    def publish(self, messages: DataFrame, once_as: str | None = None) -> None:
+        """Each delivery is a subfolder that appears whole. One publisher writes at a time.
+
+        Every task of a delivery fills a new partition from offset 0, so there are no gaps.
+        """
+        folder = StoragePath(messages.sparkSession, self.path)
+        if once_as and folder.last_match(f"delivery=*-{escape_glob(once_as)}"):
+            return
+        last = folder.last_match("delivery=*")
+        number = int(last.removeprefix("delivery=").partition("-")[0]) + 1 if last else 1
         # The low 33 bits of this id count the rows of one task.
         row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
         records = messages.select(
-            F.spark_partition_id().cast("long").alias("msg_partition"),
-            (row_in_task + first_offset).alias("msg_offset"),
+            (F.spark_partition_id().cast("long") + (number << 20)).alias("msg_partition"),
+            row_in_task.alias("msg_offset"),
             F.current_timestamp().alias("kafka_ts"),
             F.col("msg_value").cast("binary"),
         )
-        save(records, self.path, "append")
+        commit(records, self.path, f"delivery={number:012d}-{once_as or uuid4().hex}")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ writer at a time.
 
 import json
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from functools import reduce
@@ -27,17 +29,23 @@ from txmetrics.sources.tables import empty, save
 _VERSIONS = "_versions"
 
 # How long superseded files stay, so that a read in progress can finish.
-READER_GRACE = timedelta(minutes=10)
+READER_GRACE = timedelta(minutes=2)
+
+_tables_in_use: ContextVar[list | None] = ContextVar("tables_in_use", default=None)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its subfolders, oldest first, and what the writer noted with it."""
+    """One state of a table: its subfolders, oldest first, and what the writer noted with it.
+
+    If there are `keys`, a row replaces those with its key in earlier subfolders.
+    """
 
     number: int = 0
     parts: Sequence[str] = ()
     batch_id: int | None = None
     notes: Mapping[str, Any] = field(default_factory=dict)
+    keys: Sequence[str] = ()
 
 
 def is_versioned(folder: StoragePath) -> bool:
@@ -53,6 +61,31 @@ def newest_version(folder: StoragePath) -> Version:
     return Version(**json.loads((folder / f"{_VERSIONS}/{name}").read_bytes()))
 
 
+def overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """For each key, the rows of the last layer that has it. The first layer may be large."""
+    base, *later = layers
+    if not later:
+        return base
+    numbered = [layer.withColumn("_order", F.lit(order)) for order, layer in enumerate(later)]
+    changes = reduce(DataFrame.unionByName, numbered)
+    if len(later) > 1:
+        changes = first_per_key(changes, keys, [F.desc("_order")])
+    untouched = lookup(base, changes.select(*keys), keys, "left_anti")
+    return untouched.unionByName(changes.select(base.columns))
+
+
+@contextmanager
+def tidy_versions() -> Iterator[None]:
+    """When the block ends, remove the versions that it wrote and superseded, however recently."""
+    token = _tables_in_use.set(tables := [])
+    try:
+        yield
+    finally:
+        _tables_in_use.reset(token)
+        for table in tables:
+            table.remove_superseded(timedelta(0))
+
+
 class VersionedTable:
     """A table that is replaced or appended to atomically.
 
@@ -60,6 +93,8 @@ class VersionedTable:
     left behind is ignored, never deleted.
     """
 
+    _keys: Sequence[str] = ()
+
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType, grace: timedelta = READER_GRACE
     ) -> None:
@@ -69,6 +104,8 @@ class VersionedTable:
         self._grace = grace
         self._written: list[str] = []
         self._superseded_at: dict[str, float] = {}
+        if (tables := _tables_in_use.get()) is not None:
+            tables.append(self)
 
     def current(self) -> Version:
         return newest_version(self._folder)
@@ -102,22 +139,22 @@ class VersionedTable:
         number = self.current().number + 1
         part = f"v{number}-{uuid4().hex[:12]}"
         save(rows.select(self._schema.names), f"{self._folder}/{part}")
-        version = Version(number, [*keep, part], batch_id, notes)
+        version = Version(number, [*keep, part], batch_id, notes, self._keys)
         pointer = f"{_VERSIONS}/{number:012d}.json"
         (self._folder / pointer).write_bytes(json.dumps(asdict(version)).encode())
-        self._remove_superseded(set(keep))
-        self._written += [pointer, part]
+        self._superseded_at |= dict.fromkeys(set(self._written) - set(keep), time.monotonic())
+        self._written = [*(name for name in self._written if name in keep), pointer, part]
+        self.remove_superseded(self._grace)
 
     def append(self, rows: DataFrame, batch_id: int | None = None, **notes: Any) -> None:
         """Add `rows` without rewriting what is there."""
         self.replace(rows, batch_id, self.current().parts, **notes)
 
-    def _remove_superseded(self, in_use: set[str]) -> None:
-        now = time.monotonic()
-        for name in [name for name in self._written if name not in in_use]:
-            if now - self._superseded_at.setdefault(name, now) >= self._grace.total_seconds():
+    def remove_superseded(self, grace: timedelta) -> None:
+        """Remove the files that this object wrote and superseded at least `grace` ago."""
+        for name, since in list(self._superseded_at.items()):
+            if time.monotonic() - since >= grace.total_seconds():
                 (self._folder / name).remove()
-                self._written.remove(name)
                 del self._superseded_at[name]
 
 
@@ -140,29 +177,15 @@ class KeyedTable(VersionedTable):
         self._keys = keys
         self._max_upserts = max_upserts
 
-    def read(self) -> DataFrame:
-        parts = self.current().parts
-        if len(parts) <= 1:
-            return self.read_parts(parts)
-        return self._overlay(self.read_parts(parts[:1]), self._newest_rows(parts[1:]))
+    def read(self, cut: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. A `cut` to some keys is applied before anything is shuffled."""
+        parts = [self.read_parts([part]) for part in self.current().parts] or [self.read_parts([])]
+        return overlay([cut(rows) for rows in parts], self._keys)
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, **notes: Any) -> None:
         """Insert `rows`, which have distinct keys, in place of any stored rows with those keys."""
         if len(self.current().parts) > self._max_upserts:
-            self.replace(self._overlay(self.read(), rows).hint("rebalance"), batch_id)
+            merged = overlay([self.read(), rows], self._keys)
+            self.replace(merged.hint("rebalance"), batch_id, **notes)
         else:
-            self.append(rows, batch_id)
-
-    def _newest_rows(self, parts: Sequence[str]) -> DataFrame:
-        if len(parts) == 1:
-            return self.read_parts(parts)
-        scans = [
-            self.read_parts([part]).withColumn("_order", F.lit(order))
-            for order, part in enumerate(parts)
-        ]
-        changes = reduce(DataFrame.unionByName, scans)
-        return first_per_key(changes, self._keys, [F.desc("_order")]).drop("_order")
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        untouched = lookup(older, newer.select(*self._keys), self._keys, "left_anti")
-        return untouched.unionByName(newer.select(self._schema.names))
+            self.append(rows, batch_id, **notes)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txmetrics.functions.scores import DEFAULT_THRESHOLDS, Thresholds, is_flagged, score, severity
-from txmetrics.operators.joins import lookup
+from txmetrics.operators.joins import key_filter, lookup
 from txmetrics.operators.trailing import Trailing, with_trailing_sums
 from txmetrics.plans.alerts.scoring import grade, newest_averages
 from txmetrics.plans.ingest.parsing import message_legs
@@ -20,7 +20,6 @@ from txmetrics.streaming.sinks import (
     cached,
     drain,
     read_output,
-    start_appending,
     start_per_batch,
     write_batch,
 )
@@ -52,8 +51,15 @@ def start_baseline_alerts(
     The averages are picked and copied once, as the query starts, rather than for every batch.
     """
     baselines = materialize(newest_averages(snapshots), "baselines")
-    alerts = grade(lookup(legs, baselines, USER_KEY), thresholds).where(is_flagged())
-    return start_appending(alerts.select(ALERTS.names), settings, ALERTS_OUTPUT)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            own = key_filter(batch, USER_KEY)(baselines)
+            alerts = grade(lookup(batch, own, USER_KEY), thresholds).where(is_flagged())
+            write_batch(alerts.select(ALERTS.names), settings.output(ALERTS_OUTPUT), batch_id)
+
+    needed = legs.select([name for name in legs.columns if name in ALERTS.names])
+    return start_per_batch(needed, settings, ALERTS_OUTPUT, handle)
 
 
 def start_running_alerts(
@@ -71,8 +77,7 @@ def start_running_alerts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if totals.holds_batch(batch_id):
             return
-        earlier = totals.read()
-        with cached(batch):
+        with cached(batch), cached(totals.read(key_filter(batch, USER_KEY))) as earlier:
             alerts = _score_so_far(batch, earlier, thresholds).where(is_flagged())
             # The totals go last: a failure before that repeats the batch from the old ones.
             write_batch(alerts, settings.output(RUNNING_ALERTS_OUTPUT), batch_id)

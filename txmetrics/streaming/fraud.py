@@ -15,7 +15,14 @@ from txmetrics.sources.scratch import materialize, scratch_folder
 from txmetrics.sources.tables import load, table_path
 from txmetrics.sources.topics import stream_parquet
 from txmetrics.streaming.replay import replay_settings
-from txmetrics.streaming.sinks import StreamSettings, drain, read_output, start_appending
+from txmetrics.streaming.sinks import (
+    StreamSettings,
+    cached,
+    drain,
+    read_output,
+    start_per_batch,
+    write_batch,
+)
 
 FRAUD_SCORES_OUTPUT = "fraud_scores"
 FRAUD_SCORES = layout(
@@ -43,8 +50,14 @@ def start_fraud_scoring(legs: DataFrame, folder: str, settings: StreamSettings)
     """
     habits = Habits.load(legs.sparkSession, f"{folder}/habits")
     model = LogisticRegressionModel.load(f"{folder}/model")
-    scores = predict_fraud(model, habits.describe(legs.where(is_sent())))
-    return start_appending(scores.select(FRAUD_SCORES.names), settings, FRAUD_SCORES_OUTPUT)
+
+    def handle(sent: DataFrame, batch_id: int) -> None:
+        with cached(sent):
+            scores = predict_fraud(model, habits.of(sent).describe(sent))
+            output = settings.output(FRAUD_SCORES_OUTPUT)
+            write_batch(scores.select(FRAUD_SCORES.names), output, batch_id)
+
+    return start_per_batch(legs.where(is_sent()), settings, FRAUD_SCORES_OUTPUT, handle)
 
 
 def stream_fraud_scoring(

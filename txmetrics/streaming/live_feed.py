@@ -3,21 +3,19 @@
 import logging
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from dataclasses import replace
+from contextlib import AbstractContextManager, contextmanager
 from datetime import timedelta
 from threading import Event
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from txmetrics.operators.ranking import newest_time
 from txmetrics.plans.alerts.scoring import SCORE_COLUMNS
 from txmetrics.plans.dashboard.panels import is_among, list_last_users, list_scored_legs
+from txmetrics.plans.dashboard.refresh import EventClock
 from txmetrics.plans.ingest.parsing import message_legs
-from txmetrics.schemas import ACTIVITY_LOG, LEG_COLUMNS
-from txmetrics.sources.folders import read_folder
-from txmetrics.sources.outputs import LIFETIME_OUTPUT, LOG_OUTPUT, read_lifetime
+from txmetrics.schemas import LEG_COLUMNS
+from txmetrics.sources.outputs import LIFETIME_OUTPUT, LOG_OUTPUT, read_lifetime, read_log
 from txmetrics.streaming.activity import start_activity_log
 from txmetrics.streaming.lifetime import start_lifetime_snapshot
 from txmetrics.streaming.replay import replay_settings, replay_topic
@@ -28,26 +26,38 @@ logger = logging.getLogger(__name__)
 REFRESH_INTERVAL = timedelta(seconds=5)
 
 
-def read_scored_feed(spark: SparkSession, output_base: str) -> DataFrame:
+def read_scored_feed(
+    spark: SparkSession, output_base: str, clock: EventClock | None = None
+) -> DataFrame:
     """The scored feed by event time, from what the processor has committed so far.
 
     It is empty before the first output, and never sees an unfinished file or half a snapshot.
+    With the `clock` of earlier refreshes, finished dates of the log are read only if needed.
     """
-    legs = read_folder(spark, f"{output_base}/{LOG_OUTPUT}", ACTIVITY_LOG).select(*LEG_COLUMNS)
+    log = read_log(spark, f"{output_base}/{LOG_OUTPUT}")
+    needed = [name for name in log.columns if name in (*LEG_COLUMNS, "ingest_date")]
+    legs, end = (clock or EventClock()).view(log.select(needed))
     snapshot = read_lifetime(spark, f"{output_base}/{LIFETIME_OUTPUT}")
-    end = newest_time(legs, "event_time")
     feed = list_scored_legs(legs, snapshot, is_among(list_last_users(legs, end)), end)
     return feed.select("line_no", *LEG_COLUMNS, *SCORE_COLUMNS)
 
 
-@contextmanager
 def watch_scored_feed(
     spark: SparkSession,
     output_base: str,
     show: Callable[[list[Row]], None],
     every: timedelta = REFRESH_INTERVAL,
-) -> Iterator[None]:
-    """While the block runs, pass the feed's lines to `show`: at once, and then after each pause.
+) -> AbstractContextManager[None]:
+    """While the block runs, pass the feed's lines to `show` again and again."""
+    clock = EventClock()
+    return repeating(
+        spark, lambda: show(sorted(read_scored_feed(spark, output_base, clock).collect())), every
+    )
+
+
+@contextmanager
+def repeating(spark: SparkSession, refresh: Callable[[], None], every: timedelta) -> Iterator[None]:
+    """While the block runs, call `refresh`: at once, and then after each pause.
 
     An error in a refresh is raised when the block ends.
     """
@@ -55,7 +65,7 @@ def watch_scored_feed(
 
     def keep_refreshing() -> None:
         while True:
-            show(sorted(read_scored_feed(spark, output_base).collect()))
+            refresh()
             if done.wait(every.total_seconds()):
                 return
 
@@ -79,7 +89,7 @@ def live_scored_feed(
     every: timedelta = REFRESH_INTERVAL,
 ) -> DataFrame:
     """Watch the scored feed while the archived topic streams in, and return its final state."""
-    settings = replace(replay_settings(spark), trigger=timedelta(milliseconds=100))
+    settings = replay_settings(spark, live=True)
     replay = replay_topic(spark, data_dir)
     legs = message_legs(replay.stream)
     outputs = (start(legs, settings) for start in (start_activity_log, start_lifetime_snapshot))

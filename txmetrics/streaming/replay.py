@@ -4,6 +4,7 @@ The rows are delivered unchanged, in instalments, to a folder that the job strea
 """
 
 from collections.abc import Callable, Iterator
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,11 @@ def replay_topic(spark: SparkSession, data_dir: str) -> Replay:
     return replay_in_time_order(load(spark, data_dir, "transfer_messages"), "kafka_ts")
 
 
-def replay_settings(spark: SparkSession) -> StreamSettings:
-    """Settings for a job that starts afresh, takes what has arrived and stops."""
+def replay_settings(spark: SparkSession, live: bool = False) -> StreamSettings:
+    """Settings for a job that starts afresh, takes what has arrived and stops.
+
+    If `live`, it keeps running instead, and takes each delivery at once.
+    """
     folder = scratch_folder(spark, "stream")
-    return StreamSettings(f"{folder}/output", f"{folder}/checkpoints", trigger=None)
+    trigger = timedelta(milliseconds=50) if live else None
+    return StreamSettings(f"{folder}/output", f"{folder}/checkpoints", trigger)

@@ -3,6 +3,7 @@
 Spark's `session_window` brings all of a sender's rows to one task, and an exact count of receivers
 would put them all in one state row. A busy sender never pauses, so that row would grow for ever.
 This job instead carries one row per open session and receiver, in a table inside its checkpoint.
+A batch shuffles only the rows of its own senders and of the sessions that it closes.
 """
 
 from datetime import timedelta
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txmetrics.functions.times import micros, slot_of
-from txmetrics.operators.joins import lookup
+from txmetrics.operators.joins import batch_keys, lookup
 from txmetrics.operators.sessions import label_sessions
 from txmetrics.plans.ingest.parsing import valid_transfers
 from txmetrics.schemas import NUMBER, TEXT, TIME, WHOLE, layout
+from txmetrics.session import shuffle_partitions
 from txmetrics.sources.topics import whole_topic
 from txmetrics.sources.versioned import VersionedTable
 from txmetrics.streaming.replay import replay_settings
@@ -70,12 +72,16 @@ def start_sessions(
             advanced = F.greatest(newest - micros(settings.watermark_delay), F.lit(before))
             watermark = batch.agg(advanced).first()[0]
             timely = batch.where(~_has_closed(gap, before))
-            with cached(_merge_shares(timely.unionByName(carried.read()), gap)) as shares:
+            stored, senders = carried.read(), batch_keys(timely, ["send_id"])
+            resumed, idle = (lookup(stored, senders, ["send_id"], how) for how in ("semi", "anti"))
+            with cached(_merge_shares(timely.unionByName(resumed), gap)) as merged:
+                shares = merged.unionByName(idle)
                 closed = _sum_up(shares.where(_has_closed(gap, watermark)))
                 # The open ones go last: a failure before that repeats the batch from the old ones.
                 write_batch(closed, settings.output(SESSIONS_OUTPUT), batch_id)
                 still_open = shares.where(~_has_closed(gap, watermark))
-                carried.replace(still_open.hint("rebalance"), batch_id, watermark=watermark)
+                files = shuffle_partitions(batch.sparkSession)
+                carried.replace(still_open.coalesce(files), batch_id, watermark=watermark)
 
     singles = transfers.select(
         "send_id", "receive_id", "event_time", "event_time", F.lit(1).cast("long"), "amount"

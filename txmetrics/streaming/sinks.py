@@ -1,5 +1,6 @@
 """Starting, running and stopping queries, each with its own output folder and checkpoint."""
 
+import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -13,8 +14,11 @@ from pyspark.sql.types import StructType
 from txmetrics.functions.times import micros
 from txmetrics.horizons import TRIGGER_INTERVAL, WATERMARK_DELAY
 from txmetrics.session import PARQUET_SETTINGS, default_settings, shuffle_partitions
+from txmetrics.sources.commits import commit, mark_streamed
 from txmetrics.sources.paths import StoragePath
-from txmetrics.sources.tables import empty, save
+from txmetrics.sources.tables import empty
+
+logger = logging.getLogger(__name__)
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
@@ -92,8 +96,13 @@ def start_per_batch(
 
 
 def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Add one batch's rows to `folder`. A retry takes the place of the earlier attempt."""
-    save(rows, f"{folder}/batch_id={batch_id}", "overwrite")
+    """Add one batch's rows to `folder`, whole and once."""
+    name = f"batch_id={batch_id}"
+    if StoragePath(rows.sparkSession, f"{folder}/{name}").exists():
+        # Spark commits a stateful query's batch only if its rows are computed, also on a retry.
+        rows.write.format("noop").mode("append").save()
+    else:
+        commit(rows, folder, name)
 
 
 def read_output(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -139,6 +148,8 @@ def _start(
         writer = writer.trigger(processingTime=interval(settings.trigger))
     output, checkpoint = settings.output(name), settings.checkpoint(name)
     _refuse_foreign_output(StoragePath(spark, output), StoragePath(spark, checkpoint))
+    mark_streamed(StoragePath(spark, output))
+    logger.info("starting %s, which writes to %s", name, output)
     writer = writer.queryName(output).option("checkpointLocation", checkpoint)
     # A query copies the session's settings as it starts.
     with default_settings(spark, _query_settings(spark, checkpoint)):
@@ -147,7 +158,8 @@ def _start(
 
 def _refuse_foreign_output(output: StoragePath, checkpoint: StoragePath) -> None:
     """A new checkpoint numbers its batches from 0, so they would pass for repeats of old ones."""
-    if not checkpoint.exists() and output.last_match("{_spark_metadata/*,batch_id=*,part-*}"):
+    written = "{_spark_metadata/*,batch_id=*,processed_date=*,part-*}"
+    if not checkpoint.exists() and output.last_match(written):
         raise RuntimeError(f"{output} is in use; a new checkpoint needs a new output folder")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txmetrics.operators.joins import key_filter
 from txmetrics.plans.ingest.parsing import valid_transfers
 from txmetrics.plans.ledger.funds import with_parties
 from txmetrics.plans.ledger.settlement import sum_movements
@@ -11,7 +12,13 @@ from txmetrics.schemas import MESSAGE_KEY, NUMBER, TEXT, TIME, layout
 from txmetrics.sources.tables import load
 from txmetrics.sources.versioned import KeyedTable
 from txmetrics.streaming.replay import replay_settings, replay_topic
-from txmetrics.streaming.sinks import StreamSettings, read_output, start_per_batch, write_batch
+from txmetrics.streaming.sinks import (
+    StreamSettings,
+    cached,
+    read_output,
+    start_per_batch,
+    write_batch,
+)
 
 UNIQUE_OUTPUT = "unique_transfers"
 UNIQUE_TRANSFERS = layout(tx_id=TEXT, send_id=TEXT, receive_id=TEXT, amount=NUMBER, event_time=TIME)
@@ -67,14 +74,17 @@ def start_balances(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.holds_batch(batch_id):
             return
-        known = with_parties(batch, accounts, "inner")
-        moved = sum_movements(known).toDF("account_id", "paid", "got")
-        paid, got = F.col("paid"), F.col("got")
-        changes = {"debits": paid, "credits": got, "closing_balance": got - paid}
-        updated = moved.join(table.read(), "account_id").withColumns(
-            {name: F.col(name) + change for name, change in changes.items()}
-        )
-        table.upsert(updated, batch_id)
+        with cached(batch):
+            ids = batch.select(F.explode(F.array("send_id", "receive_id")).alias("account_id"))
+            of_parties = key_filter(ids, ["account_id"])
+            known = with_parties(batch, of_parties(accounts), "inner")
+            moved = sum_movements(known).toDF("account_id", "paid", "got")
+            paid, got = F.col("paid"), F.col("got")
+            changes = {"debits": paid, "credits": got, "closing_balance": got - paid}
+            updated = moved.join(table.read(of_parties), "account_id").withColumns(
+                {name: F.col(name) + change for name, change in changes.items()}
+            )
+            table.upsert(updated, batch_id)
 
     needed = transfers.select("send_id", "receive_id", "amount")
     return start_per_batch(needed, settings, BALANCES_OUTPUT, handle)
