@@ -15,7 +15,7 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def summaries(rows):
     """For each conversation: its rows, their digest, and the size and digest of its loss text."""
-    rows = [(conv, turn is None, turn or 0, role or "", text or "") for conv, turn, role, text in rows]
+    rows = [(conv, at is None, at or 0, role or "", text or "") for conv, at, role, text in rows]
     for conv_id in {row[0] for row in rows}:
         own = [row[2:] for row in sorted(row[1:] for row in rows if row[0] == conv_id)]
         turns = "".join(f"{role}\n{text}\n" for role, text in own)

@@ -11,7 +11,7 @@ from tests.llm.texts import LONG_TEXTS, ODD_TEXTS, documents, table_column
 from txmetrics.llm.inputs import tokenizer_path
 from txmetrics.llm.queries import PIECE_MODEL
 
-CLASHING = ("document", "kept", "n_words", "fingerprint", "contaminated", "secrets", "ids", "line_no")
+CLASHING = ("document", "kept", "n_words", "fingerprint", "contaminated", "secrets", "ids", "copy")
 
 
 def test_every_stage_takes_effect(spark, small_data, tmp_path):
@@ -50,7 +50,8 @@ def test_stage_takes_odd_rows_and_no_rows(spark, small_data, name, stage):
         {"lang": nothing, "source": nothing, "n_chars": nothing.cast("long")}
         | {column: F.lit("own") for column in CLASHING}
     )
-    docs = docs.union(docs.where("doc_id = 4")).union(docs.limit(1).withColumn("doc_id", F.lit(None)))
+    repeated = docs.where("doc_id = 4")
+    docs = docs.union(repeated).union(repeated.withColumn("doc_id", F.lit(None)))
 
     result = stage(spark, docs, small_data)
 

@@ -37,7 +37,9 @@ def brute_force(texts, items, window):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 3), max_size=200), st.lists(st.integers(1, 4), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 3), max_size=200), st.lists(st.integers(1, 4), min_size=1, max_size=4)
+)
 def test_index_finds_exactly_the_occurrences(body, phrase):
     text = [*body, 0]
 
@@ -74,7 +76,8 @@ def test_a_twentieth_is_contaminated_and_hits_can_be_cut(spark):
 
 
 def test_job_matches_brute_force_without_a_shuffle(spark, medium_data):
-    items = zip(*(table_column(medium_data, "benchmark", c) for c in ("item_id", "text")), strict=True)
+    ids, texts = (table_column(medium_data, "benchmark", name) for name in ("item_id", "text"))
+    items = zip(ids, texts, strict=True)
     expected = brute_force(table_column(medium_data, "documents", "text"), items, 13)
 
     overlap = benchmark_overlap(spark, medium_data)
@@ -90,4 +93,5 @@ def test_either_table_may_be_empty(spark):
     nothing, item = (spark.createDataFrame(rows, BENCHMARK) for rows in ([], [(1, "a")]))
 
     assert find_contamination(documents(spark, []), item).collect() == []
-    assert find_contamination(documents(spark, ["a b"]), nothing).first()[2:] == (2, [], [], 0, False)
+    [clean] = find_contamination(documents(spark, ["a b"]), nothing).collect()
+    assert clean[2:] == (2, [], [], 0, False)

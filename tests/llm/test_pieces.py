@@ -46,7 +46,8 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, model, library):
 def test_job_encodes_and_restores_every_document(spark, small_data, library):
     rows = in_order(piece_round_trip(spark, small_data))
 
-    assert [row.ids for row in rows] == library.encode(table_column(small_data, "documents", "text"))
+    texts = table_column(small_data, "documents", "text")
+    assert [row.ids for row in rows] == library.encode(texts)
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in rows)
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 

@@ -65,13 +65,15 @@ def test_distances_are_to_the_own_language_or_else_the_nearest(spark):
 
     assert [row.reference_lang for row in rows] == ["de", "en", "de", "de"]
     assert [row.kept for row in rows] == [True, False, True, True]
-    assert rows[0].class_distance == pytest.approx(distance([14, 3, 1, 1, 1], [0.9, 0.05, 0, 0.05, 0]))
+    by_class = distance([14, 3, 1, 1, 1], REFERENCES[1].class_shares)
+    assert rows[0].class_distance == pytest.approx(by_class)
     assert rows[0].word_distance == pytest.approx(distance([2, 1, 3], [0.3, 0.2, 0.5]))
     assert rows[1].word_distance == pytest.approx(distance([0, 0, 6], [0.3, 0.2, 0.5]))
 
 
 def test_references_count_all_words_and_resist_junk(spark):
-    rows = [("en", "The cat the cat the dog.")] * 2 + [("en", "#### $$$$"), ("en", None), ("x", "a")]
+    rows = [("en", "The cat the cat the dog.")] * 2
+    rows += [("en", "#### $$$$"), ("en", None), ("x", "a")]
     docs = spark.createDataFrame(rows, "lang string, text string")
 
     [english] = learn_references(docs, common_words=2, min_documents=2)

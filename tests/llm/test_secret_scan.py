@@ -104,7 +104,8 @@ def test_job_lists_the_spans_and_spares_prose(spark, small_data, prose):
     rows = in_order(secret_findings(spark, small_data))
 
     assert [row.spans for row in rows] == listed
-    assert [row.base_sha256 for row in rows] == [hashlib.sha256(s.encode()).hexdigest() for s in listed]
+    digests = [hashlib.sha256(spans.encode()).hexdigest() for spans in listed]
+    assert [row.base_sha256 for row in rows] == digests
     assert [row.n_hex for row in rows] == [spans.count("hex") for spans in listed]
 
 

@@ -85,7 +85,8 @@ def test_repeated_rows_and_null_ids_are_all_written(spark, tmp_path):
 
     write_tokens(docs, str(tmp_path), tokenizer_path(BYTE_LEVEL), 2)
 
-    assert in_order(read_index(spark, str(tmp_path)), "start") == [(None, 0, 2), (1, 2, 3), (1, 5, 3)]
+    index = read_index(spark, str(tmp_path))
+    assert in_order(index, "start") == [(None, 0, 2), (1, 2, 3), (1, 5, 3)]
 
 
 def test_an_empty_table_gives_an_empty_folder(spark, tmp_path):

@@ -29,7 +29,8 @@ def test_held_out_labels_are_predicted_but_never_learned(spark, medium_data, tmp
     assert [rows[doc_id].held_out for doc_id in labels.doc_id] == list(held)
     predicted = labels.doc_id[held].map(lambda doc_id: rows[doc_id].predicted)
     assert (predicted == labels.toxic[held]).mean() >= 0.93
-    assert all(row.score == pytest.approx(rows[row.doc_id].score, abs=1e-4) for row in with_wrong_labels)
+    for row in with_wrong_labels:
+        assert row.score == pytest.approx(rows[row.doc_id].score, abs=1e-4)
 
 
 def test_counterfactuals_stop_group_names_from_being_toxic(spark):
@@ -66,7 +67,9 @@ def test_every_text_is_scored_to_its_end(spark):
     assert toxic > 0.99
 
 
-@pytest.mark.parametrize("rows", [[], [("fine", 0), (None, 0), ("odd", None)], [("", 1), (None, 0)]])
+@pytest.mark.parametrize(
+    "rows", [[], [("fine", 0), (None, 0), ("odd", None)], [("", 1), (None, 0)]]
+)
 def test_labels_that_teach_nothing_give_one_low_score(spark, rows):
     model = train_toxicity(spark.createDataFrame(rows, LABELLED))
 

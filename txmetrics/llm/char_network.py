@@ -104,6 +104,11 @@ def fit_network(
     return network
 
 
+def in_context(text: str, start: int, end: int) -> Finding:
+    before = text[max(start - CONTEXT_CHARS, 0) : start]
+    return before, text[start:end], text[end : end + CONTEXT_CHARS]
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
@@ -113,8 +118,7 @@ def _pieces(before: str, text: str, after: str) -> Iterator[Finding]:
     whole, size = before + text + after, min(len(text), _CANDIDATE_BYTES)
     last = len(before) + len(text) - size
     for at in (*range(len(before), last, _CANDIDATE_BYTES), last):
-        end = at + size
-        yield whole[max(at - CONTEXT_CHARS, 0) : at], whole[at:end], whole[end : end + CONTEXT_CHARS]
+        yield in_context(whole, at, at + size)
 
 
 def encode_findings(findings: Sequence[Finding]) -> tuple[np.ndarray, np.ndarray]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from txmetrics.llm.expressions import let, whole_text
 from txmetrics.llm.runtime import ship_library
+from txmetrics.llm.words import SPANS
 from txmetrics.operators.running import running_sums
 from txmetrics.operators.skew import isolate_busy_keys
 
@@ -55,20 +56,18 @@ def format_conversations(
         end, segment = F.col("end"), F.col("segment")
         start = end - F.col("count")
         segments = F.sequence(F.floor(start / segment_rows), F.floor((end - 1) / segment_rows))
-        copies = F.least(end, (segment + 1) * segment_rows) - F.greatest(start, segment * segment_rows)
+        first = segment * segment_rows
+        copies = F.least(end, first + segment_rows) - F.greatest(start, first)
         return (
             ends.withColumn("segment", F.explode(segments))
             .withColumn("copies", copies.cast("int"))
             .drop("count", "end")
         )
 
-    segmented = isolate_busy_keys(
-        rows,
-        ["conv_id"],
-        segment_rows,
-        quiet=lambda short: short.withColumns({"segment": F.lit(0).cast("long"), "copies": F.lit(1)}),
-        busy=in_segments,
-    )
+    def in_one(short: DataFrame) -> DataFrame:
+        return short.withColumns({"segment": F.lit(0).cast("long"), "copies": F.lit(1)})
+
+    segmented = isolate_busy_keys(rows, ["conv_id"], segment_rows, quiet=in_one, busy=in_segments)
     collected = F.sort_array(F.collect_list(F.struct(*_ORDER, "copies")))
     in_order = F.flatten(F.transform(collected, lambda row: F.array_repeat(row, row["copies"])))
     merged = segmented.groupBy("conv_id", "segment").agg(_merge_roles(in_order).alias("turns"))
@@ -179,7 +178,7 @@ def _loss_spans(turns: Column, loss_role: str) -> Column:
             lambda after: walk(after["at"] + len(TURN_END) - len(PART), after["spans"]),
         )
 
-    start = walk(F.lit(0), F.array()).cast("struct<at int, spans array<struct<start int, end int>>>")
+    start = walk(F.lit(0), F.array()).cast(f"struct<at: int, spans: {SPANS}>")
     return F.aggregate(turns, start, over_turn, lambda after: after["spans"])
 
 

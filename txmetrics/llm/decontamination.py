@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from txmetrics.llm.expressions import let, whole_text
 from txmetrics.llm.fm_index import FmIndex, ranges
 from txmetrics.llm.runtime import map_texts, store_step, unused_name
-from txmetrics.llm.words import byte_table, expand, find_words, list_array, merged_spans
+from txmetrics.llm.words import SPANS, byte_table, expand, find_words, list_array, merged_spans
 
 # Words are ASCII letters and digits and all that is not ASCII.
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _SEPARATOR_CLASS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD_TABLE = byte_table(_SEPARATORS, lower_case=True)
-_SPANS = "array<struct<start: int, end: int>>"
 
 
 def find_contamination(
@@ -53,7 +52,7 @@ def find_contamination(
         return map_texts(
             rows,
             lambda texts: windows.value.search(texts),
-            f"n_words long, hit_spans {_SPANS}, item_ids array<string>",
+            f"n_words long, hit_spans {SPANS}, item_ids array<string>",
             slice_bytes=shard_bytes,
         )
 
@@ -137,7 +136,8 @@ def _join_passes(docs: DataFrame, passes: DataFrame) -> DataFrame:
         def append_after(last: Column) -> Column:
             longer = last.withField("end", F.greatest(last["end"], span["end"]))
             joined = F.array_append(F.slice(spans, 1, F.size(spans) - 1), longer)
-            return F.when(span["start"] <= last["end"], joined).otherwise(F.array_append(spans, span))
+            apart = F.array_append(spans, span)
+            return F.when(span["start"] <= last["end"], joined).otherwise(apart)
 
         return let(F.try_element_at(spans, F.lit(-1)), append_after)
 
@@ -147,7 +147,7 @@ def _join_passes(docs: DataFrame, passes: DataFrame) -> DataFrame:
     name = unused_name(docs, "found")
     columns = {
         "n_words": F.max("n_words"),
-        "hit_spans": F.aggregate(gathered("hit_spans"), F.array().cast(_SPANS), merge),
+        "hit_spans": F.aggregate(gathered("hit_spans"), F.array().cast(SPANS), merge),
         "item_ids": gathered("item_ids"),
     }
     found = F.struct([value.alias(column) for column, value in columns.items()])

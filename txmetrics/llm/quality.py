@@ -130,7 +130,8 @@ def judge_quality(
     text, which fails as too short, and without any reference, where only the base rules apply.
     """
     rules = rules or QualityRules()
-    work = {name: unused_name(docs, name) for name in ("whole", "words", "rest", "keys", "measures")}
+    steps = ("whole", "words", "rest", "keys", "measures")
+    work = {step: unused_name(docs, step) for step in steps}
     text, words, rest, keys, own = map(F.col, work.values())
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     counts = {
@@ -264,7 +265,8 @@ def _triple_keys(words: Column) -> Column:
         hashed = F.xxhash64(first, words[at + 1], words[at + 2])
         return F.shiftleft(hashed, 32).bitwiseOR(at)
 
-    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), key))
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    return F.sort_array(F.transform(firsts, key))
 
 
 def _words_in_repeated_triples(words: Column, keys: Column) -> Column:
@@ -282,7 +284,7 @@ def _words_in_repeated_triples(words: Column, keys: Column) -> Column:
         return F.struct(triple.alias("text"), at.alias("at"))
 
     suspects = F.transform(recurring(keys, lambda key: F.shiftright(key, 32)), spell)
-    repeated = let(F.sort_array(suspects), lambda all_of: recurring(all_of, lambda one: one["text"]))
+    repeated = let(F.sort_array(suspects), lambda own: recurring(own, lambda one: one["text"]))
     places = F.transform(repeated["at"], lambda at: F.array(at, at + 1, at + 2))
     return F.size(F.array_distinct(F.flatten(places)))
 

@@ -111,7 +111,7 @@ def format_and_read_back(turns: DataFrame) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets of each document as `kind:start:end`, with counts and a digest of the patterns'."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the plain ones."""
     docs = read_table(spark, data_dir, "documents")
 
     def of_kinds(*kinds: str) -> Column:

@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txmetrics.llm.char_network import in_context
 from txmetrics.llm.expressions import whole_text
 from txmetrics.llm.runtime import map_texts
-from txmetrics.llm.secret_scan import in_context, rule_spans
+from txmetrics.llm.secret_scan import rule_spans
 
 # In a shape, `{x12}` stands for 12 random characters of the alphabet x, and `{w1}` for a word.
 _ALPHABETS = {
@@ -69,7 +70,9 @@ _FINDING = pa.struct(
 )
 
 
-def bootstrap_findings(docs: DataFrame, max_documents: int = 2000, minimum: int = 4000) -> DataFrame:
+def bootstrap_findings(
+    docs: DataFrame, max_documents: int = 2000, minimum: int = 4000
+) -> DataFrame:
     """Rows of `before`, `candidate`, `after` and `is_secret` to train a secret model on.
 
     They come from at most `max_documents` distinct texts, chosen by hash, into which `minimum` or

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txmetrics.llm.char_network import CONTEXT_CHARS, CharNetwork, Finding, fit_network, sigmoid
+from txmetrics.llm.char_network import CharNetwork, Finding, fit_network, in_context, sigmoid
 from txmetrics.llm.runtime import map_texts
 
 # The kinds that a pattern finds: the pattern, whose group is the secret, and its least length.
@@ -144,11 +144,6 @@ def open_candidates(text: str, known: Sequence[Span]) -> list[tuple[int, int]]:
     ]
 
 
-def in_context(text: str, start: int, end: int) -> Finding:
-    before = text[max(start - CONTEXT_CHARS, 0) : start]
-    return before, text[start:end], text[end : end + CONTEXT_CHARS]
-
-
 def _calibrate(logits: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
     """Platt scaling by Newton's method. Softened labels keep it finite if the classes separate."""
     targets = np.where(truth, 1 - 1 / (truth.sum() + 2), 1 / ((~truth).sum() + 2))

@@ -21,6 +21,7 @@ from txmetrics.llm.expressions import whole_text
 from txmetrics.llm.runtime import map_texts, ship_library, store_step, unused_name
 from txmetrics.llm.words import (
     SLICE_BYTES,
+    SPANS,
     WHITESPACE,
     Words,
     byte_table,
@@ -56,14 +57,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, passes: int = 2)
         for share in range(passes)
     ]
     starts = unused_name(docs, "repeat_starts")
-    by_document = (
-        reduce(DataFrame.union, repeats).groupBy("doc_id").agg(F.collect_list("start").alias(starts))
-    )
+    by_document = reduce(DataFrame.union, repeats).groupBy("doc_id")
     return map_texts(
-        docs.join(by_document, "doc_id", "left"),
+        docs.join(by_document.agg(F.collect_list("start").alias(starts)), "doc_id", "left"),
         partial(_cut_out, window),
-        "n_words long, n_removed long, removed array<struct<start: int, end: int>>, "
-        "kept_text string",
+        f"n_words long, n_removed long, removed {SPANS}, kept_text string",
         starts,
     ).drop(starts)
 

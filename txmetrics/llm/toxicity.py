@@ -11,7 +11,6 @@ The model is a logistic regression over the words and word beginnings that go wi
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

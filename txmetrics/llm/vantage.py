@@ -88,7 +88,9 @@ def _grow(
             yield members
 
 
-def _best_split(points: np.ndarray, half: int, radius: int, rng: np.random.Generator) -> Split | None:
+def _best_split(
+    points: np.ndarray, half: int, radius: int, rng: np.random.Generator
+) -> Split | None:
     """Of some vantage points and all boundaries, the split that leaves fewest pairs to compare.
 
     Points that agree too well in the half are tried on all bits, with the full radius as reach.

@@ -12,6 +12,9 @@ SLICE_BYTES = 4 << 20
 
 WHITESPACE = b" \t\n\v\f\r"
 
+# The Spark type of a list of half-open ranges.
+SPANS = "array<struct<start: int, end: int>>"
+
 
 class Words(NamedTuple):
     """The words of some texts. Text `i` has the words `vocabulary[codes[bounds[i]:bounds[i + 1]]]`.
