@@ -39,6 +39,9 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._storage.isFile(self._path)
 
+    def file_size(self) -> int:
+        return self._storage.getFileStatus(self._path).getLen()
+
     def is_mounted(self) -> bool:
         """Whether this is on the operating system's file tree, not on HDFS or an object store."""
         return self._storage.getUri().getScheme() == "file"
