@@ -21,7 +21,7 @@ _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the folder that `spark.checkpoint.dir` names."""
-    parent = _enclosing_folder.get() or _shared_folder(spark).rstrip("/")
+    parent = _enclosing_folder.get() or shared_folder(spark)
     return f"{parent}/{purpose}-{uuid4().hex}"
 
 
@@ -66,11 +66,12 @@ def supersede(table: DataFrame, rows: DataFrame, purpose: str) -> DataFrame:
     return successor
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """What `spark.checkpoint.dir` names; a single machine without it gets a temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     temporary = tempfile.mkdtemp(prefix="txmetrics-")
