@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from txmetrics.llm.expressions import whole_text
 from txmetrics.llm.words import SLICE_BYTES, slices
 from txmetrics.session import default_settings
 from txmetrics.sources.paths import StoragePath
-from txmetrics.sources.scratch import materialize, scratch_folder
+from txmetrics.sources.scratch import materialize, shared_folder
 
 # Once a step is stored, nothing reads its shuffle files again, so their disk is freed at once.
 STEP_SETTINGS = {
@@ -42,7 +43,8 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    location = f"{scratch_folder(spark, 'library')}.zip"
+    # Executors that start later fetch this too, so it must outlive any temporary scratch folder.
+    location = f"{shared_folder(spark)}/library-{uuid4().hex}.zip"
     StoragePath(spark, location).write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(location)
     _supplied.add(spark.sparkContext)
