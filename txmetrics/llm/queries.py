@@ -25,7 +25,7 @@ from txmetrics.llm.substrings import remove_repeated_passages
 from txmetrics.llm.token_counts import tokens_in_text, with_prefix_counts
 from txmetrics.llm.token_files import read_index, read_tokens, write_tokens
 from txmetrics.llm.toxicity import score_toxicity, train_toxicity
-from txmetrics.sources.scratch import scratch_folder
+from txmetrics.sources.scratch import release, scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -78,12 +78,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs, learn_references(docs)).drop("text", "lang")
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Each document's toxicity `score`. The labels of one fold are `held_out` from training."""
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, folds: int = 5, max_labels: int = 500_000
+) -> DataFrame:
+    """Each document's toxicity `score`. The labels of one fold are `held_out` from training.
+
+    Of the others, at most `max_labels` are used, chosen by hash. That bound lets them be broadcast,
+    so that no text is shuffled.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string")) % folds == 0
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = train_toxicity(store_step(docs.join(labels, "doc_id"), "labelled-texts"))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").dropna()
+    chosen = labels.where(~held_out).orderBy(F.xxhash64("doc_id"), "toxic").limit(max_labels)
+    labelled = store_step(docs.join(F.broadcast(chosen), "doc_id"), "labelled-texts")
+    model = train_toxicity(labelled)
+    release(labelled)
     return score_toxicity(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
