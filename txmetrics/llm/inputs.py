@@ -4,12 +4,23 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txmetrics.sources.paths import StoragePath
 from txmetrics.sources.tables import table_path
 
+# The least that is worth a task, and the usual size of a row group.
+_MIN_TASK_BYTES, _ROW_GROUP_BYTES = 1 << 20, 128 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`documents`, `benchmark`, `labels` or `conversations`, with the columns that it has."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """`documents`, `benchmark`, `labels` or `conversations`, with the columns that it has.
+
+    One file of a single row group would be read by one task, so its rows are dealt out first.
+    """
+    path = StoragePath(spark, table_path(data_dir, name))
+    rows = spark.read.parquet(str(path))
+    size = path.file_size() if path.is_file() else 0
+    tasks = min(size // _MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
