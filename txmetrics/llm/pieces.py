@@ -11,7 +11,7 @@ merge first, leftmost on ties, which is just what the model does.
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import count, pairwise
 from pathlib import Path
 from uuid import uuid4
@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 
 from txmetrics.llm.expressions import let, whole_text
 from txmetrics.llm.runtime import STEP_SETTINGS, ship_library, store_step
-from txmetrics.llm.words import cut_words, expand, list_array, slices
+from txmetrics.llm.words import SLICE_BYTES, cut_words, expand, list_array, places_among, slices
 from txmetrics.operators.joins import lookup
 from txmetrics.session import default_settings, shuffle_partitions
 from txmetrics.sources.scratch import scratch_folder
@@ -39,7 +39,9 @@ MAX_PIECES = 1_000_000
 # A fold costs the square of a word's length, so the library itself encodes longer words.
 MAX_LATTICE_CHARS = 256
 
-_NO_MERGE = 2**31 - 1
+# A path is one sorted list of numbers, each with a place in its lowest digit. Its merges come
+# first. Its pieces follow from this number on, so a path with a merge to spare is the lesser.
+_PIECES_FROM = MAX_PIECES * MAX_LATTICE_CHARS
 _BLOCK_COLUMNS = (
     "block long, codes array<int>, first_code int, new_words array<string>, "
     "long_words array<struct<code: int, ids: array<int>>>"
@@ -77,10 +79,13 @@ class PieceModel:
         self._ranks = dict(zip(self.ids, ranks, strict=True))
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """Each `piece` with its `id` and the `merges` that build it from single characters."""
-        merges = pa.array(map(self._merges, self.ids), pa.list_(pa.int32()))
-        ids = pa.array(self.ids.values(), pa.int32())
-        return spark.createDataFrame(pa.table({"piece": list(self.ids), "id": ids, "merges": merges}))
+        """Each `piece` with its `path`: the merges that build it from characters, then its id."""
+        paths = [
+            [*self._merges(piece), _PIECES_FROM + number * MAX_LATTICE_CHARS]
+            for piece, number in self.ids.items()
+        ]
+        rows = {"piece": list(self.ids), "path": pa.array(paths, pa.list_(pa.int32()))}
+        return spark.createDataFrame(pa.table(rows))
 
     def safe_cuts(self) -> np.ndarray:
         """The pairs of bytes between characters that no piece spans. These delimit words."""
@@ -123,23 +128,18 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("piece", word.substr(start + 1, length))
     )
     edges = substrings.join(F.broadcast(model.table(words.sparkSession)), "piece", "left")
-    is_piece = F.col("id").isNotNull()
-    ids = F.when(is_piece, F.array("id")).otherwise(_byte_ids(F.col("piece"), model.first_byte_id))
-    edge = F.struct(
-        (start + length).alias("end"),
-        "start",
-        F.coalesce("merges", F.array().cast("array<int>")).alias("merges"),
-        ids.alias("ids"),
-    )
-    lattices = edges.where(is_piece | (length == 1)).groupBy("word")
-    return lattices.agg(_best_path(F.sort_array(F.collect_list(edge))).alias("ids"))
+    path = F.coalesce("path", F.lit([_PIECES_FROM + model.first_byte_id * MAX_LATTICE_CHARS]))
+    edge = F.struct((start + length).alias("end"), "start", path.alias("path"))
+    lattices = edges.where(F.col("path").isNotNull() | (length == 1)).groupBy("word")
+    best = let(F.sort_array(F.collect_list(edge)), _best_path)
+    return lattices.agg(_ids_on(best, word, model.first_byte_id).alias("ids"))
 
 
 def encode_pieces(
     docs: DataFrame,
     model: PieceModel,
     keep: Sequence[str] = ("doc_id",),
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 32 << 20,
 ) -> DataFrame:
     """The columns `keep` and the `ids` that the SentencePiece library gives each text.
 
@@ -154,8 +154,8 @@ def encode_pieces(
     text = F.replace(whole_text(), F.lit(SPACE_MARK), F.lit(" "))
     prefixed = F.when(F.col("text") != "", F.concat(F.lit(" "), text)).otherwise("")
     rows = docs.select(F.struct(*keep).alias("kept"), prefixed.alias("text"))
-    coded = rows.mapInArrow(_block_coder(model, block_bytes), _kept_and(rows, _BLOCK_COLUMNS))
-    blocks = _store_by_block(coded)
+    code = partial(_code_blocks, model.proto, model.safe_cuts(), block_bytes)
+    blocks = _store_by_block(rows.mapInArrow(code, _kept_and(rows, _BLOCK_COLUMNS)))
 
     entries = (
         blocks.select("block", "first_code", F.posexplode("new_words").alias("place", "word"))
@@ -198,61 +198,75 @@ def _byte_ids(char: Column, first_byte_id: int) -> Column:
 
 
 def _best_path(edges: Column) -> Column:
-    """The ids on the best path, from edges sorted by their end.
+    """Viterbi over edges sorted by their end. The fold keeps the best path to each place."""
 
-    The fold keeps the best path to each place. Every list of merges ends in one that never
-    happens, so that a path with a merge to spare beats a path that has run out of them.
-    """
+    def extend(best: Column, arriving: Column) -> Column:
+        def through(edge: Column) -> Column:
+            placed = F.transform(edge["path"], lambda number: number + edge["start"])
+            return F.sort_array(F.concat(best[edge["start"]], placed))
 
-    def path(merges: Column, ids: Column) -> Column:
-        return F.struct(merges.alias("merges"), ids.alias("ids"))
+        return F.concat(best, F.array(F.array_min(F.transform(arriving, through))))
 
-    def relax(best: Column, edge: Column) -> Column:
-        before = best[edge["start"]]
-        own_merges = F.transform(edge["merges"], lambda merge: merge + edge["start"])
-        through_edge = path(
-            F.sort_array(F.concat(before["merges"], own_merges)),
-            F.concat(before["ids"], edge["ids"]),
-        )
-        better = F.least(F.get(best, edge["end"]), through_edge)
-        return F.concat(F.slice(best, 1, edge["end"]), F.array(better))
+    def by_end(ends: Column) -> Column:
+        def arriving_at(end: Column) -> Column:
+            first, after = (F.array_position(ends, at).cast("int") for at in (end, end + 1))
+            return F.slice(edges, first, F.when(after > 0, after - first).otherwise(F.size(edges)))
+
+        return F.transform(F.sequence(F.lit(1), F.element_at(ends, -1)), arriving_at)
+
+    at_start = F.array(F.array()).cast("array<array<int>>")
+    return F.element_at(F.aggregate(let(edges["end"], by_end), at_start, extend), -1)
 
-    at_start = F.array(path(F.array(F.lit(_NO_MERGE)), F.array()))
-    at_start = at_start.cast("array<struct<merges: array<int>, ids: array<int>>>")
-    return F.aggregate(edges, at_start, relax, lambda best: F.element_at(best, -1)["ids"])
+
+def _ids_on(path: Column, word: Column, first_byte_id: int) -> Column:
+    """The ids of a path's pieces in the order of their places."""
+
+    def place_first(number: Column) -> Column:
+        piece = F.floor((number - _PIECES_FROM) / MAX_LATTICE_CHARS).cast("int")
+        return number % MAX_LATTICE_CHARS * MAX_PIECES + piece
+
+    def spell(placed: Column) -> Column:
+        piece, place = placed % MAX_PIECES, F.floor(placed / MAX_PIECES).cast("int")
+        in_bytes = _byte_ids(word.substr(place + 1, F.lit(1)), first_byte_id)
+        return F.when(piece == first_byte_id, in_bytes).otherwise(F.array(piece))
+
+    pieces = F.transform(F.filter(path, lambda number: number >= _PIECES_FROM), place_first)
+    return F.flatten(F.transform(F.sort_array(pieces), spell))
 
 
 def _kept_and(rows: DataFrame, columns: str) -> StructType:
     return StructType([rows.schema["kept"], *StructType.fromDDL(columns)])
 
 
-def _block_coder(model: PieceModel, block_bytes: int):
-    """A function that codes texts in blocks. Each row lists the words that it adds to its block."""
-    proto, may_cut = model.proto, model.safe_cuts()
-
-    def code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count(TaskContext.get().partitionId() << 32)
-        for batch in batches:
-            for first, texts in slices(batch["text"], block_bytes):
-                words = cut_words(texts, may_cut)
-                known = np.append(0, np.maximum.accumulate(words.codes) + 1)[words.bounds]
-                vocabulary = words.vocabulary.cast(pa.string())
-                is_long = pc.utf8_length(vocabulary).to_numpy() > MAX_LATTICE_CHARS
-                long_codes = np.flatnonzero(is_long).astype(np.int32)
-                long_ids = _encode_long_words(proto, vocabulary.filter(is_long).to_pylist())
-                long_words = pa.StructArray.from_arrays([long_codes, long_ids], ["code", "ids"])
-                yield pa.record_batch(
-                    {
-                        "kept": batch["kept"].slice(first, len(texts)),
-                        "block": np.full(len(texts), next(numbers)),
-                        "codes": list_array(words.bounds, words.codes),
-                        "first_code": known[:-1].astype(np.int32),
-                        "new_words": list_array(known, pc.if_else(is_long, None, vocabulary)),
-                        "long_words": list_array(np.searchsorted(long_codes, known), long_words),
-                    }
-                )
-
-    return code_blocks
+def _code_blocks(
+    proto: bytes, may_cut: np.ndarray, block_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Code texts in blocks. Each row lists the words that it adds to its block's dictionary."""
+    numbers, filled = count(TaskContext.get().partitionId() << 32), block_bytes
+    for batch in batches:
+        for first, texts in slices(batch["text"], min(block_bytes, SLICE_BYTES)):
+            if filled >= block_bytes:
+                block, filled, known = next(numbers), 0, pa.array([], pa.string())
+            words = cut_words(texts, may_cut)
+            places, new = places_among(known, words.vocabulary.cast(pa.string()))
+            codes = places[words.codes]
+            added = np.maximum.accumulate(np.append(0, codes + 1 - len(known)))[words.bounds]
+
+            is_long = pc.utf8_length(new).to_numpy() > MAX_LATTICE_CHARS
+            long = np.flatnonzero(is_long).astype(np.int32)
+            long_ids = _encode_long_words(proto, new.take(long).to_pylist())
+            long_words = pa.StructArray.from_arrays([long + len(known), long_ids], ["code", "ids"])
+            yield pa.record_batch(
+                {
+                    "kept": batch["kept"].slice(first, len(texts)),
+                    "block": np.full(len(texts), block),
+                    "codes": list_array(words.bounds, codes),
+                    "first_code": (added[:-1] + len(known)).astype(np.int32),
+                    "new_words": list_array(added, pc.if_else(is_long, None, new)),
+                    "long_words": list_array(np.searchsorted(long, added), long_words),
+                }
+            )
+            known, filled = pa.concat_arrays([known, new]), filled + texts.nbytes
 
 
 def _encode_long_words(proto: bytes, words: list[str]) -> pa.ListArray:
