@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from txmetrics.functions.scores import DEFAULT_THRESHOLDS, Thresholds
 from txmetrics.functions.times import iso_seconds, utc_date
-from txmetrics.horizons import HORIZONS
 from txmetrics.operators.ranking import newest_time
 from txmetrics.plans.dashboard import panels
 from txmetrics.schemas import NUMBER, TEXT, WHOLE, layout
@@ -156,17 +155,16 @@ def _newest_windows(
     spark: SparkSession, folder: str, is_shown: Column, newest_files: int | None
 ) -> DataFrame:
     """Enough of a table of windows, or of each horizon's folder below it, to fill the panel."""
-    root = StoragePath(spark, folder)
-    if not any((root / horizon.name).exists() for horizon in HORIZONS):
+    horizons = outputs.horizon_folders(spark, folder)
+    if not horizons:
         return panels.end_of_window_table(outputs.read_windows(spark, folder), is_shown)
 
-    def read(name: str) -> DataFrame:
-        if newest_files is None and (root / name).last_match("processed_date=*"):
-            return panels.end_of_window_output(spark, f"{folder}/{name}", is_shown)
-        return outputs.read_windows(spark, f"{folder}/{name}", newest_files)
+    def read(horizon: str) -> DataFrame:
+        if newest_files is None and StoragePath(spark, horizon).last_match("processed_date=*"):
+            return panels.end_of_window_output(spark, horizon, is_shown)
+        return outputs.read_windows(spark, horizon, newest_files)
 
-    reads = [partial(read, name) for name in root.matches("[^_.]*")]
-    return reduce(DataFrame.unionByName, side_by_side(spark, *reads))
+    return reduce(DataFrame.unionByName, side_by_side(spark, *[partial(read, h) for h in horizons]))
 
 
 def _line_per_column(figures: DataFrame) -> Column:

@@ -6,13 +6,14 @@ A batch's folder appears whole and never changes; repairs are laid over it when
 
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txmetrics.horizons import Horizon
+from txmetrics.horizons import HORIZONS, Horizon
 from txmetrics.schemas import (
     ACTIVITY_LOG,
     DATED_LOG,
@@ -64,9 +65,22 @@ def read_lifetime(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_windows(spark: SparkSession, folder: str, newest_files: int | None = None) -> DataFrame:
-    """Window metrics with flat bounds, in whichever layout each file holds them."""
+    """Window metrics with flat bounds, in whichever layout each file holds them.
+
+    `folder` is a table, a horizon's output, or the folder that holds those of all horizons.
+    """
     any_layout = StructType([*WINDOW_METRICS, *_NESTED_BOUNDS])
-    return flatten_bounds(read_folder(spark, folder, any_layout, newest_files))
+    folders = horizon_folders(spark, folder) or [folder]
+    tables = [read_folder(spark, each, any_layout, newest_files) for each in folders]
+    return flatten_bounds(reduce(DataFrame.union, tables))
+
+
+def horizon_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The subfolders of `folder` if they are the outputs of horizons, and otherwise none."""
+    root = StoragePath(spark, folder)
+    if not any((root / horizon.name).exists() for horizon in HORIZONS):
+        return []
+    return [f"{folder}/{name}" for name in root.matches("[^_.]*")]
 
 
 def append_windows(windows: DataFrame, folder: str, batch_id: int) -> bool:

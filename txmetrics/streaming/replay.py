@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from txmetrics.sources.paths import StoragePath
 from txmetrics.sources.scratch import scratch_folder
 from txmetrics.sources.tables import load, save
-from txmetrics.sources.topics import stream_parquet
 from txmetrics.streaming.sinks import StreamSettings, drain
 
+_INSTALMENTS_KEPT = 4
+
 
 class Replay:
     """A stream that a table's rows reach in ascending order of a whole-number `instalment`."""
@@ -27,12 +28,20 @@ class Replay:
         numbered = rows.withColumn("instalment", instalment.cast("long"))
         save(numbered, str(self._waiting), partition_by=["instalment"])
         self._delivered.make_folder()
-        self.stream = stream_parquet(spark, str(self._delivered), rows.schema)
+        reader = spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        self.stream = reader.schema(rows.schema).parquet(str(self._delivered))
 
     def deliveries(self) -> Iterator[int]:
-        """Deliver the next instalment at each step, and yield its number."""
+        """Deliver the next instalment at each step, and yield its number.
+
+        Jobs must take each before the next is asked for. Old ones are then cleared away, because
+        a stream lists its whole folder whenever it looks for news.
+        """
         names = self._waiting.matches("instalment=*")
-        for number in sorted(int(name.partition("=")[2]) for name in names):
+        numbers = sorted(int(name.partition("=")[2]) for name in names)
+        for step, number in enumerate(numbers):
+            if step >= _INSTALMENTS_KEPT:
+                (self._delivered / str(numbers[step - _INSTALMENTS_KEPT])).remove()
             (self._waiting / f"instalment={number}").rename(self._delivered / str(number))
             yield number
 
