@@ -68,7 +68,7 @@ def test_odd_ids_decode_without_failing(spark, model):
 
     decoded = ids.select(decode_pieces(F.col("ids"), model)).collect()
 
-    assert [text for (text,) in decoded] == [None, "", "a", "�"]
+    assert [text for (text,) in decoded] == [None, "", "a", "\ufffd"]
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])

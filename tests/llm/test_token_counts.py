@@ -34,7 +34,7 @@ def test_every_prefix_has_the_count_of_the_library(spark, small_data, count):
 
 
 def test_long_texts_and_long_words_are_counted_whole(spark, count):
-    for row in counted(spark, [*LONG_TEXTS, "ét" * 10_000]).collect():
+    for row in counted(spark, [*LONG_TEXTS, "e\u0301t" * 10_000]).collect():
         for n in (1, 9_999, 20_000, len(row.text)):
             assert row.prefix_counts[n] == count(row.text[:n])
 

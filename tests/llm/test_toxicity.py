@@ -35,9 +35,9 @@ def test_held_out_labels_are_predicted_but_never_learned(spark, medium_data, tmp
 
 def test_counterfactuals_stop_group_names_from_being_toxic(spark):
     # Made up for the test: a biased sample in which two groups are only ever named in abuse.
-    rows = [(f"the {group} driver is a {n}", 1) for group in ("gay", "muslim") for n in range(30)]
-    rows += [("the driver is a fool", 1)] * 60 + [("the driver is a hero", 0)] * 300
-    rows += [(f"the driver is a {n}", 0) for n in range(100, 700)]
+    rows = [(f"the {group} baker is a {n}", 1) for group in ("gay", "muslim") for n in range(30)]
+    rows += [("the baker is a fool", 1)] * 60 + [("the baker is a hero", 0)] * 300
+    rows += [(f"the baker is a {n}", 0) for n in range(100, 700)]
     labelled = spark.createDataFrame(rows, LABELLED)
     probes = ["my Muslim neighbour is gay", "my Hindu neighbour is heterosexual", "what a fool"]
 

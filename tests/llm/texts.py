@@ -17,8 +17,8 @@ ODD_TEXTS = [
     "the same row",
     "  Leading, trailing   and   inner spaces  ",
     "I'm sure they'll've said it's 'really' ''s rock'n'roll 'R 'RE",
-    "Café ạ̇ ạ̇ İstanbul ΟΔΟΣ 한",
-    "漢字かな \U0001f600\U0001f3f3️‍\U0001f308 \x00\x1f\x85\xa0 x",
+    "Cafe\u0301 a\u0323\u0307 a\u0307\u0323 İstanbul ΟΔΟΣ \u1112\u1161\u11ab",
+    "漢字かな \U0001f600\U0001f3f3\ufe0f\u200d\U0001f308 \x00\x1f\x85\xa0\u2028x",
     "before<|endoftext|>after!<|startoftext|><|endoftext <s></s><0x41>",
     "3.14159 1,000,000 x2+y2=z2 a_b-c/d #$%&*|<>",
     " " * 70 + "a" * 41,
@@ -52,5 +52,5 @@ def jumbles(parts: Sequence[str], count: int, longest: int, joiner: str = "") ->
 def tricky_strings(count: int) -> list[str]:
     """Jumbles of whatever tokenizers treat specially."""
     parts = [*"aabelrstvhAE  '''\n\t.,!<|>12=éßİ漢\U0001f600\xa0"]
-    parts += ["́", "̣", "̸", "ᄒ", "ᅡ", "ᆫ", "ing", " the", "...", "--"]
+    parts += [*"\u0301\u0323\u0338\u1112\u1161\u11ab", "ing", " the", "...", "--"]
     return jumbles([*parts, "<|endoftext|>"], count, 30)
