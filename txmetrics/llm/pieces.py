@@ -27,10 +27,19 @@ from sentencepiece import SentencePieceProcessor
 
 from txmetrics.llm.expressions import let, whole_text
 from txmetrics.llm.runtime import STEP_SETTINGS, ship_library, store_step
-from txmetrics.llm.words import SLICE_BYTES, cut_words, expand, list_array, places_among, slices
+from txmetrics.llm.words import (
+    SLICE_BYTES,
+    cut_words,
+    expand,
+    list_array,
+    pack_codes,
+    places_among,
+    slices,
+    unpack_codes,
+)
 from txmetrics.operators.joins import lookup
 from txmetrics.session import default_settings, shuffle_partitions
-from txmetrics.sources.scratch import scratch_folder
+from txmetrics.sources.scratch import release, scratch_folder
 
 # How a model spells a space.
 SPACE_MARK = "▁"
@@ -43,7 +52,7 @@ MAX_LATTICE_CHARS = 256
 # first. Its pieces follow from this number on, so a path with a merge to spare is the lesser.
 _PIECES_FROM = MAX_PIECES * MAX_LATTICE_CHARS
 _BLOCK_COLUMNS = (
-    "block long, codes array<int>, first_code int, new_words array<string>, "
+    "block long, codes binary, first_code int, new_words array<string>, "
     "long_words array<struct<code: int, ids: array<int>>>"
 )
 
@@ -163,12 +172,14 @@ def encode_pieces(
         .select("block", (F.col("first_code") + F.col("place")).alias("code"), "word")
     )
     encoded = store_step(encode_words(entries, model), "word-pieces")
-    dictionaries = lookup(entries, encoded, ["word"], "inner").drop("word")
-    dictionaries = dictionaries.union(blocks.select("block", F.inline("long_words")))
+    from_lattice = lookup(entries, encoded, ["word"], "inner").drop("word")
+    from_library = blocks.select("block", F.inline("long_words"))
+    dictionaries = store_step(from_lattice.union(from_library), "block-pieces")
+    release(encoded)
     return (
         blocks.select("block", "kept", "codes")
         .groupBy("block")
-        .cogroup(store_step(dictionaries, "block-pieces").groupBy("block"))
+        .cogroup(dictionaries.groupBy("block"))
         .applyInArrow(_spell_out, _kept_and(blocks, "ids array<int>"))
         .select("kept.*", "ids")
     )
@@ -241,29 +252,30 @@ def _kept_and(rows: DataFrame, columns: str) -> StructType:
 def _code_blocks(
     proto: bytes, may_cut: np.ndarray, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Code texts in blocks. Each row lists the words that it adds to its block's dictionary."""
+    """Code texts in blocks. The first row of a slice lists the words that it adds to the block."""
     numbers, filled = count(TaskContext.get().partitionId() << 32), block_bytes
     for batch in batches:
         for first, texts in slices(batch["text"], min(block_bytes, SLICE_BYTES)):
             if filled >= block_bytes:
                 block, filled, known = next(numbers), 0, pa.array([], pa.string())
             words = cut_words(texts, may_cut)
-            places, new = places_among(known, words.vocabulary.cast(pa.string()))
-            codes = places[words.codes]
-            added = np.maximum.accumulate(np.append(0, codes + 1 - len(known)))[words.bounds]
+            # Frequent words get the small codes, which pack into fewer bytes.
+            order = np.argsort(-np.bincount(words.codes), kind="stable")
+            places, new = places_among(known, words.vocabulary.cast(pa.string()).take(order))
 
             is_long = pc.utf8_length(new).to_numpy() > MAX_LATTICE_CHARS
             long = np.flatnonzero(is_long).astype(np.int32)
             long_ids = _encode_long_words(proto, new.take(long).to_pylist())
             long_words = pa.StructArray.from_arrays([long + len(known), long_ids], ["code", "ids"])
+            at_first = np.sign(np.arange(len(texts) + 1))
             yield pa.record_batch(
                 {
                     "kept": batch["kept"].slice(first, len(texts)),
                     "block": np.full(len(texts), block),
-                    "codes": list_array(words.bounds, codes),
-                    "first_code": (added[:-1] + len(known)).astype(np.int32),
-                    "new_words": list_array(added, pc.if_else(is_long, None, new)),
-                    "long_words": list_array(np.searchsorted(long, added), long_words),
+                    "codes": pack_codes(words.bounds, places[np.argsort(order)][words.codes]),
+                    "first_code": np.full(len(texts), len(known), np.int32),
+                    "new_words": list_array(at_first * len(new), pc.if_else(is_long, None, new)),
+                    "long_words": list_array(at_first * len(long), long_words),
                 }
             )
             known, filled = pa.concat_arrays([known, new]), filled + texts.nbytes
@@ -299,5 +311,5 @@ def _store_by_block(rows: DataFrame) -> DataFrame:
 def _spell_out(block: pa.Table, dictionary: pa.Table) -> pa.Table:
     """Replace the codes of one block by the ids of their words."""
     per_word = dictionary.sort_by("code")["ids"].combine_chunks()
-    spelled = [expand(batch["codes"], per_word) for batch in block.to_batches(256)]
+    spelled = [expand(unpack_codes(batch["codes"]), per_word) for batch in block.to_batches(256)]
     return pa.table({"kept": block["kept"], "ids": pa.chunked_array(spelled)})

@@ -96,6 +96,26 @@ def expand(codes: pa.ListArray, per_code: pa.ListArray) -> pa.ListArray:
     return list_array(taken.offsets.to_numpy()[bounds - bounds[0]], taken.values)
 
 
+def pack_codes(bounds: np.ndarray, codes: np.ndarray) -> pa.BinaryArray:
+    """Each text's codes, all below 2^28, in seven bits a byte. The eighth says that more follow."""
+    rests = codes[:, None] >> np.arange(0, 28, 7, dtype=codes.dtype)
+    is_used = (rests > 0) | (np.arange(4) == 0)
+    digits = rests.astype(np.uint8) & 127 | (rests > 127).view(np.uint8) << 7
+    ends = np.cumulative_sum(is_used.sum(axis=1), include_initial=True)
+    return _between(digits[is_used], ends[bounds]).cast(pa.binary())
+
+
+def unpack_codes(packed: pa.BinaryArray) -> pa.ListArray:
+    """The lists that `pack_codes` packed."""
+    data, offsets = content(packed.cast(pa.large_binary()))
+    lasts = np.flatnonzero(data < 128)
+    codes, lengths = data[lasts].astype(np.int32), np.diff(lasts, prepend=-1)
+    for back in range(1, 4):
+        longer = np.flatnonzero(lengths > back)
+        codes[longer] = codes[longer] << 7 | data[lasts[longer] - back] & 127
+    return list_array(np.searchsorted(lasts, offsets), codes)
+
+
 def merged_spans(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     """For each text, the maximal spans of the words that lie in any `[start, end)`.
 
