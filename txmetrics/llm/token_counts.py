@@ -124,7 +124,8 @@ class _Counter:
         self._describe = lru_cache(None)(self._kind_and_symbols)
 
         self.steps = WordCache(
-            lambda words: pa.array(map(self._steps, words.to_pylist()), pa.list_(pa.int32()))
+            lambda words: pa.array(map(self._steps, words.to_pylist()), pa.list_(pa.int32())),
+            max_bytes=96 << 20,
         )
         self.may_cut = np.zeros((256, 256), bool)
         self.may_cut[list(WHITESPACE), :] = self.may_cut[:, list(WHITESPACE)] = True
@@ -197,10 +198,8 @@ class _Counter:
 
     def _stay_apart(self, left: str, right: str, end: str) -> bool:
         """Whether merging the symbols of two tokens gives just them. `left` may be empty."""
-        parts = [*left, *right[:-1], right[-1] + end]
-        while merges := [
-            (self._ranks[pair], at) for at, pair in enumerate(pairwise(parts)) if pair in self._ranks
-        ]:
+        parts, ranks = [*left, *right[:-1], right[-1] + end], self._ranks
+        while merges := [(ranks[two], n) for n, two in enumerate(pairwise(parts)) if two in ranks]:
             at = min(merges)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts == ([left, right + end] if left else [right + end])
