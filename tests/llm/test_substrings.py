@@ -25,13 +25,13 @@ def brute_force(texts, window):
 @pytest.mark.parametrize(("window", "passes"), [(1, 1), (6, 3), (50, 2)])
 def test_removal_matches_brute_force(spark, window, passes):
     texts = ODD_TEXTS + jumbles("abcd", 200, 40, " ") + LONG_TEXTS * 2 + ["la " * 200, "la " * 90]
-    docs = documents(spark, texts).withColumns({"repeat_starts": F.lit(7), "removed": F.lit("old")})
+    docs = documents(spark, texts).withColumns({"repeat_hashes": F.lit(7), "removed": F.lit("old")})
 
     rows = in_order(remove_repeated_passages(docs, window, passes))
 
     assert [(r.n_words, r.n_removed, r.kept_text) for r in rows] == list(brute_force(texts, window))
     assert all(sum(end - start for start, end in r.removed) == r.n_removed for r in rows)
-    assert {row.repeat_starts for row in rows} == {7}
+    assert {row.repeat_hashes for row in rows} == {7}
 
 
 def test_touching_windows_merge_into_maximal_spans(spark):
@@ -52,6 +52,18 @@ def test_repeated_rows_agree_and_null_ids_take_no_part(spark):
     assert [row.n_removed for row in found] == [0, 0, 0, 2, 2]
 
 
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
+    rows = [(1, "a b"), (2, "p q r s t u a b"), (2, "p q"), (2, "a b c"), (3, "v w x y z k l m")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+
+    found = remove_repeated_passages(docs, window=2).collect()
+
+    assert {row.text: row.kept_text for row in found if row.n_removed} == {
+        "p q r s t u a b": "p q r s t u",
+        "a b c": "c",
+    }
+
+
 def test_job_reports_digests_of_what_is_kept(spark, small_data):
     expected = brute_force(table_column(small_data, "documents", "text"), 50)
 

@@ -43,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, passes: int = 2)
     `kept_text` (the other words, joined by one space). Words end at ASCII white space. Windows
     are judged on the input, so the first copy of a passage stays, as do repeats within its
     document. A null or empty text has no words, and a text shorter than a window stays whole.
-    Rows that share a `doc_id` must be copies and get one result; a null `doc_id` takes no part.
+    Rows that share a `doc_id` take nothing from each other, and a null `doc_id` takes no part.
 
     The hashes are handled in `passes` equal shares, one after the other. More passes read the
     texts more often and need less shuffle disk; the result is the same.
@@ -56,18 +56,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, passes: int = 2)
         store_step(_repeated_windows(texts, window, share, passes), "repeated-windows")
         for share in range(passes)
     ]
-    starts = unused_name(docs, "repeat_starts")
+    hashes = unused_name(docs, "repeat_hashes")
     by_document = reduce(DataFrame.union, repeats).groupBy("doc_id")
     return map_texts(
-        docs.join(by_document.agg(F.collect_list("start").alias(starts)), "doc_id", "left"),
+        docs.join(by_document.agg(F.collect_set("high").alias(hashes)), "doc_id", "left"),
         partial(_cut_out, window),
         f"n_words long, n_removed long, removed {SPANS}, kept_text string",
-        starts,
-    ).drop(starts)
+        hashes,
+    ).drop(hashes)
 
 
 def _repeated_windows(texts: DataFrame, window: int, share: int, shares: int) -> DataFrame:
-    """The `doc_id` and first `start` there of each window that a smaller id also has.
+    """The `doc_id` and the `high` half of the hash of each window that a smaller id also has.
 
     A slice of texts sends a hash only once, with its smallest id. Its other documents with that
     hash are known to repeat it, and are spread evenly. So no passage makes a hot key.
@@ -77,39 +77,40 @@ def _repeated_windows(texts: DataFrame, window: int, share: int, shares: int) ->
         for batch in batches:
             for first, part in slices(batch["text"], SLICE_BYTES):
                 words = find_words(part, _SPLIT_AT_WHITESPACE)
-                text, start, high, low = _windows(words, window)
+                text, _, high, low = _windows(words, window)
                 ids = batch["doc_id"].to_numpy()[first + text]
                 order = np.flatnonzero((low >> 32) % shares == share)
                 order = order[np.argsort(ids[order], kind="stable")]
                 order = order[np.argsort(high[order], kind="stable")]
-                yield _pre_aggregate(ids[order], start[order], high[order], low[order])
+                yield _pre_aggregate(ids[order], high[order], low[order])
 
-    windows = texts.mapInArrow(hash_windows, "doc_id long, high long, low long, start int")
+    windows = texts.mapInArrow(hash_windows, "doc_id long, high long, low long")
     first_holder = F.min("doc_id").over(Window.partitionBy("high", "low"))
+    doc_id, high, is_known = F.col("doc_id"), F.col("high"), F.col("low").isNull()
     return (
-        windows.withColumn("repeats", F.col("low").isNull() | (F.col("doc_id") > first_holder))
+        windows.withColumn("repeats", is_known | (doc_id > first_holder))
         .where("repeats")
-        .select("doc_id", "start")
+        .select(doc_id, F.when(is_known, high.bitwiseXOR(doc_id)).otherwise(high).alias("high"))
     )
 
 
-def _pre_aggregate(
-    ids: np.ndarray, start: np.ndarray, high: np.ndarray, low: np.ndarray
-) -> pa.RecordBatch:
-    """One row per hash and document, from windows sorted that way. Known repeats lose `low`."""
+def _pre_aggregate(ids: np.ndarray, high: np.ndarray, low: np.ndarray) -> pa.RecordBatch:
+    """One row per hash and document, from windows sorted that way.
+
+    Known repeats lose `low`, and their `high` is salted with the id.
+    """
     seen = np.zeros(len(ids), bool)
     seen[1:] = (high[1:] == high[:-1]) & (low[1:] == low[:-1])
     rows = {
         "doc_id": ids,
-        "high": np.where(seen, high + ids, high),
+        "high": np.where(seen, high ^ ids, high),
         "low": pa.array(low, mask=seen),
-        "start": start.astype(np.int32),
     }
     return pa.record_batch(rows).filter(~seen | (ids != np.roll(ids, 1)))
 
 
 def _windows(words: Words, window: int) -> tuple[np.ndarray, ...]:
-    """The text, the start in it and the two halves of the hash of every window.
+    """The text, the first word and the two halves of the hash of every window.
 
     With prefix sums of `word * base^place`, a window's hash is one difference, shifted to place 0.
     """
@@ -125,18 +126,15 @@ def _windows(words: Words, window: int) -> tuple[np.ndarray, ...]:
         )
         sums = np.cumulative_sum(values[words.codes, half] * powers, include_initial=True)
         halves.append(((sums[at + window] - sums[at]) * inverses[at]).view(np.int64))
-    return text[at], at - words.bounds[text[at]], *halves
+    return text[at], at, *halves
 
 
-def _cut_out(window: int, texts: pa.LargeBinaryArray, starts: pa.ListArray) -> dict[str, pa.Array]:
-    """Remove the windows at `starts`, and every other window of the same text that equals one."""
+def _cut_out(window: int, texts: pa.LargeBinaryArray, hashes: pa.ListArray) -> dict[str, pa.Array]:
+    """Remove from each text the windows that have one of its `hashes` as their high half."""
     words = find_words(texts, _SPLIT_AT_WHITESPACE)
-    text, start, high, _ = _windows(words, window)
-    at = words.bounds[text] + start
-    named = np.zeros(len(words.codes), bool)
-    named[words.bounds[starts.value_parent_indices()] + starts.flatten().to_numpy()] = True
-    keys = high + text
-    at = at[pc.is_in(keys, pa.array(keys[named[at]])).to_numpy(zero_copy_only=False)]
+    text, at, high, _ = _windows(words, window)
+    repeated = pc.add(hashes.flatten(), hashes.value_parent_indices())
+    at = at[pc.is_in(high + text, repeated).to_numpy(zero_copy_only=False)]
 
     depth = np.zeros(len(words.codes) + 1, np.int32)
     depth[at] += 1
