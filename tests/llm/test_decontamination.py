@@ -64,6 +64,23 @@ def test_hits_match_brute_force(spark, block_bytes):
         assert [start for start, _ in row.hit_spans] == sorted(n for n in hit if n - 1 not in hit)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 4])
+def test_rows_with_null_or_shared_ids_are_judged_by_their_own_text(spark, block_bytes):
+    rows = [(1, "a leak"), (1, "all is well"), (1, "a leak"), (None, "leak"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row_key", F.lit(7))
+    benchmark = spark.createDataFrame([(9, "leak")], BENCHMARK)
+
+    found = find_contamination(docs, benchmark, block_bytes=block_bytes).orderBy("text")
+
+    assert found.select("n_words", "hit_spans", "contaminated", "row_key").collect() == [
+        (0, [], False, 7),
+        (2, [(1, 2)], True, 7),
+        (2, [(1, 2)], True, 7),
+        (3, [], False, 7),
+        (1, [(0, 1)], True, 7),
+    ]
+
+
 def test_a_twentieth_is_contaminated_and_hits_can_be_cut(spark):
     texts = ["Leak " + "x " * 19, "leak " + "x " * 20, " (One, LEAK! two leak", "one two", None]
     benchmark = spark.createDataFrame([(1, "leak"), (2, "two one")], BENCHMARK)

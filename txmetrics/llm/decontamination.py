@@ -40,7 +40,8 @@ def find_contamination(
     hits make up `min_hit_percent` of the words. A null or empty text has no words and is clean.
 
     The benchmark is measured, and broadcast in blocks of about `block_bytes`. Several blocks take
-    one pass over the documents each, and are then joined back by `doc_id`.
+    one pass over the documents each, and are then joined back. Either way each row is judged by
+    its own text, also if its `doc_id` is null or shared.
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
@@ -59,7 +60,7 @@ def find_contamination(
     if blocks == 1:
         searched = search(docs, 0)
     else:
-        texts = docs.select("doc_id", "text")
+        texts = docs.select(_row_key().alias("row_key"), "text")
         passes = [store_step(search(texts, block).drop("text"), "hits") for block in range(blocks)]
         searched = _join_passes(docs, reduce(DataFrame.union, passes))
     n_hit = F.col("n_hit")
@@ -129,6 +130,11 @@ def _sorted_sets(lists: pa.ListArray) -> pa.ListArray:
     return list_array(np.searchsorted(keys >> 32, np.arange(len(lists) + 1)), keys.astype(np.int32))
 
 
+def _row_key() -> Column:
+    """Tells texts apart, and is never null. The id in it keeps copies from making a hot key."""
+    return F.struct(F.xxhash64("doc_id").alias("id"), F.sha2(whole_text(), 256).alias("text"))
+
+
 def _join_passes(docs: DataFrame, passes: DataFrame) -> DataFrame:
     """Add to each document what all passes found, with their spans merged."""
 
@@ -144,7 +150,7 @@ def _join_passes(docs: DataFrame, passes: DataFrame) -> DataFrame:
     def gathered(column: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(column))))
 
-    name = unused_name(docs, "found")
+    key, name = unused_name(docs, "row_key"), unused_name(docs, "found")
     columns = {
         "n_words": F.max("n_words"),
         "hit_spans": F.aggregate(gathered("hit_spans"), F.array().cast(SPANS), merge),
@@ -152,7 +158,8 @@ def _join_passes(docs: DataFrame, passes: DataFrame) -> DataFrame:
     }
     found = F.struct([value.alias(column) for column, value in columns.items()])
     return (
-        docs.join(passes.groupBy("doc_id").agg(found.alias(name)), "doc_id", "left")
+        docs.withColumn(key, _row_key())
+        .join(passes.groupBy(F.col("row_key").alias(key)).agg(found.alias(name)), key, "left")
         .withColumns({column: F.col(name)[column] for column in columns})
-        .drop(name)
+        .drop(key, name)
     )
