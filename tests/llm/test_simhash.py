@@ -109,3 +109,16 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs).orderBy("doc_id").collect()
 
     assert kept == [("own", None, "x"), ("own", 2, None), ("own", 4, "x"), ("own", 5, "a b c")]
+
+
+def test_texts_that_share_an_id_stay_or_go_with_their_own_group(spark):
+    rows = [(1, "a b c"), (5, "a b c"), (5, "p q r"), (5, "x y z"), (5, "X  Y Z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text_hash", F.lit(7))
+
+    kept = drop_near_duplicates(docs).collect()
+
+    assert sorted((row.doc_id, row.text[0].lower(), row.text_hash) for row in kept) == [
+        (1, "a", 7),
+        (5, "p", 7),
+        (5, "x", 7),
+    ]

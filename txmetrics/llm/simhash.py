@@ -109,14 +109,22 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """One row of the smallest `doc_id` of each group of near duplicates. Null ids take no part."""
-    groups = group_near_duplicates(docs.dropna(subset="doc_id"), shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    copy = unused_name(docs, "copy")
-    numbered = docs.join(firsts, "doc_id", "left_semi").withColumn(
-        copy, F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    """One row of the smallest `doc_id` of each group of near duplicates.
+
+    Rows that share an id are told apart by their texts. Those with a null id take no part and stay.
+    """
+    text_hash, copy = unused_name(docs, "text_hash"), unused_name(docs, "copy")
+    key = ["doc_id", text_hash]
+    hashed = docs.dropna(subset="doc_id").withColumn(text_hash, F.xxhash64("text"))
+    keyed = hashed.select(F.struct(*key).alias("doc_id"), "text")
+    groups = group_near_duplicates(keyed, shingle_words, max_distance)
+    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.*")
+    kept = (
+        hashed.join(firsts, key, "left_semi")
+        .withColumn(copy, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
+        .where(F.col(copy) == 1)
     )
-    return docs.where("doc_id IS NULL").unionByName(numbered.where(F.col(copy) == 1).drop(copy))
+    return docs.where("doc_id IS NULL").unionByName(kept.drop(text_hash, copy))
 
 
 def _majority_bits(hashes: pa.Array) -> pa.Array:
