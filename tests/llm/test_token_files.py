@@ -4,6 +4,7 @@ import struct
 import zlib
 from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +95,20 @@ def test_an_empty_table_gives_an_empty_folder(spark, tmp_path):
 
     assert read_tokens(spark, str(tmp_path)).isEmpty()
     assert read_token_range(spark, str(tmp_path), 0, 10).isEmpty()
+
+
+def test_job_reports_once_on_each_row_with_a_null_or_shared_id(spark, tmp_path):
+    ids, texts = [None, 1, 1, 1, 1, 2], ["no id", "cat", "dog", "dog", "a longer one", None]
+    spark.createDataFrame(zip(ids, texts, strict=True), "doc_id long, text string").write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    encoded = [[*library.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+
+    rows = in_order(stored_token_ids(spark, str(tmp_path)), "start")
+
+    assert [row.doc_id for row in rows] == ids
+    assert [row.start + row.n_tokens for row in rows] == np.cumsum([*map(len, encoded)]).tolist()
+    assert sorted(row.ids_crc32 for row in rows) == sorted(
+        zlib.crc32(np.array(own, "<u4")) for own in encoded
+    )

@@ -4,10 +4,6 @@ The jobs report one row per document or conversation. Where an operator's real o
 give a digest of it, so that two runs or two systems can be compared cheaply.
 """
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +19,7 @@ from txmetrics.llm.secret_scan import LEARNED_KIND, RULES, find_secrets, train_s
 from txmetrics.llm.simhash import group_near_duplicates
 from txmetrics.llm.substrings import remove_repeated_passages
 from txmetrics.llm.token_counts import tokens_in_text, with_prefix_counts
-from txmetrics.llm.token_files import read_index, read_tokens, write_tokens
+from txmetrics.llm.token_files import read_checksums, write_tokens
 from txmetrics.llm.toxicity import score_toxicity, train_toxicity
 from txmetrics.sources.scratch import release, scratch_folder
 
@@ -41,8 +37,7 @@ def stored_token_ids(
     folder = scratch_folder(spark, "token-ids")
     tokenizer = tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
     write_tokens(read_table(spark, data_dir, "documents"), folder, tokenizer, end_id)
-    checksums = read_tokens(spark, folder).select("doc_id", _ids_crc32("ids").alias("ids_crc32"))
-    return read_index(spark, folder).join(checksums.distinct(), "doc_id", "left")
+    return read_checksums(spark, folder)
 
 
 def piece_round_trip(
@@ -156,12 +151,3 @@ def token_counts(
         tokens_in_text().alias("n_tokens"),
         (tokens_in_text() > limit).alias("over_limit"),
     )
-
-
-def _ids_crc32(column: str) -> Column:
-    def checksums(ids: pa.Array) -> pa.Array:
-        values = ids.values.to_numpy().astype("<i4", copy=False)
-        bounds = pairwise(ids.offsets.to_pylist())
-        return pa.array([zlib.crc32(values[start:end]) for start, end in bounds], pa.int64())
-
-    return F.arrow_udf(checksums, "long")(column)

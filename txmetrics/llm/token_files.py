@@ -10,6 +10,7 @@ A token folder holds two tables, both in ascending `doc_id` order:
 import json
 import os
 import string
+import zlib
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -18,7 +19,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -97,17 +98,13 @@ def write_tokens(
     with default_settings(docs.sparkSession, STEP_SETTINGS):
         tokens.write.options(**(layout or TokenLayout()).options()).parquet(f"{folder}/tokens")
 
-    sizes = docs.sparkSession.read.schema(_TOKENS).parquet(f"{folder}/tokens").drop("ids")
-    ends = running_sums(
-        sizes, [], ["doc_id", "n_tokens"], {"end": F.col("n_tokens")}, chunk=F.col("shard")
-    )
-    index = ends.select("doc_id", (F.col("end") - F.col("n_tokens")).alias("start"), "n_tokens")
+    index = _places(_read_shards(docs.sparkSession, folder))
     index.write.options(**TokenLayout("delta", page_rows=8192).options()).parquet(f"{folder}/index")
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each `doc_id` with its `n_tokens` and `ids`. A filter on `doc_id` skips unneeded pages."""
-    return spark.read.schema(_TOKENS).parquet(f"{folder}/tokens").drop("shard")
+    return _read_shards(spark, folder).drop("shard")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,6 +112,15 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
+def read_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """One line of the index for each stored row, worked out anew, with the `ids_crc32` of its ids.
+
+    That is their checksum as little-endian 32-bit integers. Ids may be null or shared.
+    """
+    checked = _read_shards(spark, folder).withColumn("ids_crc32", _ids_crc32("ids"))
+    return _places(checked, "ids_crc32")
+
+
 def read_token_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
     """The ids at places `[start, end)` of the stream, as `doc_id`, `start` and `ids` per document.
 
@@ -136,6 +142,26 @@ def read_token_range(spark: SparkSession, folder: str, start: int, end: int) ->
     )
 
 
+def _read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_TOKENS).parquet(f"{folder}/tokens")
+
+
+def _places(tokens: DataFrame, *carried: str) -> DataFrame:
+    """Each row's `doc_id`, `start` and `n_tokens`, and the `carried` columns, which break ties."""
+    order, size = ["doc_id", "n_tokens", *carried], F.col("n_tokens")
+    ends = running_sums(tokens.drop("ids"), [], order, {"end": size}, chunk=F.col("shard"))
+    return ends.select("doc_id", (F.col("end") - size).alias("start"), size, *carried)
+
+
+def _ids_crc32(column: str) -> Column:
+    def checksums(ids: pa.Array) -> pa.Array:
+        values = ids.values.to_numpy().astype("<i4", copy=False)
+        bounds = pairwise(ids.offsets.to_pylist())
+        return pa.array([zlib.crc32(values[start:end]) for start, end in bounds], pa.int64())
+
+    return F.arrow_udf(checksums, "long")(column)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> tuple[np.ndarray, WordCache]:
     # Spark already runs a task on every core.
