@@ -109,6 +109,18 @@ def test_job_lists_the_spans_and_spares_prose(spark, small_data, prose):
     assert [row.n_hex for row in rows] == [spans.count("hex") for spans in listed]
 
 
+def test_job_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    texts = [f'é Token = "{"ab" * 12}"', f"passwd=short apikey:AKIA{'Z' * 16}"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+
+    rows = in_order(secret_findings(spark, str(tmp_path)))
+
+    listed = ["assign:2:35,hex:11:35", "assign:13:40,access:20:40"]
+    assert [row.spans for row in rows] == listed
+    digests = [hashlib.sha256(spans.encode()).hexdigest() for spans in listed]
+    assert [row.base_sha256 for row in rows] == digests
+
+
 def test_an_empty_table_gives_no_model_and_no_rows(spark):
     assert train_secret_model(bootstrap_findings(documents(spark, []))) is None
     assert find_secrets(documents(spark, []), None).collect() == []

@@ -119,7 +119,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
 
     def of_kinds(*kinds: str) -> Column:
-        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+        return F.filter("matches", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -129,7 +129,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES],
         F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        listed(F.col("matches")).alias("spans"),
         F.size(of_kinds(LEARNED_KIND)).cast("long").alias("n_learned"),
     )
 

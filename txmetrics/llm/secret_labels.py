@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from txmetrics.llm.char_network import in_context
 from txmetrics.llm.expressions import whole_text
 from txmetrics.llm.runtime import map_texts
-from txmetrics.llm.secret_scan import rule_spans
+from txmetrics.llm.secret_scan import rule_matches
 
 # In a shape, `{x12}` stands for 12 random characters of the alphabet x, and `{w1}` for a word.
 _ALPHABETS = {
@@ -96,8 +96,8 @@ def bootstrap_findings(
 
 def _findings(text: str, rng: random.Random, pairs: int) -> Iterator[tuple[str, str, str, bool]]:
     """The matches of the patterns in a text, and `pairs` of a made-up key and a harmless string."""
-    for _, start, end in rule_spans(text):
-        yield (*in_context(text, start, end), True)
+    for _, match in rule_matches(text):
+        yield (*in_context(text, *match.span(1)), True)
     words = re.findall("[a-z]{3,}", text) or ["value"]
 
     def fill(slot: re.Match) -> str:

@@ -85,23 +85,31 @@ def find_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
     They are ordered by start, then by kind as in `RULES`, and spans of different kinds may
     overlap. The model only adds spans, of `LEARNED_KIND`, where the patterns do not cover a
     candidate; without a model the patterns alone apply. A null or empty text has no secrets.
+
+    `matches` lists the same findings in the same way, but each with all that its pattern matched.
+    So an assignment starts at its keyword there, and at its value in `secrets`.
     """
 
     def scan(texts: pa.LargeBinaryArray) -> dict[str, pa.Array]:
         spans: list[list[Span]] = [[] for _ in range(len(texts))]
+        matches: list[list[Span]] = [[] for _ in range(len(texts))]
         places, findings = [], []
         for number, text in texts_worth_reading(texts):
-            spans[number] = rule_spans(text)
+            for kind, match in rule_matches(text):
+                spans[number].append((kind, *match.span(1)))
+                matches[number].append((kind, *match.span()))
             for start, end in open_candidates(text, spans[number]) if model else ():
                 places.append((number, start, end))
                 findings.append(in_context(text, start, end))
         if findings:
             for at in np.flatnonzero(model.probabilities(findings) >= model.threshold):
-                spans[places[at][0]].append((LEARNED_KIND, *places[at][1:]))
-        ordered = [sorted(own, key=lambda span: span[1]) for own in spans]
-        return {"secrets": pa.array(ordered, pa.list_(_SPAN))}
+                number, start, end = places[at]
+                spans[number].append((LEARNED_KIND, start, end))
+                matches[number].append((LEARNED_KIND, start, end))
+        return {"secrets": _by_start(spans), "matches": _by_start(matches)}
 
-    return map_texts(docs, scan, "secrets array<struct<kind: string, start: int, end: int>>")
+    span_list = "array<struct<kind: string, start: int, end: int>>"
+    return map_texts(docs, scan, f"secrets {span_list}, matches {span_list}")
 
 
 def masked_text(mask: str = "<secret>") -> Column:
@@ -122,10 +130,10 @@ def texts_worth_reading(texts: pa.LargeBinaryArray) -> Iterator[tuple[int, str]]
         yield number, texts[number].as_py().decode()
 
 
-def rule_spans(text: str) -> list[Span]:
+def rule_matches(text: str) -> list[tuple[str, re.Match]]:
     """The leftmost matches of each pattern that do not overlap, less those that are too short."""
     return [
-        (kind, *match.span(1))
+        (kind, match)
         for kind, (pattern, least) in RULES.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least
@@ -144,6 +152,10 @@ def open_candidates(text: str, known: Sequence[Span]) -> list[tuple[int, int]]:
     ]
 
 
+def _by_start(spans: Sequence[Sequence[Span]]) -> pa.Array:
+    return pa.array([sorted(own, key=lambda span: span[1]) for own in spans], pa.list_(_SPAN))
+
+
 def _calibrate(logits: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
     """Platt scaling by Newton's method. Softened labels keep it finite if the classes separate."""
     targets = np.where(truth, 1 - 1 / (truth.sum() + 2), 1 / ((~truth).sum() + 2))
