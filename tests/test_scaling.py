@@ -13,7 +13,7 @@ from tests.building import payload, topic_of
 from tests.comparing import executed_plan
 from txmetrics.functions.scores import Thresholds
 from txmetrics.functions.times import HOUR
-from txmetrics.horizons import THREE_MONTHS
+from txmetrics.horizons import THREE_HOURS, THREE_MONTHS
 from txmetrics.operators.running import running_sums
 from txmetrics.operators.sliding import sliding_metrics
 from txmetrics.operators.trailing import Trailing, with_trailing_sums
@@ -26,7 +26,9 @@ from txmetrics.plans.dashboard.panels import volume_by_direction, window_feed
 from txmetrics.plans.ingest.parsing import transaction_legs, valid_transfers
 from txmetrics.plans.ledger.funds import check_funds
 from txmetrics.plans.metrics.lifetime import latest_lifetime_snapshot, summarise_lifetime
+from txmetrics.plans.metrics.windows import is_late, repair_windows
 from txmetrics.schemas import MESSAGE_KEY
+from txmetrics.sources.outputs import read_windows, replace_windows
 from txmetrics.sources.scratch import materialize
 from txmetrics.sources.tables import load, save
 from txmetrics.sources.topics import FolderTopic, stream_parquet
@@ -71,6 +73,27 @@ def final_plan(rows):
     return executed_plan(rows).partition("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark, action):
+    folder = Path(spark.conf.get("spark.local.dir"))
+    before = set(folder.rglob("shuffle_*.data"))
+    action()
+    return sum(file.stat().st_size for file in set(folder.rglob("shuffle_*.data")) - before)
+
+
+def sparse_log(spark, legs, is_delayed="false"):
+    """Ten legs for each user, days apart."""
+    time = f"id * {120 * 86400 // legs}"
+    rows = spark.range(legs, numPartitions=2).selectExpr(
+        f"hex(id % {legs // 10}) AS user_id",
+        "'sent' AS direction",
+        "hex(id % 991) AS counterparty",
+        "1 + rand(1) AS amount",
+        f"timestamp_seconds({time}) AS event_time",
+        f"timestamp_seconds({time} + if({is_delayed}, 3600, 0)) AS ingested_at",
+    )
+    return materialize(rows, "sparse")
+
+
 def snapshots_of(log):
     return summarise_lifetime(log).withColumn("processed_at", F.timestamp_seconds(F.lit(0)))
 
@@ -191,3 +214,15 @@ def test_the_best_rows_per_key_are_chosen_before_the_shuffle(spark, small_data,
 def test_windows_are_spelled_out_after_the_last_shuffle(spark, small_data):
     plan = final_plan(sliding_metrics(load(spark, small_data, "activity_log"), THREE_MONTHS))
     assert plan.index("explode(sequence") < plan.index("Exchange")
+
+
+def test_a_repair_and_its_readers_shuffle_no_windows_far_from_late_legs(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    log, folder = sparse_log(spark, 2000, "id % 500 = 7"), str(tmp_path / "windows")
+    replace_windows(sliding_metrics(log.where(~is_late()), THREE_HOURS), folder)
+
+    def repair_and_read():
+        assert repair_windows(folder, log, THREE_HOURS).count() == 4 * 180
+        assert read_windows(spark, folder).count() == 2000 * 180
+
+    assert shuffled_bytes(spark, repair_and_read) < 2000 * 180
