@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import payload, topic_of
-from tests.comparing import executed_plan
+from tests.comparing import assert_same_rows, executed_plan
 from txmetrics.functions.scores import Thresholds
 from txmetrics.functions.times import HOUR
 from txmetrics.horizons import THREE_HOURS, THREE_MONTHS
@@ -226,3 +226,19 @@ def test_a_repair_and_its_readers_shuffle_no_windows_far_from_late_legs(spark, c
         assert read_windows(spark, folder).count() == 2000 * 180
 
     assert shuffled_bytes(spark, repair_and_read) < 2000 * 180
+
+
+def test_the_legs_of_quiet_users_are_shuffled_once_for_their_windows(spark):
+    plan = final_plan(sliding_metrics(sparse_log(spark, 100), THREE_MONTHS))
+    assert plan.count("Exchange") == 1
+
+
+def test_busy_users_get_the_same_windows_as_quiet_ones(spark, awkward_data, monkeypatch):
+    log = load(spark, awkward_data, "activity_log")
+    all_quiet = sliding_metrics(log, THREE_MONTHS)
+
+    monkeypatch.setattr("txmetrics.operators.sliding._QUIET_PANES", 20)
+
+    mixed = sliding_metrics(log, THREE_MONTHS)
+    assert "Union" in final_plan(mixed)
+    assert_same_rows(mixed, all_quiet)
