@@ -149,6 +149,21 @@ def test_requests_reach_the_dashboard_while_everything_runs(spark, two_days_of_r
     assert panel("window_feed/3_months") == [("ann", 8.0), ("bob", 8.0)]
 
 
+def test_little_traffic_makes_few_files_however_many_partitions(
+    spark, configure, two_days_of_requests, tmp_path
+):
+    shared = tmp_path / "shared"
+    configure({"spark.sql.shuffle.partitions": "200"})
+
+    with patch("txmetrics.sources.scratch.shared_folder", return_value=str(shared)):
+        live_transfer_monitoring(spark, two_days_of_requests)
+
+    files = Counter(file.parent for file in shared.glob("stream-*/output/[lwt]*/**/*.parquet"))
+    assert set(files.values()) == {1}
+    assert len(list(shared.glob("stream-*/checkpoints/lifetime/state/0/[0-9]*"))) == 1
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
 def test_full_panels_leave_old_batches_and_dates_unread(spark, tmp_path):
     inputs, clock = DashboardInputs.below(str(tmp_path)), EventClock()
     recent = [leg(f"user{n % 20}") for n in range(40)]

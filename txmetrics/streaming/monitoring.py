@@ -16,6 +16,7 @@ from txmetrics.plans.dashboard.refresh import (
     condense_panels,
     refresh_panels,
 )
+from txmetrics.session import tasks_for
 from txmetrics.sources.paths import StoragePath
 from txmetrics.sources.tables import load
 from txmetrics.sources.topics import FolderTopic
@@ -27,6 +28,8 @@ from txmetrics.streaming.sinks import StreamSettings, running
 
 logger = logging.getLogger(__name__)
 
+_ACCOUNTS_PER_TASK = 250_000
+
 
 @contextmanager
 def monitoring(
@@ -74,9 +77,13 @@ def live_transfer_monitoring(
     show: Callable[[list[Row]], None] = _log_lines,
     refresh_every: timedelta = REFRESH_INTERVAL,
 ) -> DataFrame:
-    """Run the whole product while the requests arrive day by day, and return the last refresh."""
+    """Run the whole product while the requests arrive day by day, and return the last refresh.
+
+    Only registered accounts can be published, so their number sets the processor's parallelism.
+    """
     settings, replay = replay_settings(spark, live=True), replay_requests(spark, data_dir)
     accounts, topic = load(spark, data_dir, "accounts"), FolderTopic(settings.output("topic"))
+    settings = replace(settings, partitions=tasks_for(spark, accounts.count(), _ACCOUNTS_PER_TASK))
     with monitoring(
         replay.stream, accounts, topic, settings, show, refresh_every, settings.trigger
     ) as (publisher, *outputs):

@@ -16,7 +16,7 @@ from txmetrics.plans.ingest.publishing import DEFAULT_PUBLISHER, Publisher, enco
 from txmetrics.plans.ledger.funds import funded_requests
 from txmetrics.plans.ledger.settlement import sum_movements
 from txmetrics.schemas import ACCOUNTS, MESSAGE, NUMBER, TEXT, WHOLE, layout
-from txmetrics.session import side_by_side
+from txmetrics.session import side_by_side, tasks_for
 from txmetrics.sources.tables import load
 from txmetrics.sources.topics import FolderTopic, Topic
 from txmetrics.sources.versioned import KeyedTable
@@ -39,6 +39,8 @@ PUBLISHED = StructType(
 )
 REGISTER_OUTPUT = "accounts"
 
+_REQUESTS_PER_TASK = 500_000
+
 
 def start_publishing(
     requests: DataFrame,
@@ -63,9 +65,11 @@ def start_publishing(
         if register.holds_batch(batch_id):
             return
         ids = batch.select(F.explode(F.array("send_id", "receive_id")).alias("account_id"))
+        # Spark does not merge the partitions of a cached table, and each would become a file.
+        tasks = tasks_for(spark, batch.count(), _REQUESTS_PER_TASK)
         with (
-            cached(register.read(key_filter(ids, ["account_id"]))) as parties,
-            cached(funded_requests(batch, parties)) as funded,
+            cached(register.read(key_filter(ids, ["account_id"])).repartition(tasks)) as parties,
+            cached(funded_requests(batch, parties).repartition(tasks)) as funded,
         ):
             count = funded.count()
             messages = encode_transfers(funded, publisher, "sender_balance")
