@@ -38,6 +38,7 @@ from txmetrics.streaming.returns import RETURNS_OUTPUT, start_return_matching
 from txmetrics.streaming.sessions import start_sessions
 from txmetrics.streaming.sinks import drain
 from txmetrics.streaming.transfers import start_balances
+from txmetrics.streaming.windows import WindowWriter
 
 ROWS = 60_000
 
@@ -242,3 +243,11 @@ def test_busy_users_get_the_same_windows_as_quiet_ones(spark, awkward_data, monk
     mixed = sliding_metrics(log, THREE_MONTHS)
     assert "Union" in final_plan(mixed)
     assert_same_rows(mixed, all_quiet)
+
+
+def test_a_batch_that_closes_no_window_is_not_shuffled(spark):
+    writer, log = WindowWriter(spark, THREE_MONTHS, replay_settings(spark)), sparse_log(spark, 2000)
+    writer.take(log, 0)
+
+    assert shuffled_bytes(spark, lambda: writer.take(log, 1)) < 2000
+    assert writer.progress().legs == 4000
