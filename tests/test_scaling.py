@@ -9,11 +9,12 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import payload, topic_of
+from tests.building import frame, payload, topic_of, values
 from tests.comparing import assert_same_rows, executed_plan
 from txmetrics.functions.scores import Thresholds
 from txmetrics.functions.times import HOUR
 from txmetrics.horizons import THREE_HOURS, THREE_MONTHS
+from txmetrics.operators.joins import lookup
 from txmetrics.operators.running import running_sums
 from txmetrics.operators.sliding import sliding_metrics
 from txmetrics.operators.trailing import Trailing, with_trailing_sums
@@ -27,11 +28,12 @@ from txmetrics.plans.ingest.parsing import transaction_legs, valid_transfers
 from txmetrics.plans.ledger.funds import check_funds
 from txmetrics.plans.metrics.lifetime import latest_lifetime_snapshot, summarise_lifetime
 from txmetrics.plans.metrics.windows import is_late, repair_windows
-from txmetrics.schemas import MESSAGE_KEY
+from txmetrics.schemas import ACCOUNTS, MESSAGE_KEY
 from txmetrics.sources.outputs import read_windows, replace_windows
 from txmetrics.sources.scratch import materialize
 from txmetrics.sources.tables import load, save
 from txmetrics.sources.topics import FolderTopic, stream_parquet
+from txmetrics.sources.versioned import KeyedTable
 from txmetrics.streaming.alerts import ALERTS_OUTPUT, start_baseline_alerts, start_running_alerts
 from txmetrics.streaming.replay import replay_settings
 from txmetrics.streaming.returns import RETURNS_OUTPUT, start_return_matching
@@ -251,3 +253,16 @@ def test_a_batch_that_closes_no_window_is_not_shuffled(spark):
 
     assert shuffled_bytes(spark, lambda: writer.take(log, 1)) < 2000
     assert writer.progress().legs == 4000
+
+
+def test_reading_some_keys_takes_no_more_joins_after_many_upserts(spark, tmp_path):
+    table, joins = KeyedTable(spark, str(tmp_path), ACCOUNTS, ["account_id"]), []
+    wanted = spark.createDataFrame([("ann",)], "account_id string")
+    for balance in range(11):
+        table.upsert(frame(spark, [(name, "north", balance) for name in ("ann", "bob")], ACCOUNTS))
+        if balance in (2, 10):
+            found = table.read(lambda rows: lookup(rows, wanted, ["account_id"], "left_semi"))
+            joins.append(final_plan(found).count("Join"))
+            assert values(found) == [("ann", "north", balance)]
+
+    assert joins[0] == joins[1]

@@ -178,9 +178,21 @@ class KeyedTable(VersionedTable):
         self._max_upserts = max_upserts
 
     def read(self, cut: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. A `cut` to some keys is applied before anything is shuffled."""
-        parts = [self.read_parts([part]) for part in self.current().parts] or [self.read_parts([])]
-        return overlay([cut(rows) for rows in parts], self._keys)
+        """The current rows. A `cut` to some keys is applied before anything is shuffled.
+
+        All upserts are read and cut as one table, so the plan does not grow with their number.
+        """
+        parts = self.current().parts
+        base = cut(self.read_parts(parts[:1]))
+        if len(parts) < 2:
+            return base
+        # A file lies in the folder `v<number>-<id>` of the version that added it.
+        name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "-", 1)
+        number = F.substring_index(name, "v", -1).cast("long")
+        changes = cut(self.read_parts(parts[1:]).withColumn("_version", number))
+        if len(parts) > 2:
+            changes = first_per_key(changes, self._keys, [F.desc("_version")])
+        return overlay([base, changes.drop("_version")], self._keys)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, **notes: Any) -> None:
         """Insert `rows`, which have distinct keys, in place of any stored rows with those keys."""
