@@ -27,6 +27,7 @@ from txmetrics.plans.dashboard.panels import volume_by_direction, window_feed
 from txmetrics.plans.ingest.parsing import transaction_legs, valid_transfers
 from txmetrics.plans.ledger.funds import check_funds
 from txmetrics.plans.metrics.lifetime import latest_lifetime_snapshot, summarise_lifetime
+from txmetrics.plans.metrics.profiles import attach_history
 from txmetrics.plans.metrics.windows import is_late, repair_windows
 from txmetrics.schemas import ACCOUNTS, MESSAGE_KEY
 from txmetrics.sources.outputs import read_windows, replace_windows
@@ -266,3 +267,12 @@ def test_reading_some_keys_takes_no_more_joins_after_many_upserts(spark, tmp_pat
             assert values(found) == [("ann", "north", balance)]
 
     assert joins[0] == joins[1]
+
+
+def test_more_legs_get_more_tasks_for_their_history(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+
+    features = attach_history(sparse_log(spark, 120_000)).where("tx_count_lifetime >= 0")
+
+    sizes = [size for _, size in features.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 120_000 and max(sizes) < 60_000

@@ -19,10 +19,14 @@ from pyspark.sql.types import IntegralType
 from txmetrics.functions.times import DAY, HOUR, MINUTE, floor_div, micros
 from txmetrics.operators.joins import lookup
 from txmetrics.operators.skew import isolate_busy_keys
+from txmetrics.session import tasks_for
 
 # The most rows of a quiet key.
 _QUIET_ROWS = 50_000
 
+# Rows times sums for one task, which holds a sorted copy of its rows for about every sum.
+_VALUES_PER_TASK = 500_000
+
 
 @dataclass(frozen=True, eq=False)
 class Trailing:
@@ -54,12 +58,13 @@ def with_trailing_sums(
     if max_chunk is None:
         # Short chunks spread a key best, but a span should not cover more than some hundreds.
         max_chunk = 10 * MINUTE if longest <= 5 * DAY else 3 * HOUR
+    tasks = tasks_for(rows.sparkSession, rows.count() * len(sums), _VALUES_PER_TASK)
     summed = isolate_busy_keys(
         rows.withColumn("_at", F.unix_micros(time)),
         keys,
         quiet_rows,
-        quiet=partial(_by_frames, keys=keys, sums=sums),
-        busy=partial(_by_chunks, keys=keys, sums=sums, max_chunk=max_chunk),
+        quiet=lambda own: _by_frames(own.repartition(tasks, *keys), keys, sums),
+        busy=partial(_by_chunks, keys=keys, sums=sums, max_chunk=max_chunk, tasks=tasks),
     )
     return summed.drop("_at")
 
@@ -94,7 +99,11 @@ def _by_frames(rows: DataFrame, keys: Sequence[str], sums: Mapping[str, Trailing
 
 
 def _by_chunks(
-    rows: DataFrame, keys: Sequence[str], sums: Mapping[str, Trailing], max_chunk: timedelta
+    rows: DataFrame,
+    keys: Sequence[str],
+    sums: Mapping[str, Trailing],
+    max_chunk: timedelta,
+    tasks: int,
 ) -> DataFrame:
     """Sum per distinct instant, so that copies collapse, and join the result back to the rows.
 
@@ -122,6 +131,7 @@ def _by_chunks(
 
     totals = (
         entries.withColumn("_chunk", floor_div(F.col("_at"), width))
+        .repartition(tasks, *keys, "_chunk")
         .withColumns(brought)
         .where("_own")
         .select(*keys, "_at", *map(total, sums))
