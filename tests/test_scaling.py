@@ -14,6 +14,7 @@ from tests.comparing import assert_same_rows, executed_plan
 from txmetrics.functions.scores import Thresholds
 from txmetrics.functions.times import HOUR
 from txmetrics.horizons import THREE_HOURS, THREE_MONTHS
+from txmetrics.operators import graphs
 from txmetrics.operators.joins import lookup
 from txmetrics.operators.running import running_sums
 from txmetrics.operators.sliding import sliding_metrics
@@ -276,3 +277,30 @@ def test_more_legs_get_more_tasks_for_their_history(spark, configure):
 
     sizes = [size for _, size in features.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 120_000 and max(sizes) < 60_000
+
+
+def test_a_sweep_for_communities_shuffles_each_tie_once(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cliques = spark.range(40_000).selectExpr(
+        "id DIV 100 AS src", "id DIV 10000 * 100 + id % 100 AS dst", "1D AS weight"
+    )
+    folder, move_nodes, large = Path(spark.conf.get("spark.local.dir")), graphs._move_nodes, []
+
+    def watched(*arguments):
+        moved, sizes = move_nodes(*arguments), Counter()
+        if not large:
+            before = set(folder.rglob("shuffle_*.data"))
+            moved.toArrow()
+            for file in set(folder.rglob("shuffle_*.data")) - before:
+                sizes[file.name.split("_")[1]] += file.stat().st_size
+            large.append(sum(size > 100_000 for size in sizes.values()))
+        return moved
+
+    monkeypatch.setattr(graphs, "_move_nodes", watched)
+    monkeypatch.setattr(graphs, "_TIES_PER_PIECE", 50)
+
+    found = graphs.communities(cliques.where("src < dst"))
+
+    assert large == [1]
+    groups = found.groupBy("label").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    assert values(groups, "first", "size") == [(first, 100) for first in range(0, 400, 100)]

@@ -7,12 +7,16 @@ just a hot key. Loops store their progress in shared scratch tables.
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txmetrics.operators.joins import lookup
+from txmetrics.session import tasks_for
 from txmetrics.sources.scratch import materialize, release, supersede
 
+# The ties that one task weighs, and the most of a single node that are kept together.
+_TIES_PER_TASK, _TIES_PER_PIECE = 500_000, 2_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` on an edge between two nodes, with a `label` shared by just its component.
@@ -157,21 +161,57 @@ def _best_split(ties: DataFrame, min_gain: float) -> tuple[DataFrame, bool]:
     Simultaneous moves can overshoot, so the last split need not be the best.
     """
     by_node = ties.withColumnRenamed("src", "node")
-    strengths = by_node.groupBy("node").agg(F.sum("weight").alias("strength"))
+    strengths = by_node.groupBy("node").agg(
+        F.sum("weight").alias("strength"), F.ceil(F.count("*") / _TIES_PER_PIECE).alias("pieces")
+    )
     alone = strengths.withColumns({"label": F.col("node"), "next_label": F.col("node")})
-    best = members = materialize(alone, "members")
+    members = materialize(alone, "members")
     total_weight = members.agg(F.sum("strength")).first()[0]
     if total_weight is None:
         return members, False
-    # Strengths are grouped on later, so all copies must come from the one stored sum.
-    others = by_node.where(F.col("node") != F.col("dst"))
-    neighbours = materialize(lookup(others, members["node", "strength"], ["node"]), "neighbours")
+    tasks = tasks_for(ties.sparkSession, ties.count(), _TIES_PER_TASK)
+    neighbours = _addressed(by_node, members).repartition(tasks, "address").persist()
+    try:
+        # Once the cache is filled, the planner knows that its rows lie together by address.
+        neighbours.count()
+        best, has_merged = _sweep(neighbours, members, total_weight, min_gain, tasks)
+    finally:
+        neighbours.unpersist()
+    release(members)
+    return best, has_merged
+
+
+def _addressed(ties: DataFrame, members: DataFrame) -> DataFrame:
+    """Each `node`, its `pieces`, and the `weight` of its tie to the `address` of each neighbour.
+
+    A hub has an address for each piece of its ties, so that they are spread over tasks.
+    """
+    hubs = members.where(F.col("pieces") > 1).select("node", "pieces")
+    others = lookup(ties.where(F.col("node") != F.col("dst")), hubs, ["node"])
+    others = lookup(others, hubs.toDF("dst", "dst_pieces"), ["dst"])
+    address = _address("dst", _piece_of("node", "dst_pieces"))
+    return others.fillna(1, ["pieces", "dst_pieces"]).select("node", "pieces", "weight", address)
+
+
+def _address(node: str, piece: Column) -> Column:
+    return F.struct(F.col(node).alias("node"), piece.alias("piece")).alias("address")
 
+
+def _piece_of(name: str, pieces: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.col(pieces))
+
+
+def _sweep(
+    neighbours: DataFrame, alone: DataFrame, total_weight: float, min_gain: float, tasks: int
+) -> tuple[DataFrame, bool]:
+    """Move nodes while that pays. `alone` stays stored, as lost `neighbours` are made from it."""
+    best = members = alone
     highest: list[float] = []
     for sweep in count():
-        current = members.select("node", "strength", F.col("next_label").alias("label"))
+        current = members.select("node", "strength", "pieces", F.col("next_label").alias("label"))
         older = {best, members}
-        members = materialize(_move_nodes(neighbours, current, total_weight, sweep), "members")
+        moved = _move_nodes(neighbours, current, total_weight, sweep, tasks)
+        members = materialize(moved, "members")
         content = F.every(F.col("wanted") == F.col("label"))
         fit, is_settled = members.agg(F.sum("fit"), content).first()
         # Rounded, so that the order in which weights were added decides nothing.
@@ -179,40 +219,54 @@ def _best_split(ties: DataFrame, min_gain: float) -> tuple[DataFrame, bool]:
         if not highest or modularity > highest[-1]:
             best = members
         highest.append(max([*highest[-1:], modularity]))
-        release(*older - {best, members})
+        release(*older - {alone, best, members})
         # Two sweeps give every node a turn.
         if is_settled or (sweep >= 2 and highest[-1] - highest[-3] < min_gain):
             break
-    release(neighbours, *{members} - {best})
+    release(*{members} - {best})
     return best, highest[-1] > highest[0]
 
 
 def _move_nodes(
-    neighbours: DataFrame, members: DataFrame, total_weight: float, sweep: int
+    neighbours: DataFrame, members: DataFrame, total_weight: float, sweep: int, tasks: int
 ) -> DataFrame:
     """Each node's `label`, its part `fit` in their modularity, its `wanted` and its `next_label`.
 
     If all nodes moved, neighbours would just swap. So communities are put in a random order, and
     nodes move only up that order in one sweep and only down in the next.
+
+    Labels travel to the ties, which stay in place. Their offers are then shuffled once.
     """
     sizes = members.groupBy("label").agg(F.sum("strength").alias("size"))
-    placed = lookup(members, sizes, ["label"])
-    offers = lookup(neighbours, placed.select(F.col("node").alias("dst"), "label", "size"), ["dst"])
+    piece, each_piece = F.col("piece"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    placed = lookup(members, sizes, ["label"]).withColumn("piece", each_piece)
+    labels = placed.select(_address("node", piece), "label", "size")
+    offers = neighbours.join(labels.hint("shuffle_hash"), "address").select(
+        "node", _piece_of("label", "pieces").alias("piece"), "label", "size", "weight"
+    )
+    # A node tells each of its pieces its strength, and one of them that it may stay.
+    stays = piece == _piece_of("label", "pieces")
+    own = placed.withColumn("weight", F.when(stays, 0.0))
+    same_piece = Window.partitionBy("node", "piece")
     options = (
-        offers.unionByName(placed.withColumn("weight", F.lit(0.0)), allowMissingColumns=True)
-        .groupBy("node", "strength", "label")
+        offers.unionByName(own, allowMissingColumns=True)
+        .repartition(tasks, "node", "piece")
+        .groupBy("node", "piece", "label")
         .agg(
             F.sum("weight").alias("weight"),
-            F.max("size").alias("size"),
-            F.bool_or(F.col("dst").isNull()).alias("is_own"),
+            *[F.max(name).alias(name) for name in ("size", "strength", "pieces")],
+            (F.count("pieces") > 0).alias("is_own"),
         )
+        .withColumns({name: F.max(name).over(same_piece) for name in ("strength", "pieces")})
+        .where(F.col("weight").isNotNull())
     )
 
     strength, size, is_own = F.col("strength"), F.col("size"), F.col("is_own")
     others = size - F.when(is_own, strength).otherwise(0)
     # Single precision, so that the order in which weights were added decides no tie.
     gain = (F.col("weight") - strength * others / total_weight).cast("float")
-    wishes = options.groupBy("node", "strength").agg(
+    wishes = options.groupBy("node").agg(
+        *[F.max(name).alias(name) for name in ("strength", "pieces")],
         F.max(F.when(is_own, F.col("label"))).alias("label"),
         F.sum(F.when(is_own, F.col("weight") - strength * size / total_weight)).alias("fit"),
         F.max(F.struct(gain.alias("gain"), is_own, "label"))["label"].alias("wanted"),
