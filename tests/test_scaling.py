@@ -304,3 +304,15 @@ def test_a_sweep_for_communities_shuffles_each_tie_once(spark, configure, monkey
     assert large == [1]
     groups = found.groupBy("label").agg(F.min("node").alias("first"), F.count("*").alias("size"))
     assert values(groups, "first", "size") == [(first, 100) for first in range(0, 400, 100)]
+
+
+def test_a_wide_repair_shuffles_a_few_bytes_per_window(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "24"})
+    log, folder = sparse_log(spark, 2000, "id % 7 = 0"), str(tmp_path / "windows")
+    replace_windows(sliding_metrics(log.where(~is_late()), THREE_MONTHS), folder)
+
+    shuffled = shuffled_bytes(spark, lambda: repair_windows(folder, log, THREE_MONTHS))
+
+    repaired = read_windows(spark, folder).drop("processed_at")
+    assert shuffled < 15 * repaired.count()
+    assert values(repaired.agg(F.sum("tx_count").alias("legs"))) == [(2000 * 90,)]
