@@ -29,7 +29,7 @@ from txmetrics.plans.ingest.parsing import transaction_legs, valid_transfers
 from txmetrics.plans.ledger.funds import check_funds
 from txmetrics.plans.metrics.lifetime import latest_lifetime_snapshot, summarise_lifetime
 from txmetrics.plans.metrics.profiles import attach_history
-from txmetrics.plans.metrics.windows import is_late, repair_windows
+from txmetrics.plans.metrics.windows import find_peaks, is_late, repair_windows
 from txmetrics.schemas import ACCOUNTS, MESSAGE_KEY
 from txmetrics.sources.outputs import read_windows, replace_windows
 from txmetrics.sources.scratch import materialize
@@ -316,3 +316,12 @@ def test_a_wide_repair_shuffles_a_few_bytes_per_window(spark, configure, tmp_pat
     repaired = read_windows(spark, folder).drop("processed_at")
     assert shuffled < 15 * repaired.count()
     assert values(repaired.agg(F.sum("tx_count").alias("legs"))) == [(2000 * 90,)]
+
+
+def test_more_legs_get_more_tasks_for_their_peaks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+
+    peaks = find_peaks(sparse_log(spark, 120_000)).withColumn("task", F.spark_partition_id())
+
+    assert final_plan(peaks).count("Exchange") == 1
+    assert set(values(peaks, "task", "peak_tx_count")) == {(0, 1), (1, 1)}
