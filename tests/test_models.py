@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.building import at, leg, log_of, values
@@ -93,6 +94,16 @@ def test_a_model_of_only_honest_verdicts_still_gives_probabilities(spark):
     assert all(0 <= probability < 0.5 for (probability,) in predictions)
 
 
+def test_a_model_predicts_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    described = describe_by_past(log_of(spark, leg()))
+
+    model = fit_model(described.withColumn("is_fraud", F.lit(True)))
+
+    [(probability,)] = values(predict_fraud(model, described), "fraud_probability")
+    assert 0.5 < probability <= 1
+
+
 def test_the_streamed_model_finds_later_fraud(spark, medium_data):
     scores = stream_fraud_scoring(spark, medium_data)
 

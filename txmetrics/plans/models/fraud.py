@@ -58,7 +58,12 @@ def fit_model(labelled: DataFrame) -> LogisticRegressionModel:
         F.array_repeat(F.lit(0.0), len(signals)), F.col("id").cast("double"), F.lit(0.01)
     )
     training = examples.union(prior).withColumn("features", array_to_vector("signals"))
-    return LogisticRegression(weightCol="weight", regParam=0.003, tol=1e-5).fit(training)
+    fitted = LogisticRegression(weightCol="weight", regParam=0.003, tol=1e-5).fit(training)
+    # Storing it drops the training summary. That holds the session, which cannot be sent to tasks
+    # once it has observed a query's metrics.
+    folder = scratch_folder(labelled.sparkSession, "model")
+    fitted.save(folder)
+    return LogisticRegressionModel.load(folder)
 
 
 def predict_fraud(model: LogisticRegressionModel, described: DataFrame) -> DataFrame:
