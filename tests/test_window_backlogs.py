@@ -9,6 +9,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
+from tests.test_scaling import shuffled_bytes
 from txmetrics.functions.times import MINUTE, slot_of
 from txmetrics.horizons import THREE_HOURS
 from txmetrics.operators.sliding import as_panes, first_windows, sliding_metrics, window_runs
@@ -97,3 +98,13 @@ def test_files_of_failed_attempts_are_not_kept(spark, tmp_path, monkeypatch):
         runs.save_runs(some_runs(legs_every(spark, MINUTE)), str(tmp_path / "windows"), MINUTE)
 
     assert not list(tmp_path.rglob("*.parquet"))
+
+
+def test_quiet_users_are_recognised_without_shuffling_each_of_them(spark):
+    users = 200_000
+    legs = legs_every(spark, MINUTE, users).withColumn("user_id", F.md5(F.hex("id")))
+
+    shuffled = shuffled_bytes(spark, lambda: window_runs(as_panes(legs, THREE_HOURS), THREE_HOURS))
+
+    # An id takes 32 bytes.
+    assert shuffled < 4 * users
