@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +17,7 @@ from txmetrics.operators.sliding import as_panes, first_windows, sliding_metrics
 from txmetrics.sources import runs
 from txmetrics.sources.outputs import read_windows, window_output
 from txmetrics.sources.paths import StoragePath
+from txmetrics.streaming import windows as window_stream
 from txmetrics.streaming.sinks import StreamSettings
 from txmetrics.streaming.windows import WindowWriter
 
@@ -108,3 +110,21 @@ def test_quiet_users_are_recognised_without_shuffling_each_of_them(spark):
 
     # An id takes 32 bytes.
     assert shuffled < 4 * users
+
+
+def test_a_backlog_after_a_restart_merges_sketches_only_near_the_stored_totals(spark, settings):
+    legs, is_late = legs_every(spark, 7 * MINUTE), F.col("id").isin(3, 30, 44)
+    is_early = (F.col("id") < 50) & ~is_late
+    WindowWriter(spark, THREE_HOURS, settings).take(legs.where(is_early), 0)
+    writer = WindowWriter(spark, THREE_HOURS, settings)
+    since = writer.progress().first_open
+
+    with patch.object(window_stream, "sketched_runs", wraps=window_stream.sketched_runs) as merge:
+        writer.take(legs.where(~is_early), 1)
+
+    later = closed(legs, THREE_HOURS, writer.progress().first_open)
+    expected = closed(legs.where(is_early), THREE_HOURS, since).union(
+        later.where(slot_of("window_end", MINUTE) > since)
+    )
+    assert_same_rows(written(spark, settings, THREE_HOURS), expected)
+    assert merge.call_args.args[0].count() < 60
