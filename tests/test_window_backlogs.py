@@ -1,5 +1,6 @@
 """Batches that close many windows at once: what they write, and the work that they spare."""
 
+import re
 from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -10,9 +11,9 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.test_scaling import shuffled_bytes
-from txmetrics.functions.times import MINUTE, slot_of
-from txmetrics.horizons import THREE_HOURS
+from tests.test_scaling import final_plan, shuffled_bytes
+from txmetrics.functions.times import HOUR, MINUTE, slot_of
+from txmetrics.horizons import SEVEN_DAYS, THREE_HOURS
 from txmetrics.operators.sliding import as_panes, first_windows, sliding_metrics, window_runs
 from txmetrics.sources import runs
 from txmetrics.sources.outputs import read_windows, window_output
@@ -128,3 +129,13 @@ def test_a_backlog_after_a_restart_merges_sketches_only_near_the_stored_totals(s
     )
     assert_same_rows(written(spark, settings, THREE_HOURS), expected)
     assert merge.call_args.args[0].count() < 60
+
+
+def test_sweeps_sort_by_hashed_keys_and_still_come_out_in_order_of_time(spark):
+    swept = window_runs(as_panes(legs_every(spark, 9 * HOUR), SEVEN_DAYS), SEVEN_DAYS)
+
+    sorted_by = re.findall(r"Sort \[(\w+)#", final_plan(swept))
+    blocks = [run.first_window // SEVEN_DAYS.panes for run in swept.collect()]
+
+    assert sorted_by and not {"user_id", "block"} & set(sorted_by)
+    assert blocks == sorted(blocks) and blocks[0] < 0 < blocks[-1]
