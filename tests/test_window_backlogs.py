@@ -19,7 +19,8 @@ from txmetrics.sources import runs
 from txmetrics.sources.outputs import read_windows, window_output
 from txmetrics.sources.paths import StoragePath
 from txmetrics.streaming import windows as window_stream
-from txmetrics.streaming.sinks import StreamSettings
+from txmetrics.streaming.replay import Replay
+from txmetrics.streaming.sinks import StreamSettings, start_per_batch
 from txmetrics.streaming.windows import WindowWriter
 
 
@@ -139,3 +140,15 @@ def test_sweeps_sort_by_hashed_keys_and_still_come_out_in_order_of_time(spark):
 
     assert sorted_by and not {"user_id", "block"} & set(sorted_by)
     assert blocks == sorted(blocks) and blocks[0] < 0 < blocks[-1]
+
+
+def test_an_instalment_in_one_file_is_read_by_several_tasks(spark, settings):
+    noise = "concat(sha2(hex(id), 512), sha2(hex(id), 256)) AS text"
+    rows, sizes = spark.range(100_000, numPartitions=1).selectExpr(noise), []
+
+    def count_per_task(batch, _):
+        sizes.extend(size for _, size in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    Replay(rows, F.lit(0)).run(lambda feed: start_per_batch(feed, settings, "n", count_per_task))
+
+    assert sum(sizes) == 100_000 and max(sizes) < 60_000

@@ -17,6 +17,9 @@ from txmetrics.streaming.sinks import StreamSettings, drain
 
 _INSTALMENTS_KEPT = 4
 
+# An instalment often lies in only a few files. Small row groups let all cores share in reading it.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 class Replay:
     """A stream that a table's rows reach in ascending order of a whole-number `instalment`."""
@@ -26,7 +29,12 @@ class Replay:
         folder = StoragePath(spark, scratch_folder(spark, "replay"))
         self._waiting, self._delivered = folder / "waiting", folder / "delivered"
         numbered = rows.withColumn("instalment", instalment.cast("long"))
-        save(numbered, str(self._waiting), partition_by=["instalment"])
+        save(
+            numbered,
+            str(self._waiting),
+            partition_by=["instalment"],
+            row_group_bytes=_ROW_GROUP_BYTES,
+        )
         self._delivered.make_folder()
         reader = spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
         self.stream = reader.schema(rows.schema).parquet(str(self._delivered))
